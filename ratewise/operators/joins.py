@@ -1,0 +1,36 @@
+"""Join helpers.
+
+Lookup tables (catalog, effect tables) are broadcast only after their size has been
+measured; above the limit the join is left to Spark's sort-merge join, where adaptive query
+execution splits partitions of hot keys (a popular item, a scripted account).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS_CONF = "spark.ratewise.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def checked_broadcast(df: DataFrame, rows: int | None = None, limit: int | None = None) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `limit` rows.
+
+    `rows` is a known row count (for a table just written); otherwise the rows are counted.
+    Above the limit `df` is returned unchanged and joins against it shuffle.
+    """
+    limit = broadcast_limit(df) if limit is None else limit
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df
+
+
+def null_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join where a NULL key matches a NULL key; the right key column is dropped."""
+    cond: Column = left[left_key].eqNullSafe(right[right_key])
+    return left.join(right, cond, "left").drop(right[right_key])
