@@ -18,7 +18,9 @@ Holdout
 
 Repair
     A held row whose user or item occurs in no training row moves back to training, in one pass
-    against the training rows as they were before the move.
+    against the training rows as they were before the move.  The key sets of the training rows
+    are aggregations whose size is only known at run time, so adaptive execution decides
+    whether to broadcast them.
 """
 
 from __future__ import annotations
@@ -29,7 +31,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import checked_broadcast
 
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 MAX_LABEL_LEVELS = 100_000
@@ -197,8 +198,8 @@ def cold_start_repair(
     the same input, so a row with NULL title or genres still lands on exactly one side.
     """
     train = df.where(~F.col(held))
-    users = checked_broadcast(train.select(user).distinct().withColumn("_u", F.lit(True)))
-    items = checked_broadcast(train.select(item).distinct().withColumn("_i", F.lit(True)))
+    users = train.select(user).distinct().withColumn("_u", F.lit(True))
+    items = train.select(item).distinct().withColumn("_i", F.lit(True))
     hold = (
         df.where(F.col(held))
         .join(users, user, "left")
@@ -210,10 +211,21 @@ def cold_start_repair(
 
 
 def split_level(
-    df: DataFrame, p: float, seed: int, holdout_name: str, keep_name: str
+    df: DataFrame,
+    p: float,
+    seed: int,
+    holdout_name: str,
+    keep_name: str,
+    materialize=None,
 ) -> tuple[DataFrame, Strata]:
-    """One level of the split: stratified holdout, then repair; adds `split`, `held`, `moved`."""
+    """One level of the split: stratified holdout, then repair; adds `split`, `held`, `moved`.
+
+    `materialize(df, name)` stores the marked holdout before the repair reads it four times
+    (training rows, their users, their items, the held rows).
+    """
     marked, strata = stratified_holdout(df, p=p, seed=seed)
+    if materialize is not None:
+        marked = materialize(marked, f"holdout_{holdout_name}")
     repaired = cold_start_repair(marked)
     labeled = repaired.withColumn(
         "split",

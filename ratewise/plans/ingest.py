@@ -25,15 +25,19 @@ def _write_by_file(store: Store, df: DataFrame, name: str) -> DataFrame:
         .partitionBy("file_name")
         .parquet(store.path(name))
     )
-    return store.read(name)
+    return store.read(name, df.schema).select(*df.columns)
 
 
-def ingest_rating_lines_into(store: Store, lines: DataFrame) -> DataFrame:
+def ingest_rating_files(store: Store, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse rating lines, quarantine the bad ones and append the good ones by file."""
     parsed = store.write(parse.parse_rating_lines(lines), "rating_lines_parsed")
-    _write_by_file(store, parse.bad_rating_lines(parsed), "rating_lines_quarantine")
+    bad = _write_by_file(store, parse.bad_rating_lines(parsed), "rating_lines_quarantine")
     good = _write_by_file(store, parse.good_rating_lines(parsed), "delivered_ratings")
-    return good.select(*parse.RATING_LINE_COLS)
+    return good.select(*parse.RATING_LINE_COLS), bad
+
+
+def ingest_rating_lines_into(store: Store, lines: DataFrame) -> DataFrame:
+    return ingest_rating_files(store, lines)[0]
 
 
 def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +49,8 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rating lines that fail parsing, with a reason."""
     store = Store(spark, data_dir)
-    ingest_rating_lines_into(store, tables.read_rating_lines(spark, data_dir))
-    return store.read("rating_lines_quarantine").select("file_name", "line_no", "line", "reason")
+    _, bad = ingest_rating_files(store, tables.read_rating_lines(spark, data_dir))
+    return bad.select("file_name", "line_no", "line", "reason")
 
 
 def replace_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +66,7 @@ def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_movie_lines_into(store: Store, lines: DataFrame) -> DataFrame:
     parsed = store.write(parse.parse_movie_lines(lines), "movie_lines_parsed")
     _write_by_file(store, parsed.where(F.col("item_id").isNull()), "movie_lines_quarantine")
-    good = _write_by_file(store, parsed.where(F.col("item_id").isNotNull()), "catalog_changes")
-    del good
+    _write_by_file(store, parsed.where(F.col("item_id").isNotNull()), "catalog_changes")
     return parsed.select("file_name", "line_no", "item_id", "title", "genres")
 
 

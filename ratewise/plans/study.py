@@ -65,14 +65,16 @@ class Study:
 
     @cached_property
     def outer(self) -> SplitLevelInfo:
-        labeled, strata = split_level(self.enriched, OUTER_P, OUTER_SEED, "validation", "dev")
+        labeled, strata = split_level(
+            self.enriched, OUTER_P, OUTER_SEED, "validation", "dev", self.materialize
+        )
         stored = self.store.write(labeled, "split_outer")
         return SplitLevelInfo("outer", OUTER_P, strata, stored)
 
     @cached_property
     def inner(self) -> SplitLevelInfo:
         dev = self.outer.table.where(F.col("split") == "dev").select(*ENRICHED_COLS)
-        labeled, strata = split_level(dev, INNER_P, INNER_SEED, "test", "train")
+        labeled, strata = split_level(dev, INNER_P, INNER_SEED, "test", "train", self.materialize)
         stored = self.store.write(labeled, "split_inner")
         return SplitLevelInfo("inner", INNER_P, strata, stored)
 

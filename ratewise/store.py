@@ -87,10 +87,12 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name)
+        return self.read(name, df.schema if partition_by else None).select(*df.columns)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        """Read table `name`; with `schema`, an empty table (no files) reads as no rows."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm

@@ -28,6 +28,25 @@ from ..operators.joins import checked_broadcast
 from ..sources.tables import DELIVERY_LINES, RATING_EVENTS
 
 FILES_PER_BATCH = 1
+GOOD_LINES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("epoch_s", T.LongType()),
+        T.StructField("rated_at", T.TimestampNTZType()),
+    ]
+)
+BAD_LINES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -213,8 +232,10 @@ def run_ingest_rating_files(spark: SparkSession, landing: str, sink: str, checkp
     """Parse delivered rating files as they land; a file delivered again replaces its rows."""
     stream = read_landing(spark, landing, DELIVERY_LINES)
     _run(stream.writeStream.foreachBatch(_ingest_batch(sink)), checkpoint)
-    return spark.read.parquet(f"{sink}/ratings").select(*parse.RATING_LINE_COLS)
+    return spark.read.schema(GOOD_LINES).parquet(f"{sink}/ratings").select(*parse.RATING_LINE_COLS)
 
 
 def quarantined_lines(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(f"{sink}/quarantine").select("file_name", "line_no", "line", "reason")
+    return spark.read.schema(BAD_LINES).parquet(f"{sink}/quarantine").select(
+        "file_name", "line_no", "line", "reason"
+    )
