@@ -15,7 +15,6 @@ from .joins import checked_broadcast
 from .quantiles import column_stats, exact_quantiles
 from .ranking import global_rank
 
-NULL_DOUBLE = F.lit(None).cast("double")
 
 
 def _mean_band(df: DataFrame, keys: list[str]) -> DataFrame:

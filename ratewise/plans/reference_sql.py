@@ -1,3 +1,350 @@
-"""DuckDB SQL stating what each query returns, used to test the Spark jobs."""
+"""DuckDB SQL stating what the jobs return, over views named like the raw tables.
 
-QUERIES: dict[str, str] = {}
+These statements are the tests' independent definition of each result: plain SQL with
+window functions where the Spark jobs use distributed equivalents (the exact split ranks
+every stratum with `row_number`, each sweep point is a separate fit over a grid table).
+"""
+
+from __future__ import annotations
+
+# The star grid of a usable rating.
+STAR_GRID_SQL = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+
+ENRICHED_COLUMNS = "rating_id, user_id, item_id, rating, rated_at, rating_year, title, genres"
+
+VALID_CTE = f"""
+valid AS (
+  SELECT DISTINCT user_id, item_id, rating, epoch_s FROM ratings
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND epoch_s IS NOT NULL
+    AND rating IN {STAR_GRID_SQL}
+)"""
+
+ENRICHED_CTE = VALID_CTE + """,
+enriched AS (
+  SELECT concat_ws('-', CAST(v.user_id AS VARCHAR), CAST(v.item_id AS VARCHAR),
+                   CAST(v.epoch_s AS VARCHAR), CAST(CAST(v.rating * 2 AS BIGINT) AS VARCHAR)) AS rating_id,
+         v.user_id, v.item_id, v.rating,
+         make_timestamp(v.epoch_s * 1000000) AS rated_at,
+         CAST(year(make_timestamp(v.epoch_s * 1000000)) AS INTEGER) AS rating_year,
+         m.title, m.genres
+  FROM valid v LEFT JOIN movies m ON v.item_id = m.item_id
+)"""
+
+
+def _split_level_ctes(name: str, source: str, p: float, seed: int) -> str:
+    return f"""
+{name}_q AS (
+  SELECT list_sort(list_distinct(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS b FROM {source}
+),
+{name}_s AS (
+  SELECT s.*, CAST(len(list_filter(q.b[2:len(q.b) - 1], lambda x: x < s.rating)) AS INTEGER) AS stratum
+  FROM {source} s, {name}_q q
+),
+{name}_r AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY stratum ORDER BY md5('{seed}:' || rating_id), rating_id) AS rn,
+         count(*) OVER (PARTITION BY stratum) AS sn
+  FROM {name}_s
+),
+{name}_h AS (
+  SELECT *, rn <= ceil(CAST(sn AS DOUBLE) * CAST({p!r} AS DOUBLE)) AS held FROM {name}_r
+),
+{name}_tu AS (SELECT DISTINCT user_id FROM {name}_h WHERE NOT held),
+{name}_ti AS (SELECT DISTINCT item_id FROM {name}_h WHERE NOT held),
+{name}_x AS (
+  SELECT h.*,
+         held AND (user_id NOT IN (SELECT user_id FROM {name}_tu)
+                   OR item_id NOT IN (SELECT item_id FROM {name}_ti)) AS moved
+  FROM {name}_h h
+)"""
+
+
+NESTED_CTE = (
+    ENRICHED_CTE
+    + ","
+    + _split_level_ctes("outer", "enriched", 0.1, 1)
+    + f""",
+dev_rows AS (SELECT {ENRICHED_COLUMNS} FROM outer_x WHERE NOT (held AND NOT moved)),"""
+    + _split_level_ctes("inner", "dev_rows", 0.2, 2)
+    + f""",
+nested AS (
+  SELECT {ENRICHED_COLUMNS}, 'validation' AS split FROM outer_x WHERE held AND NOT moved
+  UNION ALL
+  SELECT {ENRICHED_COLUMNS}, CASE WHEN held AND NOT moved THEN 'test' ELSE 'train' END AS split
+  FROM inner_x
+)"""
+)
+
+_KEYS = {"item": "item_id", "user": "user_id", "genre": "genres", "year": "rating_year"}
+
+
+def _join(alias: str, effect: str, grid: bool) -> str:
+    key = _KEYS[effect]
+    on = f"{alias}.{key} IS NOT DISTINCT FROM b_{effect}.{key}"
+    if grid:
+        on += f" AND b_{effect}.lam = g.lam"
+    return f"LEFT JOIN b_{effect} ON {on}"
+
+
+def _fit_ctes_flat(effects: list[str], fit: str, lam_sql: str, grid: bool) -> str:
+    ctes = []
+    for i, e in enumerate(effects):
+        key = _KEYS[e]
+        prev = effects[:i]
+        resid = "f.rating - mu.mu" + "".join(f" - b_{q}.b" for q in prev)
+        joins = " ".join(_join("f", q, grid) for q in prev)
+        if grid:
+            ctes.append(
+                f"""b_{e} AS (
+  SELECT g.lam, f.{key}, count({resid}) AS n, sum({resid}) / (count({resid}) + g.lam) AS b
+  FROM {fit} f CROSS JOIN mu CROSS JOIN grid g {joins}
+  GROUP BY g.lam, f.{key}
+)"""
+            )
+        else:
+            ctes.append(
+                f"""b_{e} AS (
+  SELECT f.{key}, count({resid}) AS n, sum({resid}) / (count({resid}) + {lam_sql}) AS b
+  FROM {fit} f CROSS JOIN mu {joins}
+  GROUP BY f.{key}
+)"""
+            )
+    return ",\n".join(ctes)
+
+
+def _clamp(p: str) -> str:
+    return f"CASE WHEN {p} > 5.0 THEN 5.0 WHEN {p} < 0.5 THEN 0.5 ELSE {p} END"
+
+
+def _prediction(effects: list[str]) -> str:
+    return "mu.mu" + "".join(f" + b_{e}.b" for e in effects)
+
+
+def model_sql(name: str, effects: list[str], clamped: bool, fit: str = "'train'", score: str = "'test'",
+              lam: float = 0.0, n_name: str = "n_test") -> str:
+    pred = _prediction(effects)
+    if clamped:
+        pred = _clamp(pred)
+    joins = " ".join(_join("s", e, False) for e in effects)
+    ctes = _fit_ctes_flat(effects, "fit_rows", f"CAST({lam!r} AS DOUBLE)", False)
+    return f"""WITH {NESTED_CTE},
+fit_rows AS (SELECT * FROM nested WHERE split IN ({fit})),
+score_rows AS (SELECT * FROM nested WHERE split IN ({score})),
+mu AS (SELECT avg(rating) AS mu FROM fit_rows){"," if effects else ""}
+{ctes}
+, scored AS (SELECT s.rating, {pred} AS p FROM score_rows s CROSS JOIN mu {joins})
+SELECT '{name}' AS model, CAST({lam!r} AS DOUBLE) AS lam,
+       CASE WHEN count(*) FILTER (WHERE p IS NULL) > 0 THEN NULL ELSE sqrt(avg((p - rating) * (p - rating))) END AS rmse,
+       count(*) AS {n_name}, count(*) FILTER (WHERE p IS NULL) AS n_missing
+FROM scored"""
+
+
+def sweep_sql(name: str, effects: list[str]) -> str:
+    pred = _clamp(_prediction(effects))
+    joins = " ".join(_join("s", e, True) for e in effects)
+    ctes = _fit_ctes_flat(effects, "fit_rows", "", True)
+    return f"""WITH {NESTED_CTE},
+grid AS (SELECT CAST(i AS DOUBLE) * 0.5 AS lam FROM range(0, 21) t(i)),
+fit_rows AS (SELECT * FROM nested WHERE split = 'train'),
+score_rows AS (SELECT * FROM nested WHERE split = 'test'),
+mu AS (SELECT avg(rating) AS mu FROM fit_rows),
+{ctes},
+scored AS (SELECT g.lam, s.rating, {pred} AS p FROM score_rows s CROSS JOIN mu CROSS JOIN grid g {joins}),
+per_lam AS (
+  SELECT lam, CASE WHEN count(*) FILTER (WHERE p IS NULL) > 0 THEN NULL
+                   ELSE sqrt(avg((p - rating) * (p - rating))) END AS rmse
+  FROM scored GROUP BY lam
+)
+SELECT '{name}' AS sweep, lam, rmse,
+       (row_number() OVER (ORDER BY rmse ASC NULLS LAST, lam) = 1 AND rmse IS NOT NULL) AS is_best
+FROM per_lam"""
+
+
+ENRICH_RATINGS_SQL = f"WITH {ENRICHED_CTE} SELECT {ENRICHED_COLUMNS} FROM enriched"
+
+NESTED_SPLIT_SQL = f"WITH {NESTED_CTE} SELECT {ENRICHED_COLUMNS}, split FROM nested"
+
+OUTER_SPLIT_SQL = f"""WITH {ENRICHED_CTE}, {_split_level_ctes("outer", "enriched", 0.1, 1)}
+SELECT rating_id, CASE WHEN held AND NOT moved THEN 'validation' ELSE 'dev' END AS split FROM outer_x"""
+
+STRATIFIED_HOLDOUT_SQL = f"""WITH {ENRICHED_CTE}, {_split_level_ctes("outer", "enriched", 0.1, 1)}
+SELECT rating_id, stratum, held FROM outer_h"""
+
+COLD_START_REPAIR_SQL = f"""WITH {ENRICHED_CTE}, {_split_level_ctes("outer", "enriched", 0.1, 1)}
+SELECT rating_id, CASE WHEN held AND NOT moved THEN 'holdout' ELSE 'train' END AS side, moved FROM outer_x"""
+
+GLOBAL_MEAN_SQL = f"""WITH {NESTED_CTE}
+SELECT count(*) AS n, avg(rating) AS mu FROM nested WHERE split = 'train'"""
+
+MODEL_MEAN_SQL = model_sql("mean", [], False)
+MODEL_ITEM_SQL = model_sql("item", ["item"], False)
+MODEL_ITEM_USER_SQL = model_sql("item_user", ["item", "user"], False)
+MODEL_ITEM_USER_CLAMPED_SQL = model_sql("item_user_clamped", ["item", "user"], True)
+MODEL_ITEM_USER_GENRE_SQL = model_sql("item_user_genre", ["item", "user", "genre"], True)
+MODEL_ITEM_USER_GENRE_YEAR_SQL = model_sql("item_user_genre_year", ["item", "user", "genre", "year"], True)
+
+FINAL_MODEL_SQL = model_sql(
+    "final", ["item", "user", "genre", "year"], True, fit="'train', 'test'", score="'validation'",
+    lam=4.5, n_name="n_validation",
+)
+
+SWEEP_ITEM_USER_SQL = sweep_sql("item_user", ["item", "user"])
+SWEEP_ITEM_USER_YEAR_SQL = sweep_sql("item_user_year", ["item", "user", "year"])
+SWEEP_ALL_EFFECTS_SQL = sweep_sql("all_effects", ["item", "user", "genre", "year"])
+
+OUT_OF_RANGE_COUNTS_SQL = f"""WITH {NESTED_CTE},
+fit_rows AS (SELECT * FROM nested WHERE split = 'train'),
+score_rows AS (SELECT * FROM nested WHERE split = 'test'),
+mu AS (SELECT avg(rating) AS mu FROM fit_rows),
+{_fit_ctes_flat(["item", "user"], "fit_rows", "0.0", False)},
+scored AS (SELECT {_prediction(["item", "user"])} AS p FROM score_rows s CROSS JOIN mu
+           {_join("s", "item", False)} {_join("s", "user", False)})
+SELECT count(*) FILTER (WHERE p > 5.0) AS n_above, count(*) FILTER (WHERE p < 0.5) AS n_below FROM scored"""
+
+DEV = "(SELECT * FROM nested WHERE split IN ('train', 'test'))"
+
+RATING_DISTRIBUTION_SQL = f"WITH {NESTED_CTE} SELECT rating, count(*) AS n FROM {DEV} d GROUP BY rating"
+
+YEARLY_RATING_STATS_SQL = f"""WITH {NESTED_CTE}
+SELECT rating_year, count(*) AS n, avg(rating) AS avg_rating FROM {DEV} d GROUP BY rating_year"""
+
+USER_RATING_STATS_SQL = f"""WITH {NESTED_CTE},
+g AS (SELECT user_id, count(*) AS n, avg(rating) AS avg_rating,
+             CASE WHEN count(*) > 1 THEN stddev_samp(rating) / sqrt(count(*)) END AS se
+      FROM {DEV} d GROUP BY user_id HAVING count(*) >= 3000)
+SELECT user_id, n, avg_rating, se, avg_rating - 2 * se AS lower, avg_rating + 2 * se AS upper,
+       CAST(row_number() OVER (ORDER BY n DESC, user_id) AS INTEGER) AS rank
+FROM g"""
+
+SINGLE_GENRE_STATS_SQL = f"""WITH {NESTED_CTE},
+names AS (SELECT unnest(list_distinct(string_split(genres, '|'))) AS genre, rating
+          FROM {DEV} d WHERE genres IS NOT NULL)
+SELECT genre, count(*) AS n, avg(rating) AS avg_rating,
+       CASE WHEN count(*) > 1 THEN stddev_samp(rating) / sqrt(count(*)) END AS se
+FROM names WHERE genre <> '' GROUP BY genre"""
+
+VALIDATE_RATINGS_SQL = f"""WITH classed AS (
+  SELECT *, CASE WHEN user_id IS NULL OR item_id IS NULL OR rating IS NULL OR epoch_s IS NULL THEN 'null_field'
+                 WHEN rating NOT IN {STAR_GRID_SQL} THEN 'off_grid' END AS bad
+  FROM ratings
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id, rating, epoch_s) AS copy FROM classed WHERE bad IS NULL
+),
+outcomes AS (
+  SELECT bad AS outcome FROM classed WHERE bad IS NOT NULL
+  UNION ALL
+  SELECT CASE WHEN copy > 1 THEN 'duplicate'
+              WHEN item_id NOT IN (SELECT item_id FROM movies) THEN 'unknown_item' ELSE 'ok' END
+  FROM numbered
+)
+SELECT outcome, count(*) AS n FROM outcomes GROUP BY outcome"""
+
+HALF_STAR_SHARE_BY_YEAR_SQL = f"""WITH {VALID_CTE}
+SELECT CAST(year(make_timestamp(epoch_s * 1000000)) AS INTEGER) AS rating_year, count(*) AS n,
+       count(*) FILTER (WHERE rating <> floor(rating)) AS n_half,
+       count(*) FILTER (WHERE rating <> floor(rating)) / count(*) AS share
+FROM valid GROUP BY 1"""
+
+ITEM_STATS_BY_YEAR_SQL = f"""WITH {VALID_CTE}
+SELECT item_id, CAST(year(make_timestamp(epoch_s * 1000000)) AS INTEGER) AS rating_year, count(*) AS n,
+       count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
+FROM valid GROUP BY 1, 2"""
+
+TOP_RATERS_SQL = f"""WITH {VALID_CTE},
+u AS (SELECT user_id, count(*) AS n, count(DISTINCT item_id) AS n_items FROM valid GROUP BY user_id),
+r AS (SELECT *, row_number() OVER (ORDER BY n DESC, user_id) AS rank FROM u)
+SELECT CAST(rank AS INTEGER) AS rank, user_id, n, n_items, n / (SELECT count(*) FROM valid) AS share
+FROM r WHERE rank <= 20"""
+
+DATASET_DENSITY_SQL = f"""WITH {VALID_CTE}
+SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, item_id FROM valid)) AS n_pairs,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, item_id FROM valid))
+         / (CAST(count(DISTINCT user_id) AS DOUBLE) * count(DISTINCT item_id)) AS density,
+       avg(rating) AS mean_rating
+FROM valid"""
+
+MONTHLY_RATING_VOLUME_SQL = f"""WITH {VALID_CTE}
+SELECT CAST(date_trunc('month', make_timestamp(epoch_s * 1000000)) AS DATE) AS month, count(*) AS n,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items, avg(rating) AS avg_rating
+FROM valid GROUP BY 1"""
+
+USER_RATING_SPAN_SQL = f"""WITH {VALID_CTE}
+SELECT user_id, count(*) AS n, make_timestamp(min(epoch_s) * 1000000) AS first_rated_at,
+       make_timestamp(max(epoch_s) * 1000000) AS last_rated_at,
+       count(DISTINCT CAST(make_timestamp(epoch_s * 1000000) AS DATE)) AS active_days
+FROM valid GROUP BY user_id"""
+
+USER_ACTIVITY_BUCKETS_SQL = f"""WITH {VALID_CTE},
+u AS (SELECT user_id, count(*) AS c, sum(rating) AS s FROM valid GROUP BY user_id)
+SELECT CAST(length(CAST(c AS VARCHAR)) - 1 AS INTEGER) AS bucket, count(*) AS n_users,
+       sum(c) AS n_ratings, sum(s) / sum(c) AS avg_rating
+FROM u GROUP BY 1"""
+
+REPEATED_PAIR_RATINGS_SQL = f"""WITH {VALID_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s, rating) AS a,
+                row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s DESC, rating DESC) AS z,
+                count(*) OVER (PARTITION BY user_id, item_id) AS n
+      FROM valid)
+SELECT user_id, item_id, max(n) AS n, make_timestamp(min(epoch_s) * 1000000) AS first_rated_at,
+       make_timestamp(max(epoch_s) * 1000000) AS last_rated_at,
+       max(CASE WHEN a = 1 THEN rating END) AS first_rating, max(CASE WHEN z = 1 THEN rating END) AS last_rating
+FROM r WHERE n >= 2 GROUP BY user_id, item_id"""
+
+UNKNOWN_ITEM_RATINGS_SQL = f"""WITH {VALID_CTE}
+SELECT item_id, count(*) AS n, count(DISTINCT user_id) AS n_users,
+       make_timestamp(min(epoch_s) * 1000000) AS first_rated_at, make_timestamp(max(epoch_s) * 1000000) AS last_rated_at
+FROM valid WHERE item_id NOT IN (SELECT item_id FROM movies) GROUP BY item_id"""
+
+ITEMS_NEVER_RATED_SQL = f"""WITH {VALID_CTE}
+SELECT item_id, title, genres FROM movies WHERE item_id NOT IN (SELECT item_id FROM valid)"""
+
+REPLACE_DELIMITER_SQL = "SELECT file_name, line_no, replace(line, '::', chr(9)) AS line FROM rating_lines"
+
+SPLIT_REPAIR_REPORT_SQL = (
+    f"WITH {NESTED_CTE} "
+    + """SELECT 'outer' AS level, count(*) AS n_input, count(*) FILTER (WHERE held) AS n_held,
+       count(*) FILTER (WHERE moved) AS n_moved, count(*) FILTER (WHERE held AND NOT moved) AS n_holdout,
+       count(*) FILTER (WHERE NOT (held AND NOT moved)) AS n_kept FROM outer_x
+UNION ALL
+SELECT 'inner', count(*), count(*) FILTER (WHERE held), count(*) FILTER (WHERE moved),
+       count(*) FILTER (WHERE held AND NOT moved), count(*) FILTER (WHERE NOT (held AND NOT moved)) FROM inner_x"""
+)
+
+QUERIES: dict[str, str] = {
+    "enrich_ratings": ENRICH_RATINGS_SQL,
+    "nested_split": NESTED_SPLIT_SQL,
+    "outer_split": OUTER_SPLIT_SQL,
+    "stratified_holdout": STRATIFIED_HOLDOUT_SQL,
+    "cold_start_repair": COLD_START_REPAIR_SQL,
+    "global_mean": GLOBAL_MEAN_SQL,
+    "model_mean": MODEL_MEAN_SQL,
+    "model_item": MODEL_ITEM_SQL,
+    "model_item_user": MODEL_ITEM_USER_SQL,
+    "model_item_user_clamped": MODEL_ITEM_USER_CLAMPED_SQL,
+    "model_item_user_genre": MODEL_ITEM_USER_GENRE_SQL,
+    "model_item_user_genre_year": MODEL_ITEM_USER_GENRE_YEAR_SQL,
+    "final_model": FINAL_MODEL_SQL,
+    "sweep_item_user": SWEEP_ITEM_USER_SQL,
+    "sweep_item_user_year": SWEEP_ITEM_USER_YEAR_SQL,
+    "sweep_all_effects": SWEEP_ALL_EFFECTS_SQL,
+    "out_of_range_counts": OUT_OF_RANGE_COUNTS_SQL,
+    "rating_distribution": RATING_DISTRIBUTION_SQL,
+    "yearly_rating_stats": YEARLY_RATING_STATS_SQL,
+    "user_rating_stats": USER_RATING_STATS_SQL,
+    "single_genre_stats": SINGLE_GENRE_STATS_SQL,
+    "validate_ratings": VALIDATE_RATINGS_SQL,
+    "half_star_share_by_year": HALF_STAR_SHARE_BY_YEAR_SQL,
+    "item_stats_by_year": ITEM_STATS_BY_YEAR_SQL,
+    "top_raters": TOP_RATERS_SQL,
+    "dataset_density": DATASET_DENSITY_SQL,
+    "monthly_rating_volume": MONTHLY_RATING_VOLUME_SQL,
+    "user_rating_span": USER_RATING_SPAN_SQL,
+    "user_activity_buckets": USER_ACTIVITY_BUCKETS_SQL,
+    "repeated_pair_ratings": REPEATED_PAIR_RATINGS_SQL,
+    "unknown_item_ratings": UNKNOWN_ITEM_RATINGS_SQL,
+    "items_never_rated": ITEMS_NEVER_RATED_SQL,
+    "replace_delimiter": REPLACE_DELIMITER_SQL,
+    "split_repair_report": SPLIT_REPAIR_REPORT_SQL,
+}
