@@ -131,21 +131,37 @@ def fit_effects(
     materialize: Materialize = checkpoint_materialize,
     fit_rows: dict[str, DataFrame] | None = None,
     tag: str = "",
+    shared: dict | None = None,
 ) -> EffectModel:
     """Fit mu and the effects in order on `rows` (rating plus key columns).
 
     `fit_rows` replaces the fitting rows of single effects, e.g. {"genre": train_rows} fits the
     genre effect on a subset while every other effect uses `rows`.  Residuals that are NULL
     because an earlier effect is missing for the row are skipped and not counted.
+
+    `shared` is a dict kept by the caller for fits on the same rows: an effect table depends
+    only on the effects before it and lam, so models that share a prefix of effects (item,
+    then item+user, ...) fit each table once.
     """
     _check_lam(lam)
     fit_rows = fit_rows or {}
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mu")).first()
-    mu = float(stats["mu"]) if stats["mu"] is not None else None
-    model = EffectModel(mu=mu, lam=float(lam), n=int(stats["n"]), effects=list(effects))
-    if mu is None:
-        raise ValueError("no rows to fit")
+    if fit_rows:
+        shared = None
+    if shared is not None and "mu" in shared:
+        mu, n = shared["mu"]
+    else:
+        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mu")).first()
+        if stats["mu"] is None:
+            raise ValueError("no rows to fit")
+        mu, n = float(stats["mu"]), int(stats["n"])
+        if shared is not None:
+            shared["mu"] = (mu, n)
+    model = EffectModel(mu=mu, lam=float(lam), n=n, effects=list(effects))
     for i, name in enumerate(effects):
+        key = (tuple(effects[: i + 1]), float(lam))
+        if shared is not None and key in shared:
+            model.tables[name] = shared[key]
+            continue
         source = fit_rows.get(name, rows)
         for prev in effects[:i]:
             source = attach(source, model.tables[prev])
@@ -153,6 +169,8 @@ def fit_effects(
         for prev in effects[:i]:
             residual = residual - F.col(f"b_{prev}")
         model.tables[name] = _fit_one(source, name, residual, lam, materialize, tag)
+        if shared is not None:
+            shared[key] = model.tables[name]
     return model
 
 

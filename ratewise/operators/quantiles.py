@@ -94,18 +94,27 @@ def _order_statistics(df, targets, stats, accuracy) -> dict[tuple[str, int], flo
         lo_p = None if lo_rank <= 0 else lo_rank / n
         hi_p = None if hi_rank >= n - 1 else min(1.0, (hi_rank + 1) / n)
         probe.append((j, c, lo_p, hi_p))
-    aggs = []
-    for j, c, lo_p, hi_p in probe:
-        v = F.col(c).cast("double")
-        if lo_p is not None:
-            aggs.append(F.percentile_approx(v, lo_p, accuracy).alias(f"lo{j}"))
-        if hi_p is not None:
-            aggs.append(F.percentile_approx(v, hi_p, accuracy).alias(f"hi{j}"))
+    # One sketch per column answers every bracket probability of that column.
+    per_column: dict[str, list[float]] = {}
+    for _, c, lo_p, hi_p in probe:
+        for q in (lo_p, hi_p):
+            if q is not None and q not in per_column.setdefault(c, []):
+                per_column[c].append(q)
+    names = {c: f"q{i}" for i, c in enumerate(per_column)}
+    aggs = [
+        F.percentile_approx(F.col(c).cast("double"), F.array(*[F.lit(q) for q in qs]), accuracy).alias(names[c])
+        for c, qs in per_column.items()
+        if qs
+    ]
     approx = df.agg(*aggs).first() if aggs else None
+
+    def approx_at(c: str, q: float) -> float:
+        return approx[names[c]][per_column[c].index(q)]
+
     bounds = {}
     for j, c, lo_p, hi_p in probe:
-        lo = stats[c]["min"] if lo_p is None else approx[f"lo{j}"]
-        hi = stats[c]["max"] if hi_p is None else approx[f"hi{j}"]
+        lo = stats[c]["min"] if lo_p is None else approx_at(c, lo_p)
+        hi = stats[c]["max"] if hi_p is None else approx_at(c, hi_p)
         bounds[j] = (float(lo), float(hi))
     # Pass 3: values strictly below each bracket.
     below_aggs = [

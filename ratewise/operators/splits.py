@@ -11,10 +11,11 @@ Holdout
     and the first ceil(n * p) are held out.  A global sort per stratum would send a quarter of
     the data to one task, so instead rows are bucketed by a hex prefix of the hash, buckets are
     counted (a small table), and a running total over the bucket counts finds, per stratum, the
-    one boundary bucket that holds the quota's edge.  Rows in lower buckets are held, rows in
-    higher buckets are not, and only the boundary bucket is ranked with a window.  The prefix
-    length grows with the data so the boundary bucket stays small.  The result is exact and
-    independent of partitioning and row order.
+    one boundary bucket that holds the quota's edge.  Only that bucket is ranked with a window,
+    to find the last held row (hash, rating_id) of the stratum; a row is then held when it sorts
+    at or before that cut, a plain column expression with no shuffle.  The prefix length grows
+    with the data so the boundary bucket stays small.  The result is exact and independent of
+    partitioning and row order.
 
 Repair
     A held row whose user or item occurs in no training row moves back to training, in one pass
@@ -176,17 +177,20 @@ def stratified_holdout(
     edge_prefix = {int(r["stratum"]): r["_pre"] for r in edges}
     edge_need = {int(r["stratum"]): int(r["_need"]) for r in edges}
     s_col = F.col("stratum")
-    prefix_at_edge = _case(s_col, edge_prefix, "")
-    at_edge = F.col("_pre") == prefix_at_edge
-    rest = hashed.where(~at_edge).withColumn("held", F.col("_pre") < prefix_at_edge)
+    # The last held row of each stratum: rank only the rows of its boundary bucket.
     order = Window.partitionBy("stratum").orderBy("_h", key)
-    edge = (
-        hashed.where(at_edge)
+    cut_rows = (
+        hashed.where(F.col("_pre") == _case(s_col, edge_prefix, ""))
         .withColumn("_r", F.row_number().over(order))
-        .withColumn("held", F.col("_r") <= _case(s_col, edge_need, 0))
-        .drop("_r")
+        .where(F.col("_r") == _case(s_col, edge_need, 0))
+        .select("stratum", "_h", key)
+        .collect()
     )
-    return rest.unionByName(edge).drop("_h", "_pre"), strata
+    cut_hash = {int(r["stratum"]): r["_h"] for r in cut_rows}
+    cut_key = {int(r["stratum"]): r[key] for r in cut_rows}
+    h_cut, k_cut = _case(s_col, cut_hash, ""), _case(s_col, cut_key, "")
+    held = (F.col("_h") < h_cut) | ((F.col("_h") == h_cut) & (F.col(key) <= k_cut))
+    return hashed.withColumn("held", held).drop("_h", "_pre"), strata
 
 
 def cold_start_repair(
@@ -216,16 +220,10 @@ def split_level(
     seed: int,
     holdout_name: str,
     keep_name: str,
-    materialize=None,
+    strata: Strata | None = None,
 ) -> tuple[DataFrame, Strata]:
-    """One level of the split: stratified holdout, then repair; adds `split`, `held`, `moved`.
-
-    `materialize(df, name)` stores the marked holdout before the repair reads it four times
-    (training rows, their users, their items, the held rows).
-    """
-    marked, strata = stratified_holdout(df, p=p, seed=seed)
-    if materialize is not None:
-        marked = materialize(marked, f"holdout_{holdout_name}")
+    """One level of the split: stratified holdout, then repair; adds `split`, `held`, `moved`."""
+    marked, strata = stratified_holdout(df, p=p, seed=seed, strata=strata)
     repaired = cold_start_repair(marked)
     labeled = repaired.withColumn(
         "split",

@@ -45,7 +45,7 @@ def test_model(study: Study, name: str) -> DataFrame:
         scored = study.test.withColumn("prediction", F.lit(float(mu)))
         return _metric_row(rmse_summary(scored), "mean", 0.0, "n_test")
     effects, clamped = TEST_MODELS[name]
-    model = study.fit(study.train, effects=effects, lam=0.0, tag=f"test_{name}_")
+    model = study.fit(study.train, effects=effects, lam=0.0, rows_name="train")
     return _metric_row(rmse_summary(score(study.test, model, clamped)), name, 0.0, "n_test")
 
 
@@ -90,7 +90,7 @@ def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclamped item+user predictions on test strictly above 5 and below 0.5."""
     study = Study(spark, data_dir)
-    model = study.fit(study.train, effects=("item", "user"), lam=0.0, tag="test_item_user_")
+    model = study.fit(study.train, effects=("item", "user"), lam=0.0, rows_name="train")
     scored = score(study.test, model, clamped=False)
     return scored.agg(
         F.count_if(F.col("prediction") > 5.0).cast("bigint").alias("n_above"),
@@ -212,7 +212,7 @@ def final_model_reference_variant(spark: SparkSession, data_dir: str) -> DataFra
 def fit_effect_tables(spark: SparkSession, data_dir: str, lam: float = FINAL_LAM) -> DataFrame:
     """Regularised mean, item, user, genre and year effects fitted on dev, in long form."""
     study = Study(spark, data_dir)
-    model = study.fit(study.dev, lam=lam, tag="dev_model_")
+    model = study.fit(study.dev, lam=lam, rows_name="dev")
     return study.write_model(model, "dev_model")
 
 
@@ -240,7 +240,7 @@ def tune_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
             [(None, None, study.validation.count(), None)],
             "lam double, rmse double, n_validation bigint, n_missing bigint",
         )
-    model = study.fit(study.dev, lam=float(best["lam"]), tag="tuned_")
+    model = study.fit(study.dev, lam=float(best["lam"]), rows_name="dev")
     return final_summary(study, model, "tuned").select("lam", "rmse", "n_validation", "n_missing")
 
 

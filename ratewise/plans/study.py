@@ -8,18 +8,27 @@ and a re-run overwrites the same tables with identical contents.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.effects import ALL_EFFECTS, EffectModel, fit_effects
+from ..operators.effects import ALL_EFFECTS, EffectModel, EffectTable, fit_effects
 from ..operators.enrich import ENRICHED_COLS, enrich
-from ..operators.splits import INNER_P, INNER_SEED, OUTER_P, OUTER_SEED, Strata, split_level
+from ..operators.splits import (
+    INNER_P,
+    INNER_SEED,
+    OUTER_P,
+    OUTER_SEED,
+    Strata,
+    rating_strata,
+    split_level,
+)
 from ..operators.validate import valid_ratings
 from ..sources import tables
-from ..store import Store
+from ..store import REUSE_CONF, Store
 
 FINAL_LAM = 4.5
 
@@ -37,6 +46,7 @@ class Study:
         self.spark = spark
         self.data_dir = data_dir
         self.store = store or Store(spark, data_dir)
+        self._shared_fits: dict[str, dict] = {}
 
     # ------------------------------------------------------------------ raw tables
     @cached_property
@@ -59,33 +69,63 @@ class Study:
         return self.store.write(df, name)
 
     # ------------------------------------------------------------------ enriched + splits
+    @cached_property
+    def inputs_digest(self) -> str:
+        """Digest of the archive and catalog files every split table is derived from."""
+        paths = [tables.table_path(self.data_dir, "ratings"), tables.table_path(self.data_dir, "movies")]
+        return self.store.fingerprint(paths, "study")
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return self.store.write(enrich(self.valid, self.movies), "enriched_ratings")
+        return self.store.reuse_or_write(
+            "enriched_ratings", self.inputs_digest, lambda: enrich(self.valid, self.movies)
+        )
+
+    @cached_property
+    def outer_strata(self) -> Strata:
+        return rating_strata(self.enriched)
 
     @cached_property
     def outer(self) -> SplitLevelInfo:
-        labeled, strata = split_level(
-            self.enriched, OUTER_P, OUTER_SEED, "validation", "dev", self.materialize
-        )
-        stored = self.store.write(labeled, "split_outer")
-        return SplitLevelInfo("outer", OUTER_P, strata, stored)
+        def build() -> DataFrame:
+            labeled, _ = split_level(
+                self.enriched, OUTER_P, OUTER_SEED, "validation", "dev", strata=self.outer_strata
+            )
+            return labeled
+
+        stored = self.store.reuse_or_write("split_outer", self.inputs_digest, build)
+        return SplitLevelInfo("outer", OUTER_P, self.outer_strata, stored)
 
     @cached_property
-    def inner(self) -> SplitLevelInfo:
-        dev = self.outer.table.where(F.col("split") == "dev").select(*ENRICHED_COLS)
-        labeled, strata = split_level(dev, INNER_P, INNER_SEED, "test", "train", self.materialize)
-        stored = self.store.write(labeled, "split_inner")
-        return SplitLevelInfo("inner", INNER_P, strata, stored)
+    def _outer_dev(self) -> DataFrame:
+        return self.outer.table.where(F.col("split") == "dev").select(*ENRICHED_COLS)
+
+    @cached_property
+    def inner_strata(self) -> Strata:
+        return rating_strata(self._outer_dev)
 
     @cached_property
     def nested(self) -> DataFrame:
-        """Every enriched rating labelled train, test or validation (partitioned by split)."""
-        validation = self.outer.table.where(F.col("split") == "validation").select(
-            *ENRICHED_COLS, "split"
-        )
-        rest = self.inner.table.select(*ENRICHED_COLS, "split")
-        return self.store.write(validation.unionByName(rest), "nested_split", partition_by=["split"])
+        """Every enriched rating labelled train, test or validation (partitioned by split).
+
+        The stored table also keeps `stratum`, `held` and `moved` of the level that decided
+        each row's split (the outer level for validation rows, the inner level otherwise).
+        """
+        cols = [*ENRICHED_COLS, "stratum", "held", "moved", "split"]
+
+        def build() -> DataFrame:
+            validation = self.outer.table.where(F.col("split") == "validation").select(*cols)
+            inner, _ = split_level(
+                self._outer_dev, INNER_P, INNER_SEED, "test", "train", strata=self.inner_strata
+            )
+            return validation.unionByName(inner.select(*cols))
+
+        stored = self.store.reuse_or_write("nested_split", self.inputs_digest, build, ["split"])
+        return stored.select(*cols)
+
+    @cached_property
+    def inner(self) -> SplitLevelInfo:
+        return SplitLevelInfo("inner", INNER_P, self.inner_strata, self.split_rows("train", "test"))
 
     def split_rows(self, *names: str) -> DataFrame:
         return self.nested.where(F.col("split").isin(list(names)))
@@ -114,19 +154,54 @@ class Study:
         lam: float = FINAL_LAM,
         tag: str = "",
         fit_rows: dict[str, DataFrame] | None = None,
+        rows_name: str | None = None,
     ) -> EffectModel:
+        """Fit a model; fits on the same named rows share their common effect tables."""
+        shared = None
+        if rows_name is not None:
+            shared = self._shared_fits.setdefault(rows_name, {})
+        prefix = f"{rows_name}_" if rows_name else tag
         return fit_effects(
             rows,
             effects=effects,
             lam=lam,
-            materialize=lambda df, name: self.store.write(df, f"{tag}{name}"),
+            materialize=lambda df, name: self.store.write(df, f"{prefix}{name}_{lam}_{len(effects)}"),
             fit_rows=fit_rows,
+            shared=shared,
+        )
+
+    def stored_model(self, name: str, fit) -> EffectModel:
+        """A fitted model kept in the store as `<name>_<effect>` tables plus `<name>_mean`.
+
+        The model is refitted only when the input files changed since it was stored.
+        """
+        digest = hashlib.sha1(f"{self.inputs_digest}:{name}".encode()).hexdigest()
+        store = self.store
+        reuse = str(self.spark.conf.get(REUSE_CONF, "true")).lower() != "false"
+        if reuse and store._read_marker(f"{name}_mean") == digest:
+            mean = store.read(f"{name}_mean").first()
+            effects = [e for e in str(mean["effects"]).split(",") if e]
+            model = EffectModel(mu=float(mean["value"]), lam=float(mean["lam"]), n=int(mean["n"]), effects=effects)
+            for eff in effects:
+                table = store.read(f"{name}_{eff}")
+                model.tables[eff] = EffectTable(eff, table, table.count())
+            return model
+        model = fit()
+        for eff in model.effects:
+            table = store.write(model.tables[eff].df, f"{name}_{eff}")
+            model.tables[eff] = EffectTable(eff, table, model.tables[eff].rows)
+        mean = self.spark.createDataFrame(
+            [(model.mu, model.lam, model.n, ",".join(model.effects))],
+            "value double, lam double, n bigint, effects string",
         )
+        store.write(mean, f"{name}_mean")
+        store._write_marker(f"{name}_mean", digest)
+        return model
 
     @cached_property
     def final_model(self) -> EffectModel:
         """Four effects fitted on dev at lam 4.5."""
-        return self.fit(self.dev, lam=FINAL_LAM, tag="final_")
+        return self.stored_model("final_model", lambda: self.fit(self.dev, lam=FINAL_LAM, rows_name="dev"))
 
     def write_model(self, model: EffectModel, name: str) -> DataFrame:
         """Write the model in long form (effect, key, n, value) and its mean as its own table.

@@ -19,6 +19,10 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.ratewise.store"
+REUSE_CONF = "spark.ratewise.reuseTables"
+# Bumped whenever a stored intermediate table changes meaning, so old copies are rebuilt.
+TABLE_VERSION = "1"
+MARKER = "_inputs"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -99,3 +103,57 @@ class Store:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(conf).exists(p)
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf), p
+
+    def fingerprint(self, paths: list[str], *parts: str) -> str:
+        """Digest of the files under `paths` (name, size, modification time) and `parts`."""
+        items = [TABLE_VERSION, *parts]
+        for path in paths:
+            fs, p = self._fs(path)
+            files = fs.listFiles(p, True)
+            entries = []
+            while files.hasNext():
+                st = files.next()
+                entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+            items.extend(sorted(entries))
+        return hashlib.sha1("\n".join(items).encode()).hexdigest()
+
+    def _read_marker(self, name: str) -> str | None:
+        fs, p = self._fs(f"{self.path(name)}/{MARKER}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    def _write_marker(self, name: str, digest: str) -> None:
+        fs, p = self._fs(f"{self.path(name)}/{MARKER}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(digest.encode("utf-8")))
+        finally:
+            out.close()
+
+    def reuse_or_write(self, name: str, digest: str, build, partition_by: list[str] | None = None) -> DataFrame:
+        """Table `name` built by `build()`, reused when it was built from the same inputs.
+
+        The digest of the inputs is stored next to the table after it is written, so a table
+        whose write did not finish is never reused.  Set `spark.ratewise.reuseTables=false`
+        to always rebuild.
+        """
+        reuse = str(self.spark.conf.get(REUSE_CONF, "true")).lower() != "false"
+        if reuse and self._read_marker(name) == digest:
+            return self.read(name)
+        out = self.write(build(), name, partition_by)
+        self._write_marker(name, digest)
+        return out

@@ -13,13 +13,9 @@ after a failure replaces its own output instead of adding to it.  Tables kept by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import clamp
 from ..operators import ingest as parse
@@ -27,7 +23,7 @@ from ..operators.effects import EffectModel, attach
 from ..operators.joins import checked_broadcast
 from ..sources.tables import DELIVERY_LINES, RATING_EVENTS
 
-FILES_PER_BATCH = 1
+FILES_PER_BATCH = 4
 GOOD_LINES = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -50,11 +46,12 @@ BAD_LINES = T.StructType(
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    return (
+    stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
+    return stream.select(*schema.fieldNames())
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -81,36 +78,26 @@ def current_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
 
 # ------------------------------------------------------------------------ event dedupe
 EVENT_COLS = [f.name for f in RATING_EVENTS.fields]
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of an event the first time its id is seen; drop the rest."""
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.sort_values("received_at", kind="stable").head(1)
-    state.update((True,))
-    yield first[EVENT_COLS]
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
     """Streaming deduplication by event_id keeping the earliest received copy.
 
-    Spark's built-in deduplication keeps an arbitrary copy of a key within a micro-batch;
-    here each event id keeps a flag in the state store and the earliest copy of its first
-    micro-batch is emitted.  Later copies arrive later (the feed is read in received_at
-    order) and are dropped.
+    A streaming aggregation keeps, per event id in the state store, the copy with the
+    smallest received_at (`min_by`).  Spark's built-in `dropDuplicates` would keep an
+    arbitrary copy when two copies meet in one micro-batch; the aggregation keeps the
+    earliest wherever the copies fall.
     """
-    return events.groupBy("event_id").applyInPandasWithState(
-        _first_copy, RATING_EVENTS, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    others = [c for c in EVENT_COLS if c != "event_id"]
+    first = F.min_by(F.struct(*others), F.col("received_at")).alias("_e")
+    return events.groupBy("event_id").agg(first).select("event_id", *[F.col(f"_e.{c}").alias(c) for c in others])
 
 
 def run_dedupe_events(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
+    """Upsert the earliest copy of every event into the sink; read back one row per event."""
     stream = dedupe_events(read_landing(spark, landing, RATING_EVENTS))
-    _run(stream.writeStream.format("parquet").option("path", sink), checkpoint)
-    return spark.read.parquet(sink)
+    _run(stream.writeStream.outputMode("update").foreachBatch(_batch_log_writer(sink)), checkpoint)
+    return current_rows(spark, sink, ["event_id"]).select(*EVENT_COLS)
 
 
 # ------------------------------------------------------------------------ latest pair state
