@@ -100,25 +100,32 @@ def out_of_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------- sweeps
 def run_sweep(study: Study, name: str, lams=None) -> DataFrame:
-    """RMSE on test for each lam, with is_best on the smallest RMSE (ties to smaller lam)."""
-    grid = sweep(
-        study.train,
-        study.test,
-        SWEEPS[name],
-        lams=lams,
-        materialize=lambda df, n: study.store.write(df, f"sweep_{name}_{n}"),
-        tag="",
-    )
-    small = study.store.write(grid, f"sweep_{name}_grid")
-    order = Window.orderBy(F.asc_nulls_last("rmse"), F.asc("lam"))
-    ranked = small.withColumn("_r", F.row_number().over(order))
-    out = ranked.select(
-        F.lit(name).alias("sweep"),
-        "lam",
-        "rmse",
-        ((F.col("_r") == 1) & F.col("rmse").isNotNull()).alias("is_best"),
-    )
-    return study.store.write(out, f"sweep_{name}")
+    """RMSE on test for each lam, with is_best on the smallest RMSE (ties to smaller lam).
+
+    The result is stored and reused until the input files change.
+    """
+
+    def build() -> DataFrame:
+        grid = sweep(
+            study.train,
+            study.test,
+            SWEEPS[name],
+            lams=lams,
+            materialize=lambda df, n: study.store.write(df, f"sweep_{name}_{n}"),
+            tag="",
+        )
+        small = study.store.write(grid, f"sweep_{name}_grid")
+        order = Window.orderBy(F.asc_nulls_last("rmse"), F.asc("lam"))
+        ranked = small.withColumn("_r", F.row_number().over(order))
+        return ranked.select(
+            F.lit(name).alias("sweep"),
+            "lam",
+            "rmse",
+            ((F.col("_r") == 1) & F.col("rmse").isNotNull()).alias("is_best"),
+        )
+
+    digest = study.derived_digest(f"sweep:{name}:{lams}")
+    return study.store.reuse_or_write(f"sweep_{name}", digest, build)
 
 
 def sweep_item_user(spark: SparkSession, data_dir: str) -> DataFrame:

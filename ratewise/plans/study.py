@@ -170,12 +170,16 @@ class Study:
             shared=shared,
         )
 
+    def derived_digest(self, name: str) -> str:
+        """Digest of a table derived from the archive and catalog by the step `name`."""
+        return hashlib.sha1(f"{self.inputs_digest}:{name}".encode()).hexdigest()
+
     def stored_model(self, name: str, fit) -> EffectModel:
         """A fitted model kept in the store as `<name>_<effect>` tables plus `<name>_mean`.
 
         The model is refitted only when the input files changed since it was stored.
         """
-        digest = hashlib.sha1(f"{self.inputs_digest}:{name}".encode()).hexdigest()
+        digest = self.derived_digest(name)
         store = self.store
         reuse = str(self.spark.conf.get(REUSE_CONF, "true")).lower() != "false"
         if reuse and store._read_marker(f"{name}_mean") == digest:
