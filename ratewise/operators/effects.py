@@ -157,20 +157,34 @@ def fit_effects(
         if shared is not None:
             shared["mu"] = (mu, n)
     model = EffectModel(mu=mu, lam=float(lam), n=n, effects=list(effects))
+    if fit_rows:
+        for i, name in enumerate(effects):
+            source = fit_rows.get(name, rows)
+            for prev in effects[:i]:
+                source = attach(source, model.tables[prev])
+            residual = F.col("rating") - F.lit(mu)
+            for prev in effects[:i]:
+                residual = residual - F.col(f"b_{prev}")
+            model.tables[name] = _fit_one(source, name, residual, lam, materialize, tag)
+        return model
+    # Carry the residual forward: each effect is fitted on the residual left by the earlier
+    # ones.  When an effect table is too large to broadcast, the rows with their updated
+    # residual are materialised, so the next fits do not repeat its shuffle join.
+    current = rows.withColumn("_res", F.col("rating") - F.lit(mu))
     for i, name in enumerate(effects):
         key = (tuple(effects[: i + 1]), float(lam))
         if shared is not None and key in shared:
             model.tables[name] = shared[key]
-            continue
-        source = fit_rows.get(name, rows)
-        for prev in effects[:i]:
-            source = attach(source, model.tables[prev])
-        residual = F.col("rating") - F.lit(mu)
-        for prev in effects[:i]:
-            residual = residual - F.col(f"b_{prev}")
-        model.tables[name] = _fit_one(source, name, residual, lam, materialize, tag)
-        if shared is not None:
-            shared[key] = model.tables[name]
+        else:
+            model.tables[name] = _fit_one(current, name, F.col("_res"), lam, materialize, tag)
+            if shared is not None:
+                shared[key] = model.tables[name]
+        if i + 1 < len(effects):
+            table = model.tables[name]
+            current = attach(current, table).withColumn("_res", F.col("_res") - F.col(f"b_{name}"))
+            current = current.drop(f"b_{name}", f"n_{name}")
+            if table.rows > broadcast_limit(table.df):
+                current = materialize(current, f"{tag}residual_{name}")
     return model
 
 

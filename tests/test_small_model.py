@@ -152,3 +152,15 @@ def test_unrated_pairs_of_tiny_catalog(spark, train):
     assert len(pairs) == 8
     rated = {(u, i) for u, i, _, _ in TRAIN}
     assert not rated & {(r["user_id"], r["item_id"]) for r in pairs}
+
+
+def test_large_table_path_gives_same_values(spark, train, test):
+    """With broadcasts disabled, effects go through shuffle joins and stored residuals."""
+    spark.conf.set("spark.ratewise.broadcastRows", "0")
+    try:
+        model = fit_effects(train, lam=1.0, materialize=keep)
+        assert math.isclose(rmse(rmse_summary(score(test, model, clamped=True))), 0.400193, abs_tol=1e-6)
+        plan = score(test, model)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.unset("spark.ratewise.broadcastRows")
