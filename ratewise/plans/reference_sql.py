@@ -312,6 +312,257 @@ SELECT 'inner', count(*), count(*) FILTER (WHERE held), count(*) FILTER (WHERE m
        count(*) FILTER (WHERE held AND NOT moved), count(*) FILTER (WHERE NOT (held AND NOT moved)) FROM inner_x"""
 )
 
+
+# ------------------------------------------------------------------ delivered lines
+RATING_LINES_CTE = r"""
+lines AS (
+  SELECT file_name, line_no, any_value(line) AS line FROM rating_lines GROUP BY file_name, line_no
+),
+bodies AS (
+  SELECT *, regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS body FROM lines
+),
+fields AS (
+  SELECT *, string_split(body, '::') AS parts FROM bodies
+),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(regexp_replace(parts[1], '^[ \t\r]+|[ \t\r]+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(parts[1], '^[ \t\r]+|[ \t\r]+$', '', 'g') AS BIGINT) END AS user_id,
+    CASE WHEN regexp_full_match(regexp_replace(parts[2], '^[ \t\r]+|[ \t\r]+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(parts[2], '^[ \t\r]+|[ \t\r]+$', '', 'g') AS BIGINT) END AS item_id,
+    CASE WHEN regexp_full_match(regexp_replace(parts[3], '^[ \t\r]+|[ \t\r]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(parts[3], '^[ \t\r]+|[ \t\r]+$', '', 'g') AS DOUBLE) END AS rating,
+    CASE WHEN regexp_full_match(regexp_replace(parts[4], '^[ \t\r]+|[ \t\r]+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(parts[4], '^[ \t\r]+|[ \t\r]+$', '', 'g') AS BIGINT) END AS epoch_s
+  FROM fields
+),
+parsed AS (
+  SELECT *, coalesce(body <> '' AND len(parts) = 4 AND user_id IS NOT NULL AND item_id IS NOT NULL
+             AND rating IN """ + STAR_GRID_SQL + r""" AND epoch_s IS NOT NULL, false) AS good
+  FROM typed
+),
+good_lines AS (
+  SELECT file_name, line_no, user_id, item_id, rating, epoch_s,
+         make_timestamp(epoch_s * 1000000) AS rated_at
+  FROM parsed WHERE good
+)"""
+
+INGEST_RATING_LINES_SQL = f"WITH {RATING_LINES_CTE} SELECT * FROM good_lines"
+
+DELIVERY_FILE_REPORT_SQL = f"""WITH {RATING_LINES_CTE},
+copies AS (SELECT file_name, count(*) AS n_rows, count(DISTINCT line_no) AS n_lines FROM rating_lines GROUP BY file_name)
+SELECT c.file_name, CAST(c.n_rows / c.n_lines AS BIGINT) AS n_copies, c.n_lines,
+       count(*) FILTER (WHERE p.good) AS n_good, count(*) FILTER (WHERE NOT p.good) AS n_bad,
+       make_timestamp(min(CASE WHEN p.good THEN p.epoch_s END) * 1000000) AS first_rated_at,
+       make_timestamp(max(CASE WHEN p.good THEN p.epoch_s END) * 1000000) AS last_rated_at
+FROM copies c JOIN parsed p USING (file_name)
+GROUP BY c.file_name, c.n_rows, c.n_lines"""
+
+MOVIE_LINES_CTE = r"""
+mlines AS (
+  SELECT file_name, line_no, any_value(line) AS line FROM movie_lines GROUP BY file_name, line_no
+),
+mbodies AS (
+  SELECT *, regexp_replace(line, '
+$', '') AS body FROM mlines
+),
+mkept AS (
+  SELECT *, string_split(body, '::') AS parts FROM mbodies
+  WHERE regexp_replace(body, '^[ 	]+|[ 	]+$', '', 'g') <> ''
+),
+changes AS (
+  SELECT file_name, line_no,
+    CASE WHEN regexp_full_match(regexp_replace(parts[1], '^[ 	]+|[ 	]+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(parts[1], '^[ 	]+|[ 	]+$', '', 'g') AS BIGINT) END AS item_id,
+    coalesce(parts[2], '') AS title,
+    CASE WHEN len(parts) >= 3 THEN array_to_string(parts[3:], '::') ELSE '' END AS genres
+  FROM mkept
+)"""
+
+INGEST_MOVIE_LINES_SQL = f"WITH {MOVIE_LINES_CTE} SELECT * FROM changes"
+
+MERGE_ITEM_CATALOG_SQL = f"""WITH {MOVIE_LINES_CTE},
+newest AS (
+  SELECT item_id, title, genres FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY file_name DESC, line_no DESC) AS r
+    FROM changes WHERE item_id IS NOT NULL) WHERE r = 1
+)
+SELECT coalesce(n.item_id, m.item_id) AS item_id,
+       CASE WHEN n.item_id IS NOT NULL THEN n.title ELSE m.title END AS title,
+       CASE WHEN n.item_id IS NOT NULL THEN n.genres ELSE m.genres END AS genres
+FROM movies m FULL JOIN newest n ON m.item_id = n.item_id"""
+
+MERGE_RATING_UPDATES_SQL = f"""WITH {VALID_CTE}, {RATING_LINES_CTE},
+both_rows AS (
+  SELECT user_id, item_id, rating, epoch_s FROM valid
+  UNION ALL SELECT user_id, item_id, rating, epoch_s FROM good_lines
+)
+SELECT user_id, item_id, rating, epoch_s FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s DESC, rating DESC) AS r FROM both_rows
+) WHERE r = 1"""
+
+EVENTS_CTE = """
+events AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS copy_rank,
+              count(*) OVER (PARTITION BY event_id) AS copies
+    FROM rating_events) WHERE copy_rank = 1
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY event_at DESC, event_id DESC) AS r
+    FROM events) WHERE r = 1
+)"""
+
+MERGE_EVENTS_INTO_RATINGS_SQL = f"""WITH {VALID_CTE}, {EVENTS_CTE},
+pairs AS (
+  SELECT user_id, item_id, rating, epoch_s FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s DESC, rating DESC) AS r FROM valid
+  ) WHERE r = 1
+),
+ev AS (
+  SELECT user_id, item_id, action, rating AS ev_rating,
+         CAST(floor(epoch_us(event_at) / 1000000) AS BIGINT) AS t
+  FROM latest
+),
+j AS (
+  SELECT coalesce(p.user_id, e.user_id) AS user_id, coalesce(p.item_id, e.item_id) AS item_id,
+         p.rating, p.epoch_s, e.action, e.ev_rating, e.t,
+         (e.t IS NOT NULL AND (p.epoch_s IS NULL OR e.t >= p.epoch_s)) AS newer
+  FROM pairs p FULL JOIN ev e ON p.user_id = e.user_id AND p.item_id = e.item_id
+)
+SELECT user_id, item_id,
+       CASE WHEN newer AND action = 'rate' THEN ev_rating ELSE rating END AS rating,
+       CASE WHEN newer AND action = 'rate' THEN t ELSE epoch_s END AS epoch_s
+FROM j
+WHERE NOT (newer AND action = 'unrate') AND (rating IS NOT NULL OR (newer AND action = 'rate'))"""
+
+LATE_EVENT_REPORT_SQL = f"""WITH {EVENTS_CTE}
+SELECT CAST(timezone('UTC', event_at) AS DATE) AS day, count(*) AS n,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_at) > 3600000000) AS n_late,
+       CAST(floor(max(epoch_us(received_at) - epoch_us(event_at)) / 1000000) AS BIGINT) AS max_delay_s,
+       count(*) FILTER (WHERE copies > 1) AS n_redelivered
+FROM events GROUP BY 1"""
+
+STREAM_DEDUPE_RATING_EVENTS_SQL = f"""WITH {EVENTS_CTE}
+SELECT event_id, user_id, item_id, action, rating, event_at, received_at, client FROM events"""
+
+STREAM_LATEST_RATING_STATE_SQL = f"""WITH {EVENTS_CTE}
+SELECT user_id, item_id, rating, event_at FROM latest WHERE action = 'rate'"""
+
+STREAM_ITEM_RUNNING_STATS_SQL = f"""WITH {EVENTS_CTE}
+SELECT item_id, count(*) FILTER (WHERE action = 'rate') AS n_rate,
+       count(*) FILTER (WHERE action = 'unrate') AS n_unrate,
+       avg(CASE WHEN action = 'rate' THEN rating END) AS avg_rating
+FROM events GROUP BY item_id"""
+
+REQUEST_USERS_CTE = VALID_CTE + """,
+req_users AS (SELECT DISTINCT user_id FROM rec_requests),
+rated_pairs AS (SELECT DISTINCT user_id, item_id FROM valid)"""
+
+UNRATED_PAIRS_SQL = f"""WITH {REQUEST_USERS_CTE}
+SELECT u.user_id, m.item_id FROM req_users u CROSS JOIN movies m
+WHERE NOT EXISTS (SELECT 1 FROM rated_pairs r WHERE r.user_id = u.user_id AND r.item_id = m.item_id)"""
+
+REQUEST_COVERAGE_SQL = f"""WITH {REQUEST_USERS_CTE},
+known AS (SELECT DISTINCT user_id FROM valid),
+rated AS (SELECT r.user_id, count(*) AS n_rated FROM rated_pairs r
+          WHERE r.item_id IN (SELECT item_id FROM movies) GROUP BY r.user_id)
+SELECT q.request_id, q.user_id, q.user_id IN (SELECT user_id FROM known) AS known,
+       coalesce(r.n_rated, 0) AS n_rated, (SELECT count(*) FROM movies) - coalesce(r.n_rated, 0) AS n_candidates
+FROM rec_requests q LEFT JOIN rated r ON q.user_id = r.user_id"""
+
+
+def _effects_long_sql(fit_filter: str) -> str:
+    """Four effects at lam 4.5 in long form, fitted on the nested-split rows `fit_filter`."""
+    ctes = _fit_ctes_flat(["item", "user", "genre", "year"], "fit_rows", "CAST(4.5 AS DOUBLE)", False)
+    source = f"WITH {NESTED_CTE}, fit_rows AS (SELECT * FROM nested WHERE {fit_filter})" if fit_filter else (
+        f"WITH {ENRICHED_CTE}, fit_rows AS (SELECT * FROM enriched)"
+    )
+    return f"""{source},
+mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM fit_rows),
+{ctes}
+SELECT 'mean' AS effect, CAST(NULL AS VARCHAR) AS key, n, mu AS value FROM mu
+UNION ALL SELECT 'item', CAST(item_id AS VARCHAR), n, b FROM b_item
+UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), n, b FROM b_user
+UNION ALL SELECT 'genre', genres, n, b FROM b_genre
+UNION ALL SELECT 'year', CAST(rating_year AS VARCHAR), n, b FROM b_year"""
+
+
+FIT_EFFECT_TABLES_SQL = _effects_long_sql("split IN ('train', 'test')")
+FIT_SERVING_MODEL_SQL = _effects_long_sql("")
+
+FINAL_SCORES_CTE = (
+    NESTED_CTE
+    + """,
+fit_rows AS (SELECT * FROM nested WHERE split IN ('train', 'test')),
+mu AS (SELECT avg(rating) AS mu FROM fit_rows),
+"""
+    + _fit_ctes_flat(["item", "user", "genre", "year"], "fit_rows", "CAST(4.5 AS DOUBLE)", False)
+    + """,
+scores AS (
+  SELECT s.rating_id, s.user_id, s.item_id, s.rating, s.genres, s.rating_year,
+         """
+    + _clamp(_prediction(["item", "user", "genre", "year"]))
+    + """ AS prediction
+  FROM (SELECT * FROM nested WHERE split = 'validation') s CROSS JOIN mu """
+    + " ".join(_join("s", e, False) for e in ["item", "user", "genre", "year"])
+    + """
+)"""
+)
+
+SCORE_VALIDATION_SQL = f"""WITH {FINAL_SCORES_CTE}
+SELECT rating_id, user_id, item_id, rating, prediction, prediction - rating AS error FROM scores"""
+
+PREVIEW_PREDICTIONS_SQL = f"""WITH {FINAL_SCORES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY rating_id) AS INTEGER) AS position, rating_id, rating, prediction
+FROM scores ORDER BY rating_id LIMIT 50"""
+
+RMSE_BY_YEAR_SQL = f"""WITH {FINAL_SCORES_CTE}
+SELECT rating_year, count(*) AS n, count(*) FILTER (WHERE prediction IS NULL) AS n_missing,
+       sqrt(avg((prediction - rating) * (prediction - rating))) AS rmse
+FROM scores GROUP BY rating_year"""
+
+RMSE_BY_GENRE_SQL = f"""WITH {FINAL_SCORES_CTE}
+SELECT genres, count(*) AS n, count(*) FILTER (WHERE prediction IS NULL) AS n_missing,
+       sqrt(avg((prediction - rating) * (prediction - rating))) AS rmse
+FROM scores GROUP BY genres"""
+
+RMSE_BY_USER_ACTIVITY_SQL = f"""WITH {FINAL_SCORES_CTE},
+c AS (SELECT user_id, count(*) AS c FROM fit_rows GROUP BY user_id)
+SELECT CAST(length(CAST(c.c AS VARCHAR)) - 1 AS INTEGER) AS bucket, count(*) AS n,
+       count(*) FILTER (WHERE prediction IS NULL) AS n_missing,
+       sqrt(avg((prediction - rating) * (prediction - rating))) AS rmse
+FROM scores s JOIN c USING (user_id) GROUP BY 1"""
+
+RESIDUAL_HISTOGRAM_SQL = f"""WITH {FINAL_SCORES_CTE}
+SELECT floor((prediction - rating) / 0.5) * 0.5 AS bin_lower, count(*) AS n
+FROM scores WHERE prediction IS NOT NULL GROUP BY 1"""
+
+SPLIT_STRATA_SQL = f"""WITH {NESTED_CTE}
+SELECT 'outer' AS level, stratum, min(q.b[least(stratum + 2, len(q.b))]) AS upper, count(*) AS n,
+       CAST(ceil(CAST(count(*) AS DOUBLE) * 0.1) AS BIGINT) AS n_held, min(rating) AS min_rating, max(rating) AS max_rating
+FROM outer_s s, outer_q q GROUP BY stratum
+UNION ALL
+SELECT 'inner', stratum, min(q.b[least(stratum + 2, len(q.b))]), count(*),
+       CAST(ceil(CAST(count(*) AS DOUBLE) * 0.2) AS BIGINT), min(rating), max(rating)
+FROM inner_s s, inner_q q GROUP BY stratum"""
+
+RATING_PROFILE_SQL = f"""WITH {NESTED_CTE},
+d AS (SELECT user_id, item_id, rating, CAST(epoch_us(rated_at) / 1000000 AS BIGINT) AS epoch_s, title, genres
+      FROM nested WHERE split IN ('train', 'test'))
+SELECT 'user_id' AS column_name, 'numeric' AS column_type, count(user_id) AS n_nonnull, CAST(min(user_id) AS DOUBLE) AS min,
+       quantile_cont(user_id, 0.25) AS q1, quantile_cont(user_id, 0.5) AS median, avg(user_id) AS mean,
+       quantile_cont(user_id, 0.75) AS q3, CAST(max(user_id) AS DOUBLE) AS max FROM d
+UNION ALL SELECT 'item_id', 'numeric', count(item_id), min(item_id), quantile_cont(item_id, 0.25), quantile_cont(item_id, 0.5),
+       avg(item_id), quantile_cont(item_id, 0.75), max(item_id) FROM d
+UNION ALL SELECT 'rating', 'numeric', count(rating), min(rating), quantile_cont(rating, 0.25), quantile_cont(rating, 0.5),
+       avg(rating), quantile_cont(rating, 0.75), max(rating) FROM d
+UNION ALL SELECT 'epoch_s', 'numeric', count(epoch_s), min(epoch_s), quantile_cont(epoch_s, 0.25), quantile_cont(epoch_s, 0.5),
+       avg(epoch_s), quantile_cont(epoch_s, 0.75), max(epoch_s) FROM d
+UNION ALL SELECT 'title', 'string', count(title), NULL, NULL, NULL, NULL, NULL, NULL FROM d
+UNION ALL SELECT 'genres', 'string', count(genres), NULL, NULL, NULL, NULL, NULL, NULL FROM d"""
+
 QUERIES: dict[str, str] = {
     "enrich_ratings": ENRICH_RATINGS_SQL,
     "nested_split": NESTED_SPLIT_SQL,
@@ -347,4 +598,26 @@ QUERIES: dict[str, str] = {
     "items_never_rated": ITEMS_NEVER_RATED_SQL,
     "replace_delimiter": REPLACE_DELIMITER_SQL,
     "split_repair_report": SPLIT_REPAIR_REPORT_SQL,
+    "ingest_rating_lines": INGEST_RATING_LINES_SQL,
+    "delivery_file_report": DELIVERY_FILE_REPORT_SQL,
+    "ingest_movie_lines": INGEST_MOVIE_LINES_SQL,
+    "merge_item_catalog": MERGE_ITEM_CATALOG_SQL,
+    "merge_rating_updates": MERGE_RATING_UPDATES_SQL,
+    "merge_events_into_ratings": MERGE_EVENTS_INTO_RATINGS_SQL,
+    "late_event_report": LATE_EVENT_REPORT_SQL,
+    "stream_dedupe_rating_events": STREAM_DEDUPE_RATING_EVENTS_SQL,
+    "stream_latest_rating_state": STREAM_LATEST_RATING_STATE_SQL,
+    "stream_item_running_stats": STREAM_ITEM_RUNNING_STATS_SQL,
+    "unrated_pairs": UNRATED_PAIRS_SQL,
+    "request_coverage": REQUEST_COVERAGE_SQL,
+    "fit_effect_tables": FIT_EFFECT_TABLES_SQL,
+    "fit_serving_model": FIT_SERVING_MODEL_SQL,
+    "score_validation": SCORE_VALIDATION_SQL,
+    "preview_predictions": PREVIEW_PREDICTIONS_SQL,
+    "rmse_by_year": RMSE_BY_YEAR_SQL,
+    "rmse_by_genre": RMSE_BY_GENRE_SQL,
+    "rmse_by_user_activity": RMSE_BY_USER_ACTIVITY_SQL,
+    "residual_histogram": RESIDUAL_HISTOGRAM_SQL,
+    "split_strata": SPLIT_STRATA_SQL,
+    "rating_profile": RATING_PROFILE_SQL,
 }

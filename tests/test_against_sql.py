@@ -2,7 +2,7 @@
 
 import pytest
 
-from ratewise.plans import explore, ingest, models
+from ratewise.plans import events, explore, ingest, models, serving
 from ratewise.plans.reference_sql import QUERIES
 
 from .oracle import assert_same
@@ -42,13 +42,35 @@ JOBS = {
     "items_never_rated": explore.items_never_rated,
     "replace_delimiter": ingest.replace_delimiter,
     "split_repair_report": explore.split_repair_report,
+    "ingest_rating_lines": ingest.ingest_rating_lines,
+    "delivery_file_report": ingest.delivery_file_report,
+    "ingest_movie_lines": ingest.ingest_movie_lines,
+    "merge_item_catalog": ingest.merge_item_catalog,
+    "merge_rating_updates": ingest.merge_rating_updates,
+    "merge_events_into_ratings": ingest.merge_events_into_ratings,
+    "late_event_report": events.late_event_report,
+    "unrated_pairs": serving.unrated_pairs,
+    "request_coverage": serving.request_coverage,
+    "fit_effect_tables": models.fit_effect_tables,
+    "fit_serving_model": serving.fit_serving_model,
+    "score_validation": models.score_validation,
+    "preview_predictions": models.preview_predictions,
+    "rmse_by_year": models.rmse_by_year,
+    "rmse_by_genre": models.rmse_by_genre,
+    "rmse_by_user_activity": models.rmse_by_user_activity,
+    "residual_histogram": models.residual_histogram,
+    "split_strata": explore.split_strata,
+    "rating_profile": explore.rating_profile,
 }
 
+# Streams need files landing; they are compared in the entry-point checks.
+STREAMED = {n for n in QUERIES if n.startswith("stream_")}
+
 
 def test_every_statement_has_a_job():
-    assert set(QUERIES) <= set(JOBS)
+    assert set(QUERIES) - STREAMED <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - STREAMED))
 def test_matches_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), QUERIES[name], sf001)
