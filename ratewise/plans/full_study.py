@@ -28,6 +28,7 @@ def full_rating_study(spark: SparkSession, data_dir: str) -> DataFrame:
     write(summaries.genre_rating_stats(dev), "summary_genre_stats")
     write(summaries.yearly_rating_stats(dev), "summary_yearly_stats")
     board = models.leaderboard(study)
+    models.run_sweep(study, "item_user_year")
     final_model = study.final_model
     study.write_model(final_model, "final_effects")
     preds = write(models.validation_scores(study, final_model), "validation_predictions")

@@ -563,6 +563,191 @@ UNION ALL SELECT 'epoch_s', 'numeric', count(epoch_s), min(epoch_s), quantile_co
 UNION ALL SELECT 'title', 'string', count(title), NULL, NULL, NULL, NULL, NULL, NULL FROM d
 UNION ALL SELECT 'genres', 'string', count(genres), NULL, NULL, NULL, NULL, NULL, NULL FROM d"""
 
+
+# ------------------------------------------------------------------ model comparisons
+def _best_sql(sweep_name: str, effects: list[str]) -> str:
+    return f"""SELECT v.sweep, b.lam, b.rmse FROM (VALUES ('{sweep_name}')) v(sweep)
+LEFT JOIN (SELECT sweep, lam, rmse FROM ({sweep_sql(sweep_name, effects)}) WHERE is_best) b USING (sweep)"""
+
+
+BEST_LAMBDA_SQL = "\nUNION ALL\n".join(
+    _best_sql(n, e)
+    for n, e in (
+        ("item_user", ["item", "user"]),
+        ("item_user_year", ["item", "user", "year"]),
+        ("all_effects", ["item", "user", "genre", "year"]),
+    )
+)
+
+_LEADERBOARD_ROWS = "\nUNION ALL\n".join(
+    [f"SELECT model, lam, rmse FROM ({MODEL_MEAN_SQL})"]
+    + [
+        f"SELECT model, lam, rmse FROM ({q})"
+        for q in (
+            MODEL_ITEM_SQL,
+            MODEL_ITEM_USER_SQL,
+            MODEL_ITEM_USER_CLAMPED_SQL,
+            MODEL_ITEM_USER_GENRE_SQL,
+            MODEL_ITEM_USER_GENRE_YEAR_SQL,
+        )
+    ]
+    + [
+        f"SELECT 'reg_item_user' AS model, lam, rmse FROM ({_best_sql('item_user', ['item', 'user'])})",
+        f"SELECT 'reg_all_effects' AS model, lam, rmse FROM ({_best_sql('all_effects', ['item', 'user', 'genre', 'year'])})",
+    ]
+)
+
+MODEL_LEADERBOARD_SQL = f"""SELECT model, lam, rmse,
+       CAST(row_number() OVER (ORDER BY rmse ASC NULLS LAST, model) AS INTEGER) AS rank
+FROM ({_LEADERBOARD_ROWS})"""
+
+FULL_RATING_STUDY_SQL = f"""SELECT model, lam, 'test' AS split, rmse, rank FROM ({MODEL_LEADERBOARD_SQL})
+UNION ALL
+SELECT 'final', CAST(4.5 AS DOUBLE), 'validation', rmse, CAST(NULL AS INTEGER) FROM ({FINAL_MODEL_SQL})"""
+
+FINAL_MODEL_REFERENCE_VARIANT_SQL = f"""WITH {NESTED_CTE},
+dev AS (SELECT * FROM nested WHERE split IN ('train', 'test')),
+tr AS (SELECT * FROM nested WHERE split = 'train'),
+mu AS (SELECT avg(rating) AS mu FROM dev),
+b_item AS (SELECT f.item_id, sum(f.rating - mu.mu) / (count(*) + 4.5) AS b FROM dev f CROSS JOIN mu GROUP BY f.item_id),
+b_user AS (
+  SELECT f.user_id, sum(f.rating - mu.mu - b_item.b) / (count(*) + 4.5) AS b
+  FROM dev f CROSS JOIN mu LEFT JOIN b_item ON f.item_id = b_item.item_id GROUP BY f.user_id
+),
+b_genre AS (
+  SELECT f.genres, sum(f.rating - mu.mu - b_item.b - b_user.b) / (count(*) + 4.5) AS b
+  FROM tr f CROSS JOIN mu LEFT JOIN b_item ON f.item_id = b_item.item_id
+  LEFT JOIN b_user ON f.user_id = b_user.user_id GROUP BY f.genres
+),
+b_year AS (
+  SELECT f.rating_year, sum(r) / (count(r) + 4.5) AS b FROM (
+    SELECT f.rating_year, f.rating - mu.mu - b_item.b - b_user.b - b_genre.b AS r
+    FROM dev f CROSS JOIN mu LEFT JOIN b_item ON f.item_id = b_item.item_id
+    LEFT JOIN b_user ON f.user_id = b_user.user_id
+    LEFT JOIN b_genre ON f.genres IS NOT DISTINCT FROM b_genre.genres) f
+  GROUP BY f.rating_year
+),
+scored AS (
+  SELECT s.rating, {_clamp(_prediction(["item", "user", "genre", "year"]))} AS p
+  FROM (SELECT * FROM nested WHERE split = 'validation') s CROSS JOIN mu
+  {" ".join(_join("s", e, False) for e in ["item", "user", "genre", "year"])}
+)
+SELECT 'final_reference' AS model, CAST(4.5 AS DOUBLE) AS lam,
+       CASE WHEN count(*) FILTER (WHERE p IS NULL) > 0 THEN NULL ELSE sqrt(avg((p - rating) * (p - rating))) END AS rmse,
+       count(*) AS n_validation, count(*) FILTER (WHERE p IS NULL) AS n_missing
+FROM scored"""
+
+TUNE_AND_REFIT_SQL = f"""WITH {NESTED_CTE},
+best AS ({_best_sql('all_effects', ['item', 'user', 'genre', 'year'])}),
+fit_rows AS (SELECT * FROM nested WHERE split IN ('train', 'test')),
+mu AS (SELECT avg(rating) AS mu FROM fit_rows),
+{_fit_ctes_flat(["item", "user", "genre", "year"], "fit_rows", "(SELECT lam FROM best)", False)},
+scored AS (
+  SELECT s.rating, {_clamp(_prediction(["item", "user", "genre", "year"]))} AS p
+  FROM (SELECT * FROM nested WHERE split = 'validation') s CROSS JOIN mu
+  {" ".join(_join("s", e, False) for e in ["item", "user", "genre", "year"])}
+)
+SELECT (SELECT lam FROM best) AS lam,
+       CASE WHEN count(*) FILTER (WHERE p IS NULL) > 0 THEN NULL ELSE sqrt(avg((p - rating) * (p - rating))) END AS rmse,
+       count(*) AS n_validation, count(*) FILTER (WHERE p IS NULL) AS n_missing
+FROM scored"""
+
+ITEM_EFFECT_EXTREMES_SQL = f"""WITH {FINAL_SCORES_CTE},
+items AS (SELECT b_item.item_id, m.title, b_item.n, b_item.b AS effect FROM b_item
+          LEFT JOIN movies m ON b_item.item_id = m.item_id WHERE b_item.n >= 100),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY effect DESC, item_id) AS top_rank,
+            row_number() OVER (ORDER BY effect ASC, item_id) AS bottom_rank FROM items
+)
+SELECT 'top' AS side, CAST(top_rank AS INTEGER) AS rank, item_id, title, n, effect FROM ranked WHERE top_rank <= 10
+UNION ALL
+SELECT 'bottom', CAST(bottom_rank AS INTEGER), item_id, title, n, effect FROM ranked WHERE bottom_rank <= 10"""
+
+GENRE_RATING_STATS_SQL = f"""WITH {NESTED_CTE},
+g AS (SELECT genres, count(*) AS n, avg(rating) AS avg_rating,
+             CASE WHEN count(*) > 1 THEN stddev_samp(rating) / sqrt(count(*)) END AS se
+      FROM {DEV} d GROUP BY genres HAVING count(*) >= 100000)
+SELECT genres, n, avg_rating, se, avg_rating - 2 * se AS lower, avg_rating + 2 * se AS upper,
+       CAST(row_number() OVER (ORDER BY avg_rating DESC, genres ASC NULLS LAST) AS INTEGER) AS rank
+FROM g"""
+
+ITEM_RATING_STATS_SQL = f"""WITH {NESTED_CTE},
+g AS (SELECT item_id, title, count(*) AS n, avg(rating) AS avg_rating FROM {DEV} d
+      GROUP BY item_id, title HAVING count(*) >= 25000)
+SELECT item_id, title, n, avg_rating, CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank FROM g"""
+
+# ------------------------------------------------------------------ serving
+SERVING_CTE = (
+    ENRICHED_CTE
+    + """,
+fit_rows AS (SELECT * FROM enriched),
+mu AS (SELECT avg(rating) AS mu FROM fit_rows),
+"""
+    + _fit_ctes_flat(["item", "user", "genre", "year"], "fit_rows", "CAST(4.5 AS DOUBLE)", False)
+    + """,
+now_year AS (SELECT max(rating_year) AS rating_year FROM enriched)"""
+)
+
+
+def _serve(rows: str, cols: str) -> str:
+    return f"""SELECT {cols}, {_clamp(_prediction(["item", "user", "genre", "year"]))} AS prediction
+  FROM (SELECT r.*, m.genres, y.rating_year FROM {rows} r LEFT JOIN movies m ON r.item_id = m.item_id
+        CROSS JOIN now_year y) s CROSS JOIN mu
+  {" ".join(_join("s", e, False) for e in ["item", "user", "genre", "year"])}"""
+
+
+PREDICT_UNRATED_SQL = f"""WITH {SERVING_CTE},
+req_users AS (SELECT DISTINCT user_id FROM rec_requests),
+rated_pairs AS (SELECT DISTINCT user_id, item_id FROM valid),
+pairs AS (
+  SELECT u.user_id, m.item_id FROM req_users u CROSS JOIN movies m
+  WHERE NOT EXISTS (SELECT 1 FROM rated_pairs r WHERE r.user_id = u.user_id AND r.item_id = m.item_id)
+)
+{_serve("pairs", "s.user_id, s.item_id")}"""
+
+RECOMMEND_TOP_N_SQL = f"""WITH preds AS ({PREDICT_UNRATED_SQL}),
+ranked AS (
+  SELECT q.request_id, q.user_id, q.n_items, p.item_id, p.prediction,
+         row_number() OVER (PARTITION BY q.request_id ORDER BY p.prediction DESC, p.item_id) AS rank
+  FROM rec_requests q JOIN preds p ON q.user_id = p.user_id WHERE p.prediction IS NOT NULL
+)
+SELECT request_id, user_id, CAST(rank AS INTEGER) AS rank, item_id, prediction FROM ranked WHERE rank <= n_items"""
+
+FORWARD_RMSE_ON_NEW_RATINGS_SQL = f"""WITH {SERVING_CTE}, {RATING_LINES_CTE},
+scored AS ({_serve("good_lines", "s.rating")})
+SELECT count(*) AS n_lines, count(*) FILTER (WHERE prediction IS NULL) AS n_missing,
+       sqrt(avg((prediction - rating) * (prediction - rating))) AS rmse,
+       sqrt(avg(CASE WHEN prediction IS NOT NULL THEN (mu.mu - rating) * (mu.mu - rating) END)) AS rmse_mean
+FROM scored CROSS JOIN mu"""
+
+STREAM_INGEST_RATING_LINES_SQL = INGEST_RATING_LINES_SQL
+
+STREAM_SCORE_EVENTS_SQL = f"""WITH {FINAL_SCORES_CTE}, {EVENTS_CTE},
+dev_year AS (SELECT max(rating_year) AS rating_year FROM fit_rows),
+rated AS (SELECT event_id, user_id, item_id, rating FROM events WHERE action = 'rate'),
+scored AS (
+  SELECT s.event_id, s.user_id, s.item_id, s.rating,
+         {_clamp(_prediction(["item", "user", "genre", "year"]))} AS prediction
+  FROM (SELECT r.*, m.genres, y.rating_year FROM rated r LEFT JOIN movies m ON r.item_id = m.item_id
+        CROSS JOIN dev_year y) s CROSS JOIN mu
+  {" ".join(_join("s", e, False) for e in ["item", "user", "genre", "year"])}
+)
+SELECT event_id, user_id, item_id, rating, prediction, prediction - rating AS error FROM scored"""
+
+SPLIT_INTEGRITY_CHECK_SQL = f"""WITH {NESTED_CTE},
+tr AS (SELECT * FROM nested WHERE split = 'train'),
+dv AS (SELECT * FROM nested WHERE split IN ('train', 'test'))
+SELECT (SELECT count(*) FROM enriched) AS n_enriched,
+       (SELECT count(*) FROM nested WHERE split = 'train') AS n_train,
+       (SELECT count(*) FROM nested WHERE split = 'test') AS n_test,
+       (SELECT count(*) FROM nested WHERE split = 'validation') AS n_validation,
+       (SELECT count(*) FROM enriched WHERE rating_id NOT IN (SELECT rating_id FROM nested)) AS n_unsplit,
+       (SELECT count(*) FROM (SELECT rating_id FROM nested GROUP BY rating_id HAVING count(*) > 1)) AS n_multi,
+       (SELECT count(*) FROM nested t WHERE split = 'test' AND (t.user_id NOT IN (SELECT user_id FROM tr)
+                                                               OR t.item_id NOT IN (SELECT item_id FROM tr))) AS n_cold_test,
+       (SELECT count(*) FROM nested v WHERE split = 'validation' AND (v.user_id NOT IN (SELECT user_id FROM dv)
+                                                               OR v.item_id NOT IN (SELECT item_id FROM dv))) AS n_cold_validation"""
+
 QUERIES: dict[str, str] = {
     "enrich_ratings": ENRICH_RATINGS_SQL,
     "nested_split": NESTED_SPLIT_SQL,
@@ -620,4 +805,18 @@ QUERIES: dict[str, str] = {
     "residual_histogram": RESIDUAL_HISTOGRAM_SQL,
     "split_strata": SPLIT_STRATA_SQL,
     "rating_profile": RATING_PROFILE_SQL,
+    "best_lambda": BEST_LAMBDA_SQL,
+    "model_leaderboard": MODEL_LEADERBOARD_SQL,
+    "full_rating_study": FULL_RATING_STUDY_SQL,
+    "final_model_reference_variant": FINAL_MODEL_REFERENCE_VARIANT_SQL,
+    "tune_and_refit": TUNE_AND_REFIT_SQL,
+    "item_effect_extremes": ITEM_EFFECT_EXTREMES_SQL,
+    "genre_rating_stats": GENRE_RATING_STATS_SQL,
+    "item_rating_stats": ITEM_RATING_STATS_SQL,
+    "predict_unrated": PREDICT_UNRATED_SQL,
+    "recommend_top_n": RECOMMEND_TOP_N_SQL,
+    "forward_rmse_on_new_ratings": FORWARD_RMSE_ON_NEW_RATINGS_SQL,
+    "stream_ingest_rating_lines": STREAM_INGEST_RATING_LINES_SQL,
+    "stream_score_events": STREAM_SCORE_EVENTS_SQL,
+    "split_integrity_check": SPLIT_INTEGRITY_CHECK_SQL,
 }
