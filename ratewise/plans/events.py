@@ -73,3 +73,20 @@ def approx_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         for p, v in zip(PROFILE_PROBS, vals or [None] * len(PROFILE_PROBS)):
             out.append((name, p, v, int(n)))
     return spark.createDataFrame(out, "column_name string, p double, value double, n bigint")
+
+
+def client_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed client: distinct events, rate events, mean streamed rating, withdrawal share.
+
+    A client whose mean rating or withdrawal share stands apart points at a client-side
+    problem (a broken star widget, an app that double-submits).  Unknown clients form one
+    group (NULL client).
+    """
+    firsts = distinct_events(Study(spark, data_dir).table("rating_events"))
+    g = firsts.groupBy("client").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_events"),
+        F.count_if(F.col("action") == "rate").cast("bigint").alias("n_rate"),
+        F.count_if(F.col("action") == "unrate").cast("bigint").alias("n_unrate"),
+        F.avg(F.when(F.col("action") == "rate", F.col("rating"))).alias("avg_rating"),
+    )
+    return g.withColumn("unrate_share", F.col("n_unrate") / F.col("n_events"))

@@ -280,6 +280,19 @@ def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rmse_by(scored.withColumn("bucket", magnitude_bucket("_c")), "bucket")
 
 
+def rmse_by_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of the final model per order of magnitude of the item's dev count.
+
+    Shows how well regularisation serves rarely rated items compared with popular ones; the
+    item counts come from the stored item effect table, so no extra pass over dev is needed.
+    """
+    study = Study(spark, data_dir)
+    model = study.final_model
+    counts = model.tables["item"].df.select(F.col("k_item").alias("item_id"), F.col("n_item").alias("_c"))
+    scored = score(study.validation, model).join(counts, "item_id", "left")
+    return _rmse_by(scored.withColumn("bucket", magnitude_bucket("_c")), "bucket")
+
+
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-model validation errors in half-star bins."""
     study = Study(spark, data_dir)

@@ -748,6 +748,19 @@ SELECT (SELECT count(*) FROM enriched) AS n_enriched,
        (SELECT count(*) FROM nested v WHERE split = 'validation' AND (v.user_id NOT IN (SELECT user_id FROM dv)
                                                                OR v.item_id NOT IN (SELECT item_id FROM dv))) AS n_cold_validation"""
 
+RMSE_BY_ITEM_POPULARITY_SQL = f"""WITH {FINAL_SCORES_CTE}
+SELECT CAST(length(CAST(b_item.n AS VARCHAR)) - 1 AS INTEGER) AS bucket, count(*) AS n,
+       count(*) FILTER (WHERE prediction IS NULL) AS n_missing,
+       sqrt(avg((prediction - rating) * (prediction - rating))) AS rmse
+FROM scores s LEFT JOIN b_item ON s.item_id = b_item.item_id GROUP BY 1"""
+
+CLIENT_RATING_STATS_SQL = f"""WITH {EVENTS_CTE}
+SELECT client, count(*) AS n_events, count(*) FILTER (WHERE action = 'rate') AS n_rate,
+       count(*) FILTER (WHERE action = 'unrate') AS n_unrate,
+       avg(CASE WHEN action = 'rate' THEN rating END) AS avg_rating,
+       count(*) FILTER (WHERE action = 'unrate') / count(*) AS unrate_share
+FROM events GROUP BY client"""
+
 QUERIES: dict[str, str] = {
     "enrich_ratings": ENRICH_RATINGS_SQL,
     "nested_split": NESTED_SPLIT_SQL,
@@ -819,4 +832,6 @@ QUERIES: dict[str, str] = {
     "stream_ingest_rating_lines": STREAM_INGEST_RATING_LINES_SQL,
     "stream_score_events": STREAM_SCORE_EVENTS_SQL,
     "split_integrity_check": SPLIT_INTEGRITY_CHECK_SQL,
+    "rmse_by_item_popularity": RMSE_BY_ITEM_POPULARITY_SQL,
+    "client_rating_stats": CLIENT_RATING_STATS_SQL,
 }

@@ -73,6 +73,8 @@ JOBS = {
     "recommend_top_n": serving.recommend_top_n,
     "forward_rmse_on_new_ratings": serving.forward_rmse_on_new_ratings,
     "split_integrity_check": explore.split_integrity_check,
+    "rmse_by_item_popularity": models.rmse_by_item_popularity,
+    "client_rating_stats": events.client_rating_stats,
 }
 
 # Streams need files landing; they are compared in the entry-point checks.
