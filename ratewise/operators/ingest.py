@@ -83,14 +83,12 @@ def delivery_file_report(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"), F.countDistinct("line_no").alias("n_lines")
     )
     parsed = parse_rating_lines(lines)
-    good = parsed.where(F.col("reason").isNull())
     per_file = parsed.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNull()).cast("bigint").alias("n_good"),
         F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("n_bad"),
         F.min(F.when(F.col("reason").isNull(), F.col("epoch_s"))).alias("_lo"),
         F.max(F.when(F.col("reason").isNull(), F.col("epoch_s"))).alias("_hi"),
     )
-    del good
     return copies.join(per_file, "file_name", "left").select(
         "file_name",
         (F.col("_rows") / F.col("n_lines")).cast("bigint").alias("n_copies"),

@@ -112,7 +112,6 @@ def run_sweep(study: Study, name: str, lams=None) -> DataFrame:
             SWEEPS[name],
             lams=lams,
             materialize=lambda df, n: study.store.write(df, f"sweep_{name}_{n}"),
-            tag="",
         )
         small = study.store.write(grid, f"sweep_{name}_grid")
         order = Window.orderBy(F.asc_nulls_last("rmse"), F.asc("lam"))
