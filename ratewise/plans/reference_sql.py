@@ -761,6 +761,78 @@ SELECT client, count(*) AS n_events, count(*) FILTER (WHERE action = 'rate') AS
        count(*) FILTER (WHERE action = 'unrate') / count(*) AS unrate_share
 FROM events GROUP BY client"""
 
+RATINGS_QUARANTINE_SQL = f"""WITH classed AS (
+  SELECT *, CASE WHEN user_id IS NULL OR item_id IS NULL OR rating IS NULL OR epoch_s IS NULL THEN 'null_field'
+                 WHEN rating NOT IN {STAR_GRID_SQL} THEN 'off_grid' END AS bad
+  FROM ratings
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id, rating, epoch_s) AS copy FROM classed WHERE bad IS NULL
+)
+SELECT user_id, item_id, rating, epoch_s, bad AS outcome FROM classed WHERE bad IS NOT NULL
+UNION ALL
+SELECT user_id, item_id, rating, epoch_s, 'duplicate' FROM numbered WHERE copy > 1"""
+
+RATING_LINE_QUARANTINE_SQL = f"""WITH {RATING_LINES_CTE}
+SELECT file_name, line_no, line,
+       CASE WHEN body = '' THEN 'blank'
+            WHEN len(parts) <> 4 THEN 'field_count'
+            WHEN user_id IS NULL THEN 'bad_user'
+            WHEN item_id IS NULL THEN 'bad_item'
+            WHEN rating IS NULL THEN 'bad_rating'
+            WHEN rating NOT IN {STAR_GRID_SQL} THEN 'off_grid'
+            ELSE 'bad_time' END AS reason
+FROM parsed WHERE NOT good"""
+
+REFRESH_SERVING_MODEL_SQL = f"""WITH {VALID_CTE}, {RATING_LINES_CTE}, {EVENTS_CTE}, {MOVIE_LINES_CTE},
+both_rows AS (
+  SELECT user_id, item_id, rating, epoch_s FROM valid
+  UNION ALL SELECT user_id, item_id, rating, epoch_s FROM good_lines
+),
+pairs AS (
+  SELECT user_id, item_id, rating, epoch_s FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s DESC, rating DESC) AS r FROM both_rows
+  ) WHERE r = 1
+),
+ev AS (
+  SELECT user_id, item_id, action, rating AS ev_rating, CAST(floor(epoch_us(event_at) / 1000000) AS BIGINT) AS t
+  FROM latest
+),
+j AS (
+  SELECT coalesce(p.user_id, e.user_id) AS user_id, coalesce(p.item_id, e.item_id) AS item_id,
+         p.rating, p.epoch_s, e.action, e.ev_rating, e.t,
+         (e.t IS NOT NULL AND (p.epoch_s IS NULL OR e.t >= p.epoch_s)) AS newer
+  FROM pairs p FULL JOIN ev e ON p.user_id = e.user_id AND p.item_id = e.item_id
+),
+applied AS (
+  SELECT user_id, item_id,
+         CASE WHEN newer AND action = 'rate' THEN ev_rating ELSE rating END AS rating,
+         CASE WHEN newer AND action = 'rate' THEN t ELSE epoch_s END AS epoch_s
+  FROM j WHERE NOT (newer AND action = 'unrate') AND (rating IS NOT NULL OR (newer AND action = 'rate'))
+),
+newest AS (
+  SELECT item_id, title, genres FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY file_name DESC, line_no DESC) AS r
+    FROM changes WHERE item_id IS NOT NULL) WHERE r = 1
+),
+catalog AS (
+  SELECT coalesce(n.item_id, m.item_id) AS item_id,
+         CASE WHEN n.item_id IS NOT NULL THEN n.genres ELSE m.genres END AS genres
+  FROM movies m FULL JOIN newest n ON m.item_id = n.item_id
+),
+fit_rows AS (
+  SELECT a.user_id, a.item_id, a.rating, c.genres,
+         CAST(year(make_timestamp(a.epoch_s * 1000000)) AS INTEGER) AS rating_year
+  FROM applied a LEFT JOIN catalog c ON a.item_id = c.item_id
+),
+mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM fit_rows),
+{_fit_ctes_flat(["item", "user", "genre", "year"], "fit_rows", "CAST(4.5 AS DOUBLE)", False)}
+SELECT 'mean' AS effect, CAST(NULL AS VARCHAR) AS key, n, mu AS value FROM mu
+UNION ALL SELECT 'item', CAST(item_id AS VARCHAR), n, b FROM b_item
+UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), n, b FROM b_user
+UNION ALL SELECT 'genre', genres, n, b FROM b_genre
+UNION ALL SELECT 'year', CAST(rating_year AS VARCHAR), n, b FROM b_year"""
+
 QUERIES: dict[str, str] = {
     "enrich_ratings": ENRICH_RATINGS_SQL,
     "nested_split": NESTED_SPLIT_SQL,
@@ -834,4 +906,7 @@ QUERIES: dict[str, str] = {
     "split_integrity_check": SPLIT_INTEGRITY_CHECK_SQL,
     "rmse_by_item_popularity": RMSE_BY_ITEM_POPULARITY_SQL,
     "client_rating_stats": CLIENT_RATING_STATS_SQL,
+    "ratings_quarantine": RATINGS_QUARANTINE_SQL,
+    "rating_line_quarantine": RATING_LINE_QUARANTINE_SQL,
+    "refresh_serving_model": REFRESH_SERVING_MODEL_SQL,
 }
