@@ -39,14 +39,23 @@ def _metric_row(summary: DataFrame, model: str, lam: float, n_name: str) -> Data
 
 
 def test_model(study: Study, name: str) -> DataFrame:
-    """Test RMSE of one unregularised model fitted on train."""
-    if name == "mean":
-        mu = study.train.agg(F.avg("rating")).first()[0]
-        scored = study.test.withColumn("prediction", F.lit(float(mu)))
-        return _metric_row(rmse_summary(scored), "mean", 0.0, "n_test")
-    effects, clamped = TEST_MODELS[name]
-    model = study.fit(study.train, effects=effects, lam=0.0, rows_name="train")
-    return _metric_row(rmse_summary(score(study.test, model, clamped)), name, 0.0, "n_test")
+    """Test RMSE of one unregularised model fitted on train.
+
+    The one-row result is stored and reused until the input files change, so comparisons
+    such as the leaderboard do not refit models that were already scored.
+    """
+
+    def build() -> DataFrame:
+        if name == "mean":
+            mu = study.train.agg(F.avg("rating")).first()[0]
+            scored = study.test.withColumn("prediction", F.lit(float(mu)))
+            return _metric_row(rmse_summary(scored), "mean", 0.0, "n_test")
+        effects, clamped = TEST_MODELS[name]
+        model = study.fit(study.train, effects=effects, lam=0.0, rows_name="train")
+        return _metric_row(rmse_summary(score(study.test, model, clamped)), name, 0.0, "n_test")
+
+    digest = study.derived_digest(f"test_model:{name}")
+    return study.store.reuse_or_write(f"test_model_{name}", digest, build)
 
 
 def model_mean(spark: SparkSession, data_dir: str) -> DataFrame:
