@@ -97,3 +97,13 @@ def test_ingest_stream_matches_batch_and_ignores_redelivery(spark):
     cols = ["file_name", "line_no", "user_id", "item_id", "rating", "epoch_s", "rated_at"]
     assert out.count() == first
     assert rows(out, cols) == rows(want, cols)
+
+
+def test_event_time_windows_drop_events_later_than_the_limit(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events, out = feed_in_two_landings(
+        spark, run, lambda landing, o: streams.stream_event_time_windows(spark, landing, o, "1 hour")
+    )
+    rated = distinct_events(events).where("action = 'rate'").count()
+    kept = out.agg(F.sum("n_rate")).first()[0]
+    assert 0 < kept < rated
