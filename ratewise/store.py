@@ -20,8 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.ratewise.store"
 REUSE_CONF = "spark.ratewise.reuseTables"
-# Bumped whenever a stored intermediate table changes meaning, so old copies are rebuilt.
-TABLE_VERSION = "1"
+def _code_version() -> str:
+    """Digest of the library's own source, so a changed library never reuses old tables."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py") or name.endswith(".sql"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()
+
+
+TABLE_VERSION = _code_version()
 MARKER = "_inputs"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
