@@ -29,6 +29,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -221,9 +222,19 @@ def split_level(
     holdout_name: str,
     keep_name: str,
     strata: Strata | None = None,
+    persisted: list | None = None,
 ) -> tuple[DataFrame, Strata]:
-    """One level of the split: stratified holdout, then repair; adds `split`, `held`, `moved`."""
+    """One level of the split: stratified holdout, then repair; adds `split`, `held`, `moved`.
+
+    The repair reads the marked rows four times (training rows, their users, their items,
+    the held rows).  With a `persisted` list the marked rows are persisted (memory, then
+    disk; recomputed from the input if an executor is lost) and appended to the list, and
+    the caller unpersists them once the labelled rows are written.
+    """
     marked, strata = stratified_holdout(df, p=p, seed=seed, strata=strata)
+    if persisted is not None:
+        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(marked)
     repaired = cold_start_repair(marked)
     labeled = repaired.withColumn(
         "split",

@@ -47,6 +47,11 @@ class Study:
         self.data_dir = data_dir
         self.store = store or Store(spark, data_dir)
         self._shared_fits: dict[str, dict] = {}
+        self._persisted: list[DataFrame] = []
+
+    def _unpersist(self) -> None:
+        while self._persisted:
+            self._persisted.pop().unpersist()
 
     # ------------------------------------------------------------------ raw tables
     @cached_property
@@ -89,11 +94,18 @@ class Study:
     def outer(self) -> SplitLevelInfo:
         def build() -> DataFrame:
             labeled, _ = split_level(
-                self.enriched, OUTER_P, OUTER_SEED, "validation", "dev", strata=self.outer_strata
+                self.enriched,
+                OUTER_P,
+                OUTER_SEED,
+                "validation",
+                "dev",
+                strata=self.outer_strata,
+                persisted=self._persisted,
             )
             return labeled
 
         stored = self.store.reuse_or_write("split_outer", self.inputs_digest, build)
+        self._unpersist()
         return SplitLevelInfo("outer", OUTER_P, self.outer_strata, stored)
 
     @cached_property
@@ -116,11 +128,18 @@ class Study:
         def build() -> DataFrame:
             validation = self.outer.table.where(F.col("split") == "validation").select(*cols)
             inner, _ = split_level(
-                self._outer_dev, INNER_P, INNER_SEED, "test", "train", strata=self.inner_strata
+                self._outer_dev,
+                INNER_P,
+                INNER_SEED,
+                "test",
+                "train",
+                strata=self.inner_strata,
+                persisted=self._persisted,
             )
             return validation.unionByName(inner.select(*cols))
 
         stored = self.store.reuse_or_write("nested_split", self.inputs_digest, build, ["split"])
+        self._unpersist()
         return stored.select(*cols)
 
     @cached_property
