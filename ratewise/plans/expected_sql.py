@@ -605,7 +605,7 @@ FULL_RATING_STUDY_SQL = f"""SELECT model, lam, 'test' AS split, rmse, rank FROM
 UNION ALL
 SELECT 'final', CAST(4.5 AS DOUBLE), 'validation', rmse, CAST(NULL AS INTEGER) FROM ({FINAL_MODEL_SQL})"""
 
-FINAL_MODEL_REFERENCE_VARIANT_SQL = f"""WITH {NESTED_CTE},
+FINAL_MODEL_TRAIN_GENRE_SQL = f"""WITH {NESTED_CTE},
 dev AS (SELECT * FROM nested WHERE split IN ('train', 'test')),
 tr AS (SELECT * FROM nested WHERE split = 'train'),
 mu AS (SELECT avg(rating) AS mu FROM dev),
@@ -893,7 +893,7 @@ QUERIES: dict[str, str] = {
     "best_lambda": BEST_LAMBDA_SQL,
     "model_leaderboard": MODEL_LEADERBOARD_SQL,
     "full_rating_study": FULL_RATING_STUDY_SQL,
-    "final_model_reference_variant": FINAL_MODEL_REFERENCE_VARIANT_SQL,
+    "final_model_reference_variant": FINAL_MODEL_TRAIN_GENRE_SQL,
     "tune_and_refit": TUNE_AND_REFIT_SQL,
     "item_effect_extremes": ITEM_EFFECT_EXTREMES_SQL,
     "genre_rating_stats": GENRE_RATING_STATS_SQL,

@@ -217,10 +217,10 @@ def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metric_row(rmse_summary(preds), "final", FINAL_LAM, "n_validation")
 
 
-def final_model_reference_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_model_train_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model with its genre effect summed over train rows only."""
     study = Study(spark, data_dir)
-    model = study.fit(study.dev, lam=FINAL_LAM, tag="final_reference_", fit_rows={"genre": study.train})
+    model = study.fit(study.dev, lam=FINAL_LAM, tag="final_train_genre_", fit_rows={"genre": study.train})
     return final_summary(study, model, "final_reference")
 
 

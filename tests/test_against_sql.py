@@ -3,7 +3,7 @@
 import pytest
 
 from ratewise.plans import events, explore, full_study, ingest, models, serving
-from ratewise.plans.reference_sql import QUERIES
+from ratewise.plans.expected_sql import QUERIES
 
 from .oracle import assert_same
 
@@ -64,7 +64,7 @@ JOBS = {
     "best_lambda": models.best_lambda,
     "model_leaderboard": models.model_leaderboard,
     "full_rating_study": full_study.full_rating_study,
-    "final_model_reference_variant": models.final_model_reference_variant,
+    "final_model_reference_variant": models.final_model_train_genre,
     "tune_and_refit": models.tune_and_refit,
     "item_effect_extremes": models.item_effect_extremes,
     "genre_rating_stats": explore.genre_rating_stats,
