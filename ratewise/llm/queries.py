@@ -6,25 +6,68 @@ document, page or match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.benchmarks import benchmark_hits, is_contaminated
+from ratewise.llm.html import extract_main_text
+from ratewise.llm.language_model import fit_language_model, score_texts
 from ratewise.llm.mixing import mix_sources
+from ratewise.llm.neighbours import nearest_neighbours
 from ratewise.llm.repeats import remove_repeated_lines, remove_repeated_passages
+from ratewise.llm.secrets import KINDS, STRONG, find_credentials, listed
 from ratewise.llm.simhash import near_duplicates
 from ratewise.llm.tables import read_table
+from ratewise.llm.toxicity import add_severity, graded_documents, train_severity
 
 #: Weights of the sources in order of their names, repeated as needed.
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates(docs).select(F.col("doc").alias("doc_id"), "fingerprint", F.col("component").alias("component_id"))
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model trained on six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model, held_out).select(
+        F.col("doc").alias("doc_id"),
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.total).cast("bigint").alias("train_tokens"),
+        F.col("base").alias("base_score"),
+        "score",
+    )
+
+
+def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the strong kinds, a digest of them, and all spans."""
+    found = find_credentials(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == KINDS.index(kind))).cast("bigint").alias(f"n_{kind}")
+
+    strong = F.filter("spans", lambda x: x["kind"] < len(STRONG))
+    return found.select(
+        F.col("doc").alias("doc_id"),
+        *[count_of(kind) for kind in STRONG],
+        F.sha2(listed(strong), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def text_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, words lost to passages of earlier documents and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -32,6 +75,13 @@ def text_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFr
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected toxicity grade of every document, by a model fitted on the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_severity(graded_documents(docs, read_table(spark, data_dir, "labels")))
+    return add_severity(docs, model).select("doc_id", "severity", "toxic_chance", "is_toxic")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, words inside benchmark passages, and the items that these belong to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -56,3 +106,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words a mix of all sources by weight takes."""
     docs = read_table(spark, data_dir, "documents")
     return mix_sources(docs, SOURCE_WEIGHTS).select(F.col("doc").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))

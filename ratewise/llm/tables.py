@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.store import ensure_checkpoint_dir
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -24,8 +28,8 @@ def unpack(df: DataFrame, like: DataFrame, results: dict[str, Column]) -> DataFr
     new = {name.lower(): (name, value) for name, value in results.items()}
     kept = []
     for c in like.columns:
-        value = new.pop(c.lower(), None)
-        kept.append((value[1] if value else F.col("row").getField(c)).alias(c))
+        name, value = new.pop(c.lower(), (c, F.col("row").getField(c) if c.lower() not in new else None))
+        kept.append(value.alias(name))
     return df.select(*kept, *[value.alias(name) for name, value in new.values()])
 
 
@@ -33,3 +37,10 @@ def schema_of(df: DataFrame, *columns: str) -> str:
     """DDL of some columns of `df`, for functions over Arrow batches."""
     types = dict(df.dtypes)
     return ", ".join(f"`{c}` {types[c]}" for c in columns)
+
+
+def write_and_reread(df: DataFrame, name: str) -> DataFrame:
+    """`df` as a new Parquet table next to the session's checkpoints, read back from there."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
