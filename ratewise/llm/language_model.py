@@ -35,6 +35,7 @@ BEFORE = 4
 DIMS = 16
 NOISE = 32
 BATCH = 1024
+STREAMS = 64
 #: Hash and class of the token that ends every text.
 END = 0x656E64
 
@@ -96,7 +97,7 @@ class LogBilinear:
         rng = np.random.default_rng(3)
         units = len(unit_counts)
         self.noise = (unit_counts + 1) / (unit_counts + 1).sum()
-        self.context = (rng.standard_normal((units + 1, DIMS)) * 0.1).astype(np.float32)
+        self.context = (rng.standard_normal((units, DIMS)) * 0.1).astype(np.float32)
         self.places = np.full((BEFORE, DIMS), 0.5, dtype=np.float32)
         self.output = (rng.standard_normal((units, DIMS)) * 0.1).astype(np.float32)
         self.bias = np.log(self.noise).astype(np.float32)
@@ -104,43 +105,63 @@ class LogBilinear:
     def parameters(self) -> list[np.ndarray]:
         return [self.context, self.places, self.output, self.bias]
 
-    def contexts(self, units: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Units of the words before each token, nearest first; the last unit stands for none."""
-        out = np.full((len(units), BEFORE), len(self.bias), dtype=np.int64)
+    def hidden(self, vectors: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Weighted sum of the vectors before each token of the last axis but one.
+
+        `vectors` has BEFORE more entries than `place`, from BEFORE tokens earlier on.  Tokens
+        of other texts do not count.
+        """
+        size, out = place.shape[-1], None
         for back in range(1, BEFORE + 1):
-            has = np.flatnonzero(place >= back)
-            out[has, back - 1] = units[has - back]
+            near = vectors[..., BEFORE - back : BEFORE - back + size, :] * self.places[back - 1]
+            near *= (place >= back)[..., None]
+            out = near if out is None else out + near
         return out
 
-    def train(self, units: np.ndarray, before: np.ndarray, rng: np.random.Generator, sums: list[np.ndarray], rate: float) -> None:
-        """One pass of noise-contrastive steps over tokens in random order."""
-        order, lift = rng.permutation(len(units)), np.log(NOISE * self.noise).astype(np.float32)
-        for at in range(0, len(order), BATCH):
-            pick = order[at : at + BATCH]
-            target, near = units[pick], before[pick]
+    def train(self, units: np.ndarray, place: np.ndarray, rng: np.random.Generator, sums: list[np.ndarray], rate: float) -> None:
+        """One pass of noise-contrastive steps over tokens.
+
+        The tokens are read as several streams side by side, so that a step sees many texts.
+        """
+        lift = np.log(NOISE * self.noise).astype(np.float32)
+        units, place = np.concatenate([np.zeros(BEFORE, np.int64), units]), np.concatenate([np.zeros(BEFORE, np.int64), place])
+        run = -(-(len(units) - BEFORE) // STREAMS)
+        for at in range(0, run, BATCH // STREAMS):
+            size = min(BATCH // STREAMS, run - at)
+            index = np.arange(STREAMS)[:, None] * run + at + np.arange(size + BEFORE)
+            real_token = (index[:, BEFORE:] < len(units)).ravel()
+            index = np.minimum(index, len(units) - 1)
+            near, target, far = units[index], units[index[:, BEFORE:]].ravel(), place[index[:, BEFORE:]]
             vectors = self.context[near]
-            hidden = (vectors * self.places).sum(axis=1)
+            hidden = self.hidden(vectors, far).reshape(-1, DIMS)
             noise = rng.choice(len(self.noise), NOISE, p=self.noise)
-            real = (hidden * self.output[target]).sum(axis=1) + self.bias[target] - lift[target]
-            fake = hidden @ self.output[noise].T + self.bias[noise] - lift[noise]
-            pull = 0.5 - 0.5 * np.tanh(0.5 * real)  # 1 - P(the word is real)
-            push = 0.5 + 0.5 * np.tanh(0.5 * fake)  # P(the noise is real)
-            to_hidden = pull[:, None] * self.output[target] - push @ self.output[noise]
-            output, bias = _scatter(target, pull[:, None] * hidden, len(self.bias)), np.bincount(target, pull, len(self.bias))
-            np.subtract.at(output, noise, push.T @ hidden)
-            np.subtract.at(bias, noise, push.sum(axis=0))
-            places = (to_hidden[:, None, :] * vectors).sum(axis=0)
-            context = _scatter(near.ravel(), (to_hidden[:, None, :] * self.places).reshape(-1, DIMS), len(self.context))
-            for value, gradient, total in zip(self.parameters(), (context, places, output, bias), sums):
+            output = self.output[target]
+            real = (hidden * output).sum(axis=1) + self.bias[target] - lift[target]
+            fake = hidden @ self.output[noise].T + (self.bias[noise] - lift[noise])
+            pull = (0.5 - 0.5 * np.tanh(0.5 * real)) * real_token  # 1 - P(the word is real)
+            push = (0.5 + 0.5 * np.tanh(0.5 * fake)) * real_token[:, None]  # P(the noise is real)
+            to_hidden = (pull[:, None] * output - push @ self.output[noise]).reshape(STREAMS, size, DIMS)
+            to_output, to_bias = _scatter(target, pull[:, None] * hidden, len(self.bias)), np.bincount(target, pull, len(self.bias))
+            np.subtract.at(to_output, noise, push.T @ hidden)
+            np.subtract.at(to_bias, noise, push.sum(axis=0))
+            to_vectors, to_places = np.zeros_like(vectors), np.zeros_like(self.places)
+            for back in range(1, BEFORE + 1):
+                span = slice(BEFORE - back, BEFORE - back + size)
+                reached = to_hidden * (far >= back)[..., None]
+                to_places[back - 1] = np.einsum("ijk,ijk->k", reached, vectors[:, span])
+                to_vectors[:, span] += reached * self.places[back - 1]
+            to_context = _scatter(near.ravel(), to_vectors.reshape(-1, DIMS), len(self.context))
+            for value, gradient, total in zip(self.parameters(), (to_context, to_places, to_output, to_bias), sums):
                 total += gradient**2
                 value += (rate * gradient / np.sqrt(total + 1e-6)).astype(np.float32)
 
-    def log_probabilities(self, units: np.ndarray, before: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, units: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Natural logarithm of P(unit | words before), normalised over all units."""
         out = np.empty(len(units), dtype=np.float64)
+        padded = np.concatenate([np.zeros(BEFORE, np.int64), units])
         for at in range(0, len(units), BATCH):
             target = units[at : at + BATCH]
-            hidden = (self.context[before[at : at + BATCH]] * self.places).sum(axis=1)
+            hidden = self.hidden(self.context[padded[at : at + BATCH + BEFORE]], place[at : at + BATCH])
             scores = hidden @ self.output.T
             scores += self.bias
             own = scores[np.arange(len(target)), target]
@@ -206,7 +227,7 @@ def _train(shared, rate: float):
             for piece in pieces(batch, "text"):
                 tokens = tokens_of(piece.column("text"))
                 units = vocabulary.look_up(tokens)[1]
-                network.train(units, network.contexts(units, tokens.place), rng, sums, rate)
+                network.train(units, tokens.place, rng, sums, rate)
                 seen += len(units)
         if seen:
             yield _weighted(seen, np.concatenate([x.ravel() for x in network.parameters()]).astype(np.float64))
@@ -288,7 +309,7 @@ def _score(shared):
             for piece in pieces(batch, "text"):
                 tokens, size = tokens_of(piece.column("text")), piece.num_rows
                 counts, units = vocabulary.look_up(tokens)
-                gained = network.log_probabilities(units, network.contexts(units, tokens.place)) / np.log(10) - inside[units]
+                gained = network.log_probabilities(units, tokens.place) / np.log(10) - inside[units]
                 logs = np.log10(np.maximum(counts, 0) + 1)
                 gained += np.where(units >= FREQUENT_UNITS, logs, 0)
                 sums = [np.bincount(tokens.text, w, size) for w in (np.ones(len(units)), counts > 0, logs, gained)]

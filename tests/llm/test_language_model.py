@@ -49,9 +49,8 @@ def test_scores(spark, corpus, monkeypatch, table):
 
 def test_probabilities_sum_to_one():
     network = lm.LogBilinear(np.arange(lm.FREQUENT_UNITS + lm.CLASSES))
-    units = np.arange(len(network.bias))
-    before = np.tile([3, 1, 0, len(units)], (len(units), 1))
-    assert np.exp(network.log_probabilities(units, before)).sum() == pytest.approx(1, abs=1e-4)
+    last = [network.log_probabilities(np.array([3, 1, 0, u]), np.arange(4))[-1] for u in range(len(network.bias))]
+    assert np.exp(last).sum() == pytest.approx(1, abs=1e-4)
     tokens = lm.tokens_of(pa.array(["A b", None, "c"]))
     assert tokens.text.tolist() == [0, 0, 0, 1, 2, 2] and tokens.place.tolist() == [0, 1, 2, 0, 0, 1]
 
