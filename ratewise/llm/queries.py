@@ -18,7 +18,7 @@ from ratewise.llm.repeats import remove_repeated_lines, remove_repeated_passages
 from ratewise.llm.secrets import KINDS, STRONG, find_credentials, listed
 from ratewise.llm.simhash import near_duplicates
 from ratewise.llm.tables import read_table
-from ratewise.llm.toxicity import add_severity, graded_documents, train_severity
+from ratewise.llm.toxicity import add_severity, grades_of, train_severity
 
 #: Weights of the sources in order of their names, repeated as needed.
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
@@ -78,7 +78,7 @@ def text_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFr
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected toxicity grade of every document, by a model fitted on the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = train_severity(graded_documents(docs, read_table(spark, data_dir, "labels")))
+    model = train_severity(docs, grades_of(read_table(spark, data_dir, "labels")))
     return add_severity(docs, model).select("doc_id", "severity", "toxic_chance", "is_toxic")
 
 

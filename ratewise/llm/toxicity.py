@@ -103,22 +103,24 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([piece.column("grade"), pa.array(sets, pa.binary())], ["grade", "words"])
 
 
-def train_severity(graded: DataFrame, per_grade: int = 8000, grade: str = "grade", text: str = "text", key: str = "doc_id") -> SeverityModel:
-    """Fit the model on about `per_grade` texts of each grade, chosen by a hash of their key.
+def train_severity(docs: DataFrame, grades: DataFrame, per_grade: int = 8000, key: str = "doc_id", text: str = "text") -> SeverityModel:
+    """Fit the model on about `per_grade` documents of each grade, chosen by a hash of their key.
 
-    Grades are integers from 0 on; rows without a grade or key are passed over.  Texts count
-    in proportion to how many of their grade there are.
+    `grades` has the key and `grade`, an integer from 0 on; rows without either are passed over.
+    Documents count in proportion to how many of their grade there are.
     """
-    rows = graded.select(graded[key].alias("doc"), graded[grade].cast("int").alias("grade"), graded[text].alias("text"))
-    rows = rows.where("grade >= 0 and doc is not null")
+    rows = grades.select(grades[key].alias("graded"), F.col("grade").cast("int").alias("grade")).where("grade >= 0 and graded is not null")
     totals = {r.grade: r.n for r in rows.groupBy("grade").agg(F.count("*").alias("n")).collect()}  # one row per grade
     chance = F.coalesce(*[F.when(F.col("grade") == g, F.lit(min(1.0, per_grade / n))) for g, n in totals.items()], F.lit(0.0))
-    picked = rows.where(F.pmod(F.xxhash64("doc"), F.lit(1 << 30)) / (1 << 30) < chance)
+    chosen = rows.where(F.pmod(F.xxhash64("graded"), F.lit(1 << 30)) / (1 << 30) < chance)
+    texts = docs.select(docs[key].alias("doc"), docs[text].alias("text"))
+    # The choice has about per_grade rows of each grade, whatever the corpus.
+    picked = texts.join(F.broadcast(chosen), F.col("doc") == F.col("graded")).select("grade", "text")
     sample = picked.mapInArrow(_distinct_words, "grade int, words binary").collect()
-    grades = np.array([r.grade for r in sample], dtype=np.int64)
-    drawn = np.bincount(grades, minlength=1)
-    importance = np.array([totals[g] / drawn[g] for g in grades.tolist()])
-    return fit_severity([np.frombuffer(r.words, np.uint64) for r in sample], grades, importance)
+    found = np.array([r.grade for r in sample], dtype=np.int64)
+    drawn = np.bincount(found, minlength=1)
+    importance = np.array([totals[g] / drawn[g] for g in found.tolist()])
+    return fit_severity([np.frombuffer(r.words, np.uint64) for r in sample], found, importance)
 
 
 def _score(shared):
@@ -159,12 +161,11 @@ def add_severity(docs: DataFrame, model: SeverityModel, key: str = "doc_id", tex
     return unpack(scored, docs, {text: F.col("text")} | results)
 
 
-def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and `grade` of the labelled documents.
+def grades_of(labels: DataFrame) -> DataFrame:
+    """`doc_id` and `grade` of labelled documents.
 
     Grade 0 is not toxic, 1 is toxic in a text of good quality, and 2 is toxic in a text that
     has little else to offer.  Of labels that share a key, the worst counts.
     """
     grade = F.when(labels.toxic == 0, 0).when(F.coalesce(labels.quality, F.lit(1)) == 0, 2).when(labels.toxic == 1, 1)
-    graded = labels.select("doc_id", grade.alias("grade")).groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    return docs.select("doc_id", "text").join(graded, "doc_id")
+    return labels.select("doc_id", grade.alias("grade")).groupBy("doc_id").agg(F.max("grade").alias("grade"))

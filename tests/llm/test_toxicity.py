@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ratewise.llm.toxicity import add_severity, graded_documents, train_severity
+from ratewise.llm.toxicity import add_severity, grades_of, train_severity
 
 
 def test_held_out_accuracy_and_order(spark):
@@ -19,9 +19,9 @@ def test_held_out_accuracy_and_order(spark):
         labels.append((i, 0 if grade == 2 else 1, int(grade > 0)))
     labels += [(5000, 1, 1), (None, 1, 1), (0, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    graded = graded_documents(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
-    model = train_severity(graded.where("doc_id % 4 != 0"))
-    tested = add_severity(graded.where("doc_id % 4 = 0"), model)
+    grades = grades_of(spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    model = train_severity(docs, grades.where("doc_id % 4 != 0"))
+    tested = add_severity(docs.join(grades, "doc_id").where("doc_id % 4 = 0"), model)
     assert tested.where("is_toxic = (grade > 0)").count() >= 0.99 * tested.count()
     means = [r.m for r in tested.groupBy("grade").agg(F.avg("severity").alias("m")).orderBy("grade").collect()]
     assert means[0] < 0.2 and means[1] > 0.8 and means[2] > means[1] + 0.4
@@ -36,4 +36,4 @@ def test_held_out_accuracy_and_order(spark):
 def test_without_labels_nothing_is_toxic(spark):
     graded = spark.createDataFrame([(1, "a", 0)], "doc_id long, text string, grade int")
     for labelled in (graded, graded.limit(0)):
-        assert add_severity(graded, train_severity(labelled)).first().is_toxic is False
+        assert add_severity(graded, train_severity(graded, labelled)).first().is_toxic is False
