@@ -16,12 +16,12 @@ from ratewise.llm.queries import SOURCE_WEIGHTS
 from ratewise.llm.repeats import remove_repeated_lines
 from ratewise.llm.simhash import drop_near_duplicates
 from ratewise.llm.tables import read_table, write_and_reread
-from ratewise.llm.toxicity import add_severity, graded_documents, train_severity
+from ratewise.llm.toxicity import add_severity, grades_of, train_severity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    model = train_severity(graded_documents(docs, read_table(spark, sf_dir, "labels")))
+    model = train_severity(docs, grades_of(read_table(spark, sf_dir, "labels")))
     return add_severity(docs, model).where("not is_toxic").select(*docs.columns)
 
 
