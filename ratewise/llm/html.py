@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.tables import schema_of, unpack
+from ratewise.llm.tables import schema_of, unpack, write_and_reread
 from ratewise.llm.words import pieces
-from ratewise.store import ensure_checkpoint_dir
 
 #: Elements whose content is no text, and is skipped up to their end tag.
 RAW = "script|style|textarea|title|noscript|template|iframe|object|svg|math|select|xmp"
@@ -187,12 +186,12 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     row.  Votes of a host are summed before they are shuffled, so a host may have any number of
     pages.
     """
-    ensure_checkpoint_dir(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(pages[url], r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     packed = pages.select(F.struct(*[pages[c] for c in pages.columns if c != html]).alias("row"), host.alias("host"), pages[html].alias("text"))
     votes = packed.select("host", "text").mapInArrow(_votes, "host string, path string, score double")
     summed = votes.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("score"))
     best = F.max(F.struct("score", F.length("path").alias("depth"), "path"))
-    winners = summed.groupBy("host").agg(best["path"].alias("path")).checkpoint()
+    # As a table its size is known, so pages are shuffled by host only if there are very many hosts.
+    winners = write_and_reread(summed.groupBy("host").agg(best["path"].alias("path")), "host-paths")
     texts = packed.join(winners, "host", "left").mapInArrow(_extract, f"{schema_of(packed, 'row')}, text string")
     return unpack(texts, pages.drop(html), {"text": F.col("text")})
