@@ -77,9 +77,11 @@ def _document_windows(window: int, short: list[int], bitmap):
             for piece in pieces(batch, "text"):
                 words = find_words(piece.column("text"), ALPHANUMERIC)
                 hashes, text = words.hashes(lower=True), words.text_of()
-                nothing = pa.nulls(piece.num_rows, pa.int64())
+                # Size 0 matches no window, and different fingerprints keep these rows apart in a shuffle.
+                apart = pa.array((words.first[1:] + np.arange(piece.num_rows)) * 0x9E3779B1)
+                none = pa.array(np.zeros(piece.num_rows, np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc"), pa.array(words.counts), nothing, nothing, nothing.cast(pa.int32()), nothing.cast(pa.int32())],
+                    [piece.column("doc"), pa.array(words.counts), apart, apart, none, none],
                     ["doc", "n_words", "fingerprint", "run", "size", "start"],
                 )
                 for size in [*short, window]:

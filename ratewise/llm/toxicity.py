@@ -59,6 +59,7 @@ def fit_severity(texts: list[np.ndarray], grades: np.ndarray, importance: np.nda
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     row = np.repeat(np.arange(len(texts)), sizes)
     words, column = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]), return_inverse=True)
+    row, column = row.astype(np.int32), column.astype(np.int32)
     toxic = grades > 0
     seen, in_toxic = np.bincount(column, minlength=len(words)), np.bincount(column[toxic[row]], minlength=len(words))
     rate = toxic.mean() if len(texts) else 0.0
@@ -103,7 +104,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([piece.column("grade"), pa.array(sets, pa.binary())], ["grade", "words"])
 
 
-def train_severity(docs: DataFrame, grades: DataFrame, per_grade: int = 8000, key: str = "doc_id", text: str = "text") -> SeverityModel:
+def train_severity(docs: DataFrame, grades: DataFrame, per_grade: int = 5000, key: str = "doc_id", text: str = "text") -> SeverityModel:
     """Fit the model on about `per_grade` documents of each grade, chosen by a hash of their key.
 
     `grades` has the key and `grade`, an integer from 0 on; rows without either are passed over.
