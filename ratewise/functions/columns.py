@@ -117,13 +117,13 @@ def strip_chars(c: str | Column, chars: str) -> Column:
 def parse_long(text: str | Column) -> Column:
     """Base-10 integer (optional sign, digits only) fitting 64 bits, else NULL."""
     t = col(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def parse_plain_decimal(text: str | Column) -> Column:
     """A plain decimal number such as '4', '4.0' or '4.50', else NULL."""
     t = col(text)
-    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), t.try_cast("double"))
 
 
 def rmse_or_null(sq_error: str | Column, prediction: str | Column) -> Column:

@@ -102,7 +102,7 @@ def delivery_file_report(lines: DataFrame) -> DataFrame:
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Parse catalog lines; malformed ids become NULL, blank lines are skipped."""
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     kept = distinct_lines(lines).withColumn("_body", body).where(strip_chars("_body", " \t") != "")
     id_text, title, genres = split_fields("_body", "::", 3)
     return kept.select(

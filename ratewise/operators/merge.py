@@ -37,9 +37,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def latest_event_per_pair(events: DataFrame) -> DataFrame:
     """Latest event per (user_id, item_id) by event_at, ties to the larger event_id.
 
-    Redelivered copies carry the same event_at and event_id, so they cannot change the winner
-    and need no separate deduplication.
+    A redelivered event counts as its copy with the earliest received_at.
     """
+    events = distinct_events(events)
     latest = F.max(F.struct("event_at", "event_id", "action", "rating")).alias("_l")
     return events.groupBy("user_id", "item_id").agg(latest).select(
         "user_id",

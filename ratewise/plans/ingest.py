@@ -1,8 +1,8 @@
 """Ingest and merge jobs: delivered text lines, catalog changes, feed events.
 
-Delivered rows are written partitioned by `file_name` with dynamic partition overwrite, so
-re-running an ingest, or ingesting a file that was delivered again, replaces that file's rows
-instead of adding them twice, and an interrupted run is finished by running it again.
+The stored tables follow the deliveries that are there: each run writes a new version of them
+from all delivered lines, so replaced and removed files leave nothing behind, and files that
+were delivered twice count once.
 """
 
 from __future__ import annotations
@@ -18,21 +18,11 @@ from ..store import Store
 from .study import Study
 
 
-def _write_by_file(store: Store, df: DataFrame, name: str) -> DataFrame:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(store.path(name))
-    )
-    return store.read(name, df.schema).select(*df.columns)
-
-
 def ingest_rating_files(store: Store, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse rating lines, quarantine the bad ones and append the good ones by file."""
+    """Parse rating lines, and store the good ones and the quarantine."""
     parsed = store.write(parse.parse_rating_lines(lines), "rating_lines_parsed")
-    bad = _write_by_file(store, parse.bad_rating_lines(parsed), "rating_lines_quarantine")
-    good = _write_by_file(store, parse.good_rating_lines(parsed), "delivered_ratings")
+    bad = store.write(parse.bad_rating_lines(parsed), "rating_lines_quarantine")
+    good = store.write(parse.good_rating_lines(parsed), "delivered_ratings")
     return good.select(*parse.RATING_LINE_COLS), bad
 
 
@@ -65,8 +55,8 @@ def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_movie_lines_into(store: Store, lines: DataFrame) -> DataFrame:
     parsed = store.write(parse.parse_movie_lines(lines), "movie_lines_parsed")
-    _write_by_file(store, parsed.where(F.col("item_id").isNull()), "movie_lines_quarantine")
-    _write_by_file(store, parsed.where(F.col("item_id").isNotNull()), "catalog_changes")
+    store.write(parsed.where(F.col("item_id").isNull()), "movie_lines_quarantine")
+    store.write(parsed.where(F.col("item_id").isNotNull()), "catalog_changes")
     return parsed.select("file_name", "line_no", "item_id", "title", "genres")
 
 

@@ -201,7 +201,7 @@ class Study:
         digest = self.derived_digest(name)
         store = self.store
         reuse = str(self.spark.conf.get(REUSE_CONF, "true")).lower() != "false"
-        if reuse and store._read_marker(f"{name}_mean") == digest:
+        if reuse and store.digest_of(f"{name}_mean") == digest:
             mean = store.read(f"{name}_mean").first()
             effects = [e for e in str(mean["effects"]).split(",") if e]
             model = EffectModel(mu=float(mean["value"]), lam=float(mean["lam"]), n=int(mean["n"]), effects=effects)
@@ -217,8 +217,7 @@ class Study:
             [(model.mu, model.lam, model.n, ",".join(model.effects))],
             "value double, lam double, n bigint, effects string",
         )
-        store.write(mean, f"{name}_mean")
-        store._write_marker(f"{name}_mean", digest)
+        store.write(mean, f"{name}_mean", digest=digest)
         return model
 
     @cached_property

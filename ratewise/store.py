@@ -13,13 +13,18 @@ plans small and survives lost executors.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 STORE_CONF = "spark.ratewise.store"
 REUSE_CONF = "spark.ratewise.reuseTables"
+
+
 def _code_version() -> str:
     """Digest of the library's own source, so a changed library never reuses old tables."""
     root = os.path.dirname(os.path.abspath(__file__))
@@ -34,7 +39,7 @@ def _code_version() -> str:
 
 
 TABLE_VERSION = _code_version()
-MARKER = "_inputs"
+CURRENT = "_current"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -94,27 +99,24 @@ class Store:
         ensure_checkpoint_dir(spark)
         self.root = f"{(root or store_root(spark)).rstrip('/')}/{dataset_key(data_dir)}"
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Overwrite table `name` with `df` and return the table read back."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name, df.schema if partition_by else None).select(*df.columns)
-
-    def read(self, name: str, schema=None) -> DataFrame:
-        """Read table `name`; with `schema`, an empty table (no files) reads as no rows."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, digest: str = "") -> DataFrame:
+        """Write `df` as the new version of table `name` and return the version read back.
 
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        Every version has a folder of its own, and a small file names the current one.  So a
+        DataFrame read from an earlier version stays readable, and a write that breaks off
+        changes nothing.
+        """
+        version = uuid4().hex
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{self.root}/{name}/{version}")
+        self._write_lines(f"{self.root}/{name}/{CURRENT}", [version, digest, df.schema.json()])
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """The current version of table `name`, which may have no rows."""
+        version, _, schema = self._read_lines(f"{self.root}/{name}/{CURRENT}")
+        schema = StructType.fromJson(json.loads(schema))
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{version}").select(*schema.fieldNames())
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -135,37 +137,37 @@ class Store:
             items.extend(sorted(entries))
         return hashlib.sha1("\n".join(items).encode()).hexdigest()
 
-    def _read_marker(self, name: str) -> str | None:
-        fs, p = self._fs(f"{self.path(name)}/{MARKER}")
+    def _read_lines(self, path: str) -> list[str] | None:
+        fs, p = self._fs(path)
         if not fs.exists(p):
             return None
         stream = fs.open(p)
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            return reader.readLine()
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
         finally:
             stream.close()
 
-    def _write_marker(self, name: str, digest: str) -> None:
-        fs, p = self._fs(f"{self.path(name)}/{MARKER}")
+    def _write_lines(self, path: str, lines: list[str]) -> None:
+        fs, p = self._fs(path)
         out = fs.create(p, True)
         try:
-            out.write(bytearray(digest.encode("utf-8")))
+            out.write(bytearray("\n".join(lines).encode("utf-8")))
         finally:
             out.close()
 
+    def digest_of(self, name: str) -> str | None:
+        """Digest of the inputs of table `name`, or None if there is no such table."""
+        current = self._read_lines(f"{self.root}/{name}/{CURRENT}")
+        return current[1] if current else None
+
     def reuse_or_write(self, name: str, digest: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Table `name` built by `build()`, reused when it was built from the same inputs.
 
-        The digest of the inputs is stored next to the table after it is written, so a table
-        whose write did not finish is never reused.  Set `spark.ratewise.reuseTables=false`
+        The digest of the inputs is stored with the name of the current version, so a table whose
+        write did not finish is never reused.  Set `spark.ratewise.reuseTables=false`
         to always rebuild.
         """
         reuse = str(self.spark.conf.get(REUSE_CONF, "true")).lower() != "false"
-        if reuse and self._read_marker(name) == digest:
+        if reuse and self.digest_of(name) == digest:
             return self.read(name)
-        out = self.write(build(), name, partition_by)
-        self._write_marker(name, digest)
-        return out
+        return self.write(build(), name, partition_by, digest)

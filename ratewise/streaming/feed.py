@@ -23,35 +23,13 @@ from ..operators.effects import EffectModel, attach
 from ..operators.joins import checked_broadcast
 from ..sources.tables import DELIVERY_LINES, RATING_EVENTS
 
-FILES_PER_BATCH = 4
-GOOD_LINES = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("item_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("epoch_s", T.LongType()),
-        T.StructField("rated_at", T.TimestampNTZType()),
-    ]
-)
-BAD_LINES = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-
-def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
-    return stream.select(*schema.fieldNames())
+
+def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the landed files; no result depends on how they fall into micro-batches."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing).select(*schema.fieldNames())
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -61,9 +39,9 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _batch_log_writer(sink: str):
+def _batch_log_writer(sink: str, change=lambda batch: batch):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        change(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
 
@@ -114,17 +92,15 @@ def latest_pair_updates(events: DataFrame) -> DataFrame:
 
 
 def run_latest_rating_state(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
-    """Upsert, per pair, the event with the largest (event_at, event_id); drop withdrawn pairs."""
-    stream = latest_pair_updates(read_landing(spark, landing, RATING_EVENTS))
-    _run(stream.writeStream.outputMode("update").foreachBatch(_batch_log_writer(sink)), checkpoint)
-    state = current_rows(spark, sink, ["user_id", "item_id"])
+    """Per pair, the distinct event with the largest (event_at, event_id); withdrawn pairs are dropped."""
+    state = latest_pair_updates(run_dedupe_events(spark, landing, sink, checkpoint))
     return state.where(F.col("action") == "rate").select("user_id", "item_id", "rating", "event_at")
 
 
 # ------------------------------------------------------------------------ running item stats
 def item_running_stats(events: DataFrame) -> DataFrame:
-    distinct = events.dropDuplicates(["event_id"])
-    return distinct.groupBy("item_id").agg(
+    """Counts and mean rating per item over distinct events."""
+    return events.groupBy("item_id").agg(
         F.count_if(F.col("action") == "rate").cast("bigint").alias("n_rate"),
         F.count_if(F.col("action") == "unrate").cast("bigint").alias("n_unrate"),
         F.avg(F.when(F.col("action") == "rate", F.col("rating"))).alias("avg_rating"),
@@ -132,16 +108,20 @@ def item_running_stats(events: DataFrame) -> DataFrame:
 
 
 def run_item_running_stats(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
-    stream = item_running_stats(read_landing(spark, landing, RATING_EVENTS))
-    _run(stream.writeStream.outputMode("update").foreachBatch(_batch_log_writer(sink)), checkpoint)
-    return current_rows(spark, sink, ["item_id"]).select("item_id", "n_rate", "n_unrate", "avg_rating")
+    return item_running_stats(run_dedupe_events(spark, landing, sink, checkpoint))
 
 
 # ------------------------------------------------------------------------ event-time windows
 def hourly_rate_windows(events: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Rate events per item and hour of event time; events later than `lateness` are dropped."""
+    """Rate events per item and hour of event time; events later than `lateness` are dropped.
+
+    An event's own delay decides, not the events that came with it.  As no event is received
+    before it happens, the watermark follows the received times and drops nothing else.
+    """
+    in_time = F.col("received_at") <= F.col("event_at") + F.expr(f"interval {lateness}")
     rated = (
-        events.withWatermark("event_at", lateness)
+        events.where(in_time)
+        .withWatermark("event_at", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
         .where(F.col("action") == "rate")
     )
@@ -165,9 +145,8 @@ def run_event_time_windows(
 
 # ------------------------------------------------------------------------ scoring
 def score_events(events: DataFrame, model: EffectModel, genres: DataFrame, year: int | None) -> DataFrame:
-    """Predict every distinct 'rate' event with a fitted model (stream-static lookups)."""
-    rated = events.dropDuplicates(["event_id"]).where(F.col("action") == "rate")
-    rows = rated.join(checked_broadcast(genres), "item_id", "left").withColumn(
+    """Predict the rating of distinct events with a fitted model; withdrawals have no error."""
+    rows = events.join(checked_broadcast(genres), "item_id", "left").withColumn(
         "rating_year", F.lit(year).cast("int")
     )
     for name in model.effects:
@@ -179,6 +158,7 @@ def score_events(events: DataFrame, model: EffectModel, genres: DataFrame, year:
         "event_id",
         "user_id",
         "item_id",
+        "action",
         "rating",
         clamp(pred).alias("prediction"),
         (clamp(pred) - F.col("rating")).alias("error"),
@@ -194,35 +174,26 @@ def run_score_events(
     genres: DataFrame,
     year: int | None,
 ) -> DataFrame:
-    stream = score_events(read_landing(spark, landing, RATING_EVENTS), model, genres, year)
-    _run(stream.writeStream.format("parquet").option("path", sink), checkpoint)
-    return spark.read.parquet(sink)
+    """Score events as they arrive; an earlier copy that arrives later replaces its event's row."""
+    stream = dedupe_events(read_landing(spark, landing, RATING_EVENTS))
+    scored = _batch_log_writer(sink, lambda batch: score_events(batch, model, genres, year))
+    _run(stream.writeStream.outputMode("update").foreachBatch(scored), checkpoint)
+    return current_rows(spark, sink, ["event_id"]).where(F.col("action") == "rate").drop("action")
 
 
 # ------------------------------------------------------------------------ delivered files
-def _ingest_batch(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse.parse_rating_lines(batch).persist()
-        for df, name in ((parse.good_rating_lines(parsed), "ratings"), (parse.bad_rating_lines(parsed), "quarantine")):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_name")
-                .parquet(f"{sink}/{name}")
-            )
-        parsed.unpersist()
-
-    return write
-
+def run_ingest_rating_files(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Parse rating files as they land; a line that is delivered again replaces itself.
 
-def run_ingest_rating_files(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
-    """Parse delivered rating files as they land; a file delivered again replaces its rows."""
-    stream = read_landing(spark, landing, DELIVERY_LINES)
-    _run(stream.writeStream.foreachBatch(_ingest_batch(sink)), checkpoint)
-    return spark.read.schema(GOOD_LINES).parquet(f"{sink}/ratings").select(*parse.RATING_LINE_COLS)
+    The files of one delivery may fall into any number of micro-batches.
+    """
+    stream = read_landing(spark, landing, DELIVERY_LINES, files_per_batch)
+    _run(stream.writeStream.foreachBatch(_batch_log_writer(sink, parse.parse_rating_lines)), checkpoint)
+    return parse.good_rating_lines(current_rows(spark, sink, ["file_name", "line_no"])).select(*parse.RATING_LINE_COLS)
 
 
 def quarantined_lines(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(BAD_LINES).parquet(f"{sink}/quarantine").select(
-        "file_name", "line_no", "line", "reason"
-    )
+    """Lines that failed parsing in their newest delivery, with the reason."""
+    return parse.bad_rating_lines(current_rows(spark, sink, ["file_name", "line_no"]))

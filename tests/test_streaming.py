@@ -1,5 +1,6 @@
 """Streams give the batch result once everything has landed, also across a restart."""
 
+import datetime
 import tempfile
 import time
 
@@ -11,6 +12,7 @@ from ratewise.operators import ingest
 from ratewise.operators.merge import distinct_events, latest_event_per_pair
 from ratewise.plans import streams
 from ratewise.sources import tables
+from ratewise.streaming import feed
 
 from .oracle import data_dir
 
@@ -107,3 +109,39 @@ def test_event_time_windows_drop_events_later_than_the_limit(spark):
     rated = distinct_events(events).where("action = 'rate'").count()
     kept = out.agg(F.sum("n_rate")).first()[0]
     assert 0 < kept < rated
+
+
+def test_ingest_stream_keeps_all_part_files_of_a_delivery(spark):
+    """Rating lines made up for the test, with one delivery in six files and one file per batch."""
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def land(folder, rows):
+        spark.createDataFrame(rows, "file_name string, line_no long, line string").repartition(6, "line_no").write.parquet(folder)
+
+    def ingest_all():
+        args = (spark, f"{run}/landing/*", f"{run}/sink", f"{run}/checkpoint", 1)
+        return feed.run_ingest_rating_files(*args).count(), feed.quarantined_lines(spark, f"{run}/sink").count()
+
+    first = [("day1", i, f"{i}::7::4.5::1234567890") for i in range(600)] + [("day1", 600 + i, "bad") for i in range(5)]
+    land(f"{run}/landing/1", first)
+    assert ingest_all() == (600, 5)
+    assert ingest_all() == (600, 5)
+    land(f"{run}/landing/2", [("day1", 0, "bad now"), ("day2", 0, "1::7::4::1234567890")] + first[1:50])
+    assert ingest_all() == (600, 6)
+
+
+def test_copies_that_differ_count_as_the_earliest_received(spark):
+    """Two copies of one event made up for the test, in either order of arrival."""
+    t = datetime.datetime
+    copies = [
+        (1, 5, 7, "rate", 4.0, t(2009, 1, 5), t(2009, 1, 5, 1), "web"),
+        (1, 5, 8, "rate", 2.0, t(2009, 1, 6), t(2009, 1, 5, 2), "web"),
+    ]
+    for order in (copies, copies[::-1]):
+        run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i, row in enumerate(order):
+            spark.createDataFrame([row], tables.RATING_EVENTS).write.parquet(f"{run}/landing/{i}")
+            stats = streams.stream_item_running_stats(spark, f"{run}/landing/*", f"{run}/out")
+        assert [tuple(r) for r in stats.collect()] == [(7, 1, 0, 4.0)]
+        state = streams.stream_latest_rating_state(spark, f"{run}/landing/*", f"{run}/state")
+        assert [(r.item_id, r.rating) for r in state.collect()] == [(7, 4.0)]
