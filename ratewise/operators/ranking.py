@@ -1,10 +1,9 @@
 """Distributed 1-based ranks over a whole result.
 
-A `row_number()` window without a partition puts every row in one task.  That is fine for a
-small result, so small inputs use it; above `SINGLE_TASK_ROWS` rows the input is range
-partitioned on the ordering, each range is ranked locally, and the ranks are offset by the
-row counts of the lower ranges (a table with one row per range).  The ordering must be total
-(end with a unique column) for the ranks to be deterministic.
+A `row_number()` window without a partition would put every row in one task.  Here the rows are
+range partitioned on the ordering and stored, each range is ranked by itself, and its ranks are
+moved up by the row counts of the lower ranges, a table with one row per range.  The ordering
+must be total (end with a unique column) for the ranks to be deterministic.
 """
 
 from __future__ import annotations
@@ -12,32 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SINGLE_TASK_ROWS = 1_000_000
-ROWS_PER_RANGE = 2_000_000
+from ..store import ensure_checkpoint_dir
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add an int column `name` = 1-based position of each row in `order`."""
-    n = df.count()
-    if n <= SINGLE_TASK_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    parts = max(2, -(-n // ROWS_PER_RANGE))
-    ranged = (
-        df.repartitionByRange(parts, *order)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    counts = sorted(
-        (r["_pid"], r["c"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect()
-    )
-    offsets, run = {}, 0
-    for pid, c in counts:
-        offsets[pid] = run
-        run += c
-    offset_expr: Column = F.lit(0)
-    for pid, off in offsets.items():
-        offset_expr = F.when(F.col("_pid") == pid, F.lit(off)).otherwise(offset_expr)
-    local = Window.partitionBy("_pid").orderBy(*order)
-    return ranged.withColumn(
-        name, (offset_expr + F.row_number().over(local)).cast("int")
-    ).drop("_pid")
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    below = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = offsets.select("_range", F.coalesce(F.sum("_rows").over(below), F.lit(0)).alias("_below"))
+    ranked = ranged.withColumn("_place", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    return ranked.join(offsets, "_range").select(*df.columns, (F.col("_place") + F.col("_below")).cast("int").alias(name))

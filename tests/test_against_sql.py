@@ -91,3 +91,18 @@ def test_every_statement_has_a_job():
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - STREAMED))
 def test_matches_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), QUERIES[name], sf001)
+
+
+@pytest.mark.parametrize(
+    "name, job, default, lower",
+    [
+        ("item_rating_stats", explore.item_rating_stats, 25000, 20),
+        ("user_rating_stats", explore.user_rating_stats, 3000, 30),
+        ("genre_rating_stats", explore.genre_rating_stats, 100000, 50),
+    ],
+)
+def test_ranked_stats_with_thresholds_that_keep_many_rows(spark, sf001, name, job, default, lower):
+    sql = QUERIES[name].replace(f"count(*) >= {default}", f"count(*) >= {lower}")
+    out = job(spark, sf001, lower)
+    assert sql != QUERIES[name] and out.count() > 20
+    assert_same(out, sql, sf001)
