@@ -106,6 +106,12 @@ def attach(rows: DataFrame, table: EffectTable) -> DataFrame:
     return rows.join(look, cond, "left").drop(kcol)
 
 
+def attach_same(rows: DataFrame, table: EffectTable, key: object) -> DataFrame:
+    """Attach the effect of one key to all rows: it is looked up once, without a join."""
+    found = table.lookup().where(F.col(f"k_{table.name}") == F.lit(key)).select(f"b_{table.name}").first()
+    return rows.withColumn(f"b_{table.name}", F.lit(found[0] if found else None).cast("double"))
+
+
 def _fit_one(
     rows: DataFrame, name: str, residual: Column, lam: float, materialize: Materialize, tag: str
 ) -> EffectTable:

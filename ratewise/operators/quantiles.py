@@ -130,8 +130,7 @@ def _order_statistics(df, targets, stats, accuracy) -> dict[tuple[str, int], flo
         inside = v.isNotNull() & (v >= F.lit(bounds[j][0])) & (v <= F.lit(bounds[j][1]))
         tags.append(F.when(inside, F.struct(F.lit(j).alias("j"), v.alias("v"))))
     hist = (
-        df.select(F.explode(F.array(*tags)).alias("t"))
-        .where(F.col("t").isNotNull())
+        df.select(F.explode(F.array_compact(F.array(*tags))).alias("t"))
         .groupBy(F.col("t.j").alias("j"), F.col("t.v").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
     )

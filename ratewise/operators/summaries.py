@@ -159,18 +159,19 @@ def top_raters(valid: DataFrame, k: int = 20) -> DataFrame:
 
 
 def dataset_density(valid: DataFrame) -> DataFrame:
-    pairs = valid.select("user_id", "item_id").distinct().count()
-    row = valid.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
+    pairs = valid.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    row = pairs.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_pairs"),
         F.countDistinct("user_id").alias("n_users"),
         F.countDistinct("item_id").alias("n_items"),
-        F.avg("rating").alias("mean_rating"),
+        (F.sum("stars") / F.sum("n")).alias("mean_rating"),
     ).first()
     spark = valid.sparkSession
     nu, ni = int(row["n_users"]), int(row["n_items"])
-    density = pairs / (float(nu) * float(ni)) if nu and ni else None
+    density = row["n_pairs"] / (float(nu) * float(ni)) if nu and ni else None
     return spark.createDataFrame(
-        [(int(row["n_ratings"]), nu, ni, int(pairs), density, row["mean_rating"])],
+        [(int(row["n_ratings"]), nu, ni, int(row["n_pairs"]), density, row["mean_rating"])],
         "n_ratings bigint, n_users bigint, n_items bigint, n_pairs bigint, density double, "
         "mean_rating double",
     )

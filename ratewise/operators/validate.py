@@ -47,15 +47,19 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return usable.select(*RATING_COLS).dropDuplicates(RATING_COLS)
 
 
-def usable_copies(ratings: DataFrame) -> DataFrame:
-    """Distinct usable rows with their number of stored copies k."""
-    usable = ratings.where(
+def usable_rows(ratings: DataFrame) -> DataFrame:
+    """Rows without NULL fields and with a rating on the star grid."""
+    return ratings.where(
         F.col("user_id").isNotNull()
         & F.col("item_id").isNotNull()
         & F.col("epoch_s").isNotNull()
         & on_star_grid("rating")
     )
-    return usable.groupBy(*RATING_COLS).agg(F.count(F.lit(1)).alias("k"))
+
+
+def usable_copies(ratings: DataFrame) -> DataFrame:
+    """Distinct usable rows with their number of stored copies k."""
+    return usable_rows(ratings).groupBy(*RATING_COLS).agg(F.count(F.lit(1)).alias("k"))
 
 
 def outcome_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ DISTINCT_RSD = 0.02
 def late_event_report(spark: SparkSession, data_dir: str, late_after_s: int = 3600) -> DataFrame:
     """How late feed events arrive, per UTC day of event time."""
     events = Study(spark, data_dir).table("rating_events")
-    copies = events.groupBy("event_id").agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = distinct_events(events).join(copies, "event_id")
+    first = F.min_by(F.struct("event_at", "received_at"), F.col("received_at")).alias("_first")
+    firsts = events.groupBy("event_id").agg(first, F.count(F.lit(1)).alias("_copies")).select("_first.*", "_copies")
     delay_us = F.unix_micros("received_at") - F.unix_micros("event_at")
     return firsts.groupBy(utc_date("event_at").alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),

@@ -9,7 +9,7 @@ from ..operators import summaries
 from ..operators.enrich import ENRICHED_COLS
 from ..operators.splits import OUTER_P, OUTER_SEED, cold_start_repair, stratified_holdout
 from ..operators.validate import outcome_counts, quarantine_rows
-from ..operators.validate import usable_copies
+from ..operators.validate import usable_rows
 from .study import Study
 
 
@@ -205,7 +205,7 @@ def item_stats_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def items_never_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog items with no usable rating."""
     study = Study(spark, data_dir)
-    return summaries.items_never_rated(study.movies, usable_copies(study.ratings))
+    return summaries.items_never_rated(study.movies, usable_rows(study.ratings))
 
 
 def unknown_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import clamp
 from ..operators import ingest as parse
-from ..operators.effects import EffectModel, attach
+from ..operators.effects import EffectModel, attach, attach_same
 from ..operators.joins import checked_broadcast
 from ..sources.tables import DELIVERY_LINES, RATING_EVENTS
 
@@ -150,7 +150,8 @@ def score_events(events: DataFrame, model: EffectModel, genres: DataFrame, year:
         "rating_year", F.lit(year).cast("int")
     )
     for name in model.effects:
-        rows = attach(rows, model.tables[name])
+        table = model.tables[name]
+        rows = attach_same(rows, table, year) if name == "year" else attach(rows, table)
     pred = F.lit(model.mu)
     for name in model.effects:
         pred = pred + F.col(f"b_{name}")
