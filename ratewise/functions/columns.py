@@ -27,19 +27,6 @@ def on_star_grid(rating: str | Column = "rating") -> Column:
     return col(rating).isin(STAR_GRID)
 
 
-def usable_fields(
-    user: str = "user_id", item: str = "item_id", rating: str = "rating", epoch: str = "epoch_s"
-) -> Column:
-    """No NULL field and a rating on the star grid."""
-    return (
-        col(user).isNotNull()
-        & col(item).isNotNull()
-        & col(epoch).isNotNull()
-        & col(rating).isNotNull()
-        & on_star_grid(rating)
-    )
-
-
 def rating_id(
     user: str = "user_id", item: str = "item_id", epoch: str = "epoch_s", rating: str = "rating"
 ) -> Column:
@@ -75,12 +62,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
-def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from `start` to `end` (zone-aware timestamps), rounded down."""
-    diff = F.unix_micros(col(end)) - F.unix_micros(col(start))
-    return F.floor(diff / F.lit(1_000_000)).cast("bigint")
-
-
 def epoch_floor_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 UTC of a zone-aware timestamp, rounded down."""
     return F.floor(F.unix_micros(col(ts)) / F.lit(1_000_000)).cast("bigint")
@@ -124,10 +105,3 @@ def parse_plain_decimal(text: str | Column) -> Column:
     """A plain decimal number such as '4', '4.0' or '4.50', else NULL."""
     t = col(text)
     return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), t.try_cast("double"))
-
-
-def rmse_or_null(sq_error: str | Column, prediction: str | Column) -> Column:
-    """Root mean squared error, NULL when any prediction is NULL."""
-    return F.when(
-        F.count_if(col(prediction).isNull()) > 0, F.lit(None).cast("double")
-    ).otherwise(F.sqrt(F.avg(col(sq_error))))

@@ -10,30 +10,30 @@ The model with every effect, lam >= 0:
     prediction = mu + b_item + b_user + b_genre + b_year, optionally clamped to [0.5, 5]
 
 Every model of the study is this one with fewer effects, lam = 0 or no clamp.  An effect
-table has one row per key and is fitted with one aggregation (map-side partial sums); the
-rows reach it through lookups of the earlier, already materialised effect tables.  The genre
-key is the whole genres string, and a NULL genres string is a key of its own that matches
-itself.
+table has one row per key.  An effect needs only sums over its key, so once an effect is
+fitted, the residuals are summed per combination of the keys still to come and stored: ratings
+are read for the first effect and joined with its table once, and each later step works on a
+smaller table.  Hot keys are summed up inside tasks first.  Effect tables are stored as well,
+so Spark knows their size in bytes and broadcasts small ones.  The genre key is the whole
+genres string, and a NULL genres string is a key of its own that matches itself.
 
 A prediction is NULL when any of its effects is missing (a key never seen while fitting); the
 RMSE of a set of predictions is NULL when any prediction is NULL, and `n_missing` says how
 many there were.
 
-`sweep` fits the model for a whole grid of lam values in the same passes: each effect table
-carries one column per lam, so the grid costs one aggregation per effect and one scoring pass
-instead of one full fit per value.
+`sweep` fits the model for a whole grid of lam values in the same passes: effect tables and
+residuals carry one column per lam.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import RATING_MAX, RATING_MIN, clamp
-from .joins import broadcast_limit
 
 # Effect name -> key column of the fitting rows.
 EFFECT_KEYS = {"item": "item_id", "user": "user_id", "genre": "genres", "year": "rating_year"}
@@ -57,10 +57,6 @@ def _check_lam(lam: float) -> None:
 class EffectTable:
     name: str
     df: DataFrame  # columns: k_<name>, n_<name>, b_<name> (or b_<name>_<j> in a sweep)
-    rows: int
-
-    def lookup(self) -> DataFrame:
-        return F.broadcast(self.df) if self.rows <= broadcast_limit(self.df) else self.df
 
 
 @dataclass
@@ -94,40 +90,77 @@ class EffectModel:
         return out
 
 
+def _same_key(table: EffectTable) -> Column:
+    key, looked_up = F.col(EFFECT_KEYS[table.name]), F.col(f"k_{table.name}")
+    return key.eqNullSafe(looked_up) if table.name in NULL_SAFE else key == looked_up
+
+
 def attach(rows: DataFrame, table: EffectTable) -> DataFrame:
     """Left-join one effect table to rows by its key (NULL-safe for genres)."""
-    key = EFFECT_KEYS[table.name]
-    look = table.lookup()
-    kcol = f"k_{table.name}"
-    if table.name in NULL_SAFE:
-        cond = F.col(key).eqNullSafe(F.col(kcol))
-    else:
-        cond = F.col(key) == F.col(kcol)
-    return rows.join(look, cond, "left").drop(kcol)
+    return rows.join(table.df, _same_key(table), "left").drop(f"k_{table.name}", f"n_{table.name}")
 
 
 def attach_same(rows: DataFrame, table: EffectTable, key: object) -> DataFrame:
     """Attach the effect of one key to all rows: it is looked up once, without a join."""
-    found = table.lookup().where(F.col(f"k_{table.name}") == F.lit(key)).select(f"b_{table.name}").first()
+    found = table.df.where(F.col(f"k_{table.name}") == F.lit(key)).select(f"b_{table.name}").first()
     return rows.withColumn(f"b_{table.name}", F.lit(found[0] if found else None).cast("double"))
 
 
-def _fit_one(
-    rows: DataFrame, name: str, residual: Column, lam: float, materialize: Materialize, tag: str
-) -> EffectTable:
-    key = EFFECT_KEYS[name]
-    table = (
-        rows.withColumn("_res", residual)
-        .groupBy(F.col(key).alias(f"k_{name}"))
-        .agg(F.count("_res").alias(f"n_{name}"), F.sum("_res").alias("_s"))
-        .select(
-            f"k_{name}",
-            F.col(f"n_{name}").cast("bigint").alias(f"n_{name}"),
-            (F.col("_s") / (F.col(f"n_{name}") + F.lit(float(lam)))).alias(f"b_{name}"),
+@dataclass
+class Residuals:
+    """What the effects fitted so far leave of the ratings, summed per combination of later keys.
+
+    `df` has the key columns of the effects in `keys`, the number of ratings `n` and one sum of
+    residuals per lam, `s` plus its suffix.
+    """
+
+    df: DataFrame
+    keys: list[str]
+    lams: dict[str, float]  # column suffix -> lam
+
+    @staticmethod
+    def of_ratings(rows: DataFrame, mu: float, keys: Sequence[str], lams: dict[str, float]) -> Residuals:
+        left = [(F.col("rating") - F.lit(mu)).alias(f"s{x}") for x in lams]
+        return Residuals(rows.select(*[EFFECT_KEYS[k] for k in keys], F.lit(1).alias("n"), *left), list(keys), lams)
+
+    def fit(self, name: str) -> DataFrame:
+        """The effect table of `name`."""
+        sums = self.df.groupBy(F.col(EFFECT_KEYS[name]).alias(f"k_{name}")).agg(
+            F.sum("n").cast("bigint").alias(f"n_{name}"), *[F.sum(f"s{x}").alias(f"s{x}") for x in self.lams]
         )
-    )
-    stored = materialize(table, f"{tag}effect_{name}")
-    return EffectTable(name, stored, stored.count())
+        values = [(F.col(f"s{x}") / (F.col(f"n_{name}") + F.lit(lam))).alias(f"b_{name}{x}") for x, lam in self.lams.items()]
+        return sums.select(f"k_{name}", f"n_{name}", *values)
+
+    def without(self, table: EffectTable) -> Residuals:
+        """The residuals that `table` leaves; ratings that it has no effect for are not counted."""
+        name, keys = table.name, [k for k in self.keys if k != table.name]
+        left = [F.sum(F.col(f"s{x}") - F.col("n") * F.col(f"b_{name}{x}")).alias(f"s{x}") for x in self.lams]
+        joined = self.df.join(table.df, _same_key(table))
+        return Residuals(joined.groupBy(*[EFFECT_KEYS[k] for k in keys]).agg(F.sum("n").alias("n"), *left), keys, self.lams)
+
+
+def _fit_in_order(
+    residuals: Residuals, effects: Sequence[str], materialize: Materialize, tag: str, known: dict, others: dict[str, Residuals]
+) -> dict[str, EffectTable]:
+    """Fit each effect on what the ones before leave, and store that once per effect.
+
+    `others` holds residuals of other rows for single effects.  `known` keeps tables and
+    residuals by the effects up to them, for later fits on the same rows.
+    """
+    tables: dict[str, EffectTable] = {}
+    for i, name in enumerate(effects):
+        done = tuple(effects[: i + 1])
+        if done not in known:
+            fitted = EffectTable(name, materialize(others.get(name, residuals).fit(name), f"{tag}effect_{name}"))
+            known[done] = [fitted, None]
+        tables[name] = known[done][0]
+        if i + 1 < len(effects):
+            if known[done][1] is None:
+                left = residuals.without(tables[name])
+                known[done][1] = replace(left, df=materialize(left.df, f"{tag}residuals_{name}"))
+            residuals = known[done][1]
+            others = {k: r.without(tables[name]) for k, r in others.items() if k in effects[i + 1 :]}
+    return tables
 
 
 def fit_effects(
@@ -142,8 +175,8 @@ def fit_effects(
     """Fit mu and the effects in order on `rows` (rating plus key columns).
 
     `fit_rows` replaces the fitting rows of single effects, e.g. {"genre": train_rows} fits the
-    genre effect on a subset while every other effect uses `rows`.  Residuals that are NULL
-    because an earlier effect is missing for the row are skipped and not counted.
+    genre effect on a subset while every other effect uses `rows`.  Ratings without an earlier
+    effect are skipped and not counted.
 
     `shared` is a dict kept by the caller for fits on the same rows: an effect table depends
     only on the effects before it and lam, so models that share a prefix of effects (item,
@@ -151,47 +184,19 @@ def fit_effects(
     """
     _check_lam(lam)
     fit_rows = fit_rows or {}
-    if fit_rows:
-        shared = None
-    if shared is not None and "mu" in shared:
-        mu, n = shared["mu"]
-    else:
+    keys = effects if shared is None or fit_rows else ALL_EFFECTS
+    shared = {} if shared is None or fit_rows else shared
+    if "mu" not in shared:
         stats = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mu")).first()
         if stats["mu"] is None:
             raise ValueError("no rows to fit")
-        mu, n = float(stats["mu"]), int(stats["n"])
-        if shared is not None:
-            shared["mu"] = (mu, n)
-    model = EffectModel(mu=mu, lam=float(lam), n=n, effects=list(effects))
-    if fit_rows:
-        for i, name in enumerate(effects):
-            source = fit_rows.get(name, rows)
-            for prev in effects[:i]:
-                source = attach(source, model.tables[prev])
-            residual = F.col("rating") - F.lit(mu)
-            for prev in effects[:i]:
-                residual = residual - F.col(f"b_{prev}")
-            model.tables[name] = _fit_one(source, name, residual, lam, materialize, tag)
-        return model
-    # Carry the residual forward: each effect is fitted on the residual left by the earlier
-    # ones.  When an effect table is too large to broadcast, the rows with their updated
-    # residual are materialised, so the next fits do not repeat its shuffle join.
-    current = rows.withColumn("_res", F.col("rating") - F.lit(mu))
-    for i, name in enumerate(effects):
-        key = (tuple(effects[: i + 1]), float(lam))
-        if shared is not None and key in shared:
-            model.tables[name] = shared[key]
-        else:
-            model.tables[name] = _fit_one(current, name, F.col("_res"), lam, materialize, tag)
-            if shared is not None:
-                shared[key] = model.tables[name]
-        if i + 1 < len(effects):
-            table = model.tables[name]
-            current = attach(current, table).withColumn("_res", F.col("_res") - F.col(f"b_{name}"))
-            current = current.drop(f"b_{name}", f"n_{name}")
-            if table.rows > broadcast_limit(table.df):
-                current = materialize(current, f"{tag}residual_{name}")
-    return model
+        shared["mu"] = (float(stats["mu"]), int(stats["n"]))
+    mu, n = shared["mu"]
+    lams = {"": float(lam)}
+    others = {name: Residuals.of_ratings(other, mu, effects, lams) for name, other in fit_rows.items()}
+    known = shared.setdefault(float(lam), {})
+    tables = _fit_in_order(Residuals.of_ratings(rows, mu, keys, lams), effects, materialize, tag, known, others)
+    return EffectModel(mu=mu, lam=float(lam), n=n, effects=list(effects), tables=tables)
 
 
 def score(rows: DataFrame, model: EffectModel, clamped: bool = True) -> DataFrame:
@@ -204,9 +209,7 @@ def score(rows: DataFrame, model: EffectModel, clamped: bool = True) -> DataFram
         pred = pred + F.col(f"b_{name}")
     if clamped:
         pred = clamp(pred, RATING_MIN, RATING_MAX)
-    return out.withColumn("prediction", pred).drop(*[f"b_{n}" for n in model.effects]).drop(
-        *[f"n_{n}" for n in model.effects]
-    )
+    return out.withColumn("prediction", pred).drop(*[f"b_{n}" for n in model.effects])
 
 
 def rmse_summary(scored: DataFrame) -> DataFrame:
@@ -225,10 +228,6 @@ def rmse_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def mean_only_summary(test: DataFrame, mu: float) -> DataFrame:
-    return rmse_summary(test.withColumn("prediction", F.lit(mu)))
-
-
 # ---------------------------------------------------------------------------------- sweep
 def default_grid() -> list[float]:
     """lam = 0, 0.5, 1, ..., 10."""
@@ -243,7 +242,6 @@ def sweep(
     clamped: bool = True,
     materialize: Materialize = checkpoint_materialize,
     tag: str = "sweep_",
-    chunk: int = 32,
 ) -> DataFrame:
     """Test RMSE for every lam of the grid, fitted on `train`: (lam, rmse, n_missing)."""
     lams = list(default_grid() if lams is None else lams)
@@ -252,78 +250,28 @@ def sweep(
     mu = train.agg(F.avg("rating")).first()[0]
     if mu is None:
         raise ValueError("no rows to fit")
-    mu = float(mu)
-    parts = []
-    for start in range(0, len(lams), chunk):
-        parts.append(
-            _sweep_chunk(train, test, effects, lams[start : start + chunk], mu, clamped, materialize, f"{tag}{start}_")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _sweep_chunk(train, test, effects, lams, mu, clamped, materialize, tag) -> DataFrame:
-    m = len(lams)
-    tables: dict[str, EffectTable] = {}
-
-    def resid(j: int, upto: int) -> Column:
-        r = F.col("rating") - F.lit(mu)
-        for prev in effects[:upto]:
-            r = r - F.col(f"b_{prev}_{j}")
-        return r
-
-    for i, name in enumerate(effects):
-        key = EFFECT_KEYS[name]
-        source = train
-        for prev in effects[:i]:
-            source = _attach_wide(source, tables[prev])
-        if i == 0:
-            sums = [F.sum(F.col("rating") - F.lit(mu)).alias("_s")]
-        else:
-            sums = [F.sum(resid(j, i)).alias(f"_s_{j}") for j in range(m)]
-        agg = source.groupBy(F.col(key).alias(f"k_{name}")).agg(
-            F.count(F.lit(1)).alias(f"n_{name}"), *sums
-        )
-        cols = [f"k_{name}", F.col(f"n_{name}").cast("bigint").alias(f"n_{name}")]
-        for j, lam in enumerate(lams):
-            s = F.col("_s") if i == 0 else F.col(f"_s_{j}")
-            cols.append((s / (F.col(f"n_{name}") + F.lit(float(lam)))).alias(f"b_{name}_{j}"))
-        stored = materialize(agg.select(*cols), f"{tag}effect_{name}")
-        tables[name] = EffectTable(name, stored, stored.count())
+    columns = {f"_{j}": float(lam) for j, lam in enumerate(lams)}
+    tables = _fit_in_order(Residuals.of_ratings(train, mu, effects, columns), effects, materialize, tag, {}, {})
 
     scored = test
     for name in effects:
-        scored = _attach_wide(scored, tables[name])
+        scored = attach(scored, tables[name])
     missing = F.lit(False)
     for name in effects:
         missing = missing | F.col(f"b_{name}_0").isNull()
     aggs = [F.count_if(missing).cast("bigint").alias("n_missing")]
-    for j in range(m):
+    for x in columns:
         p: Column = F.lit(mu)
         for name in effects:
-            p = p + F.col(f"b_{name}_{j}")
+            p = p + F.col(f"b_{name}{x}")
         if clamped:
             p = clamp(p)
         e = p - F.col("rating")
-        aggs.append(F.sqrt(F.avg(e * e)).alias(f"_r_{j}"))
-    wide = scored.agg(*aggs)
-    stack = ", ".join(f"CAST({float(lam)!r} AS DOUBLE), _r_{j}" for j, lam in enumerate(lams))
-    long = wide.selectExpr("n_missing", f"stack({m}, {stack}) AS (lam, _rmse)")
+        aggs.append(F.sqrt(F.avg(e * e)).alias(f"_r{x}"))
+    stack = ", ".join(f"CAST({lam!r} AS DOUBLE), _r{x}" for x, lam in columns.items())
+    long = scored.agg(*aggs).selectExpr("n_missing", f"stack({len(columns)}, {stack}) AS (lam, _rmse)")
     return long.select(
         "lam",
         F.when(F.col("n_missing") > 0, F.lit(None).cast("double")).otherwise(F.col("_rmse")).alias("rmse"),
         "n_missing",
     )
-
-
-def _attach_wide(rows: DataFrame, table: EffectTable) -> DataFrame:
-    key = EFFECT_KEYS[table.name]
-    look = table.lookup()
-    kcol = f"k_{table.name}"
-    if table.name in NULL_SAFE:
-        cond = F.col(key).eqNullSafe(F.col(kcol))
-    else:
-        cond = F.col(key) == F.col(kcol)
-    return rows.join(look, cond, "left").drop(kcol, f"n_{table.name}")

@@ -2,8 +2,7 @@
 
 Each distinct usable rating gets a stable `rating_id`, its UTC time as a zone-less
 timestamp, the UTC year it was given and the item's title and genres (NULL when the item is
-not in the catalog).  The catalog join is a left join, broadcast when the catalog is small
-enough and a skew-aware sort-merge join otherwise.
+not in the catalog).
 """
 
 from __future__ import annotations
@@ -12,38 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import ntz_from_epoch, rating_id
-from .joins import checked_broadcast
 from .validate import valid_ratings
 
-ENRICHED_COLS = [
-    "rating_id",
-    "user_id",
-    "item_id",
-    "rating",
-    "rated_at",
-    "rating_year",
-    "title",
-    "genres",
-]
+#: Columns of a rating itself; title and genres come from the catalog.
+RATING_COLS = ["rating_id", "user_id", "item_id", "rating", "rated_at", "rating_year"]
+ENRICHED_COLS = [*RATING_COLS, "title", "genres"]
+
+
+def add_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add title and genres, NULL for items that are not in the catalog."""
+    return ratings.join(movies.select("item_id", "title", "genres"), "item_id", "left")
 
 
 def enrich(valid: DataFrame, movies: DataFrame) -> DataFrame:
-    """Join distinct usable ratings to the catalog and derive id, time and year."""
-    catalog = checked_broadcast(movies.select("item_id", "title", "genres"))
+    """Derive id, time and year of distinct usable ratings and join them to the catalog."""
     rated_at = ntz_from_epoch("epoch_s")
-    return (
-        valid.join(catalog, "item_id", "left")
-        .select(
+    return add_titles(
+        valid.select(
             rating_id().alias("rating_id"),
             "user_id",
             "item_id",
             "rating",
             rated_at.alias("rated_at"),
             F.year(rated_at).cast("int").alias("rating_year"),
-            "title",
-            "genres",
-        )
-    )
+        ),
+        movies,
+    ).select(*ENRICHED_COLS)
 
 
 def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:

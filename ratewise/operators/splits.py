@@ -3,18 +3,15 @@
 Strata
     The breaks are the distinct exact 0/25/50/75/100% quantiles of the rating (linear
     interpolation between order statistics).  A row's stratum is the number of interior breaks
-    strictly below its rating.  Ratings are a discrete label, so the quantiles come from a
-    histogram of rating values: one aggregation whose result has one row per distinct value.
+    strictly below its rating.  Ratings are a discrete label: Spark counts them per value.
 
 Holdout
-    Within a stratum of n rows, rows are ordered by md5(seed ':' rating_id), then rating_id,
-    and the first ceil(n * p) are held out.  A global sort per stratum would send a quarter of
-    the data to one task, so instead rows are bucketed by a hex prefix of the hash, buckets are
-    counted (a small table), and a running total over the bucket counts finds, per stratum, the
-    one boundary bucket that holds the quota's edge.  Only that bucket is ranked with a window,
-    to find the last held row (hash, rating_id) of the stratum; a row is then held when it sorts
-    at or before that cut, a plain column expression with no shuffle.  The prefix length grows
-    with the data so the boundary bucket stays small.  The result is exact and independent of
+    Within a stratum of n rows, rows are ordered by md5(seed ':' rating_id), and the first
+    ceil(n * p) are held out.  A global sort per stratum would send a quarter of the data to one
+    task.  Instead the end of the quota is found digit by digit: rows are counted by the first
+    hex digits of their hash, which gives the one bucket where the quota ends, and then only that
+    bucket is counted by its next digits.  A row is held when its hash sorts below the end, a
+    plain column expression with no shuffle.  The result is exact and independent of
     partitioning and row order.
 
 Repair
@@ -30,13 +27,14 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
-MAX_LABEL_LEVELS = 100_000
-BOUNDARY_BUCKET_ROWS = 50_000
+HASH_DIGITS = 32
+#: Hex digits of the hash that one counting step adds.
+DIGITS = 3
 
 
 @dataclass
@@ -64,32 +62,6 @@ class Strata:
         return sum(self.counts.values())
 
 
-def exact_quantiles(hist: list[tuple[float, int]], probs=QUANTILE_PROBS) -> list[float]:
-    """Exact quantiles with linear interpolation from a (value, count) histogram."""
-    hist = sorted(hist)
-    n = sum(c for _, c in hist)
-    cum = []
-    run = 0
-    for v, c in hist:
-        run += c
-        cum.append((run, v))
-
-    def order_stat(j: int) -> float:
-        for upto, v in cum:
-            if j < upto:
-                return v
-        return cum[-1][1]
-
-    out = []
-    for p in probs:
-        pos = (n - 1) * p
-        lo = math.floor(pos)
-        hi = math.ceil(pos)
-        x_lo, x_hi = order_stat(lo), order_stat(hi)
-        out.append(x_lo + (pos - lo) * (x_hi - x_lo))
-    return out
-
-
 def stratum_column(label: str, interior: list[float]) -> Column:
     """Number of interior breaks strictly below the label."""
     expr: Column = F.lit(0)
@@ -99,43 +71,48 @@ def stratum_column(label: str, interior: list[float]) -> Column:
 
 
 def rating_strata(df: DataFrame, label: str = "rating") -> Strata:
-    """Compute breaks and per-stratum sizes from one histogram of the label."""
-    rows = (
+    """Breaks of the label, and size and range of every stratum."""
+    quantiles = df.agg(F.percentile(label, F.array(*map(F.lit, QUANTILE_PROBS)))).first()[0]
+    strata = Strata(breaks=sorted(set(quantiles or [])))
+    sizes = (
         df.where(F.col(label).isNotNull())
-        .groupBy(label)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(MAX_LABEL_LEVELS + 1)
-        .collect()
+        .groupBy(stratum_column(label, strata.interior).alias("stratum"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(label).alias("low"), F.max(label).alias("high"))
     )
-    if len(rows) > MAX_LABEL_LEVELS:
-        raise ValueError(f"stratification needs a discrete label; {label} has too many values")
-    if not rows:
-        return Strata(breaks=[])
-    hist = [(float(r[label]), int(r["n"])) for r in rows]
-    breaks = sorted(set(exact_quantiles(hist)))
-    strata = Strata(breaks=breaks)
-    interior = strata.interior
-    for v, c in hist:
-        s = sum(1 for b in interior if v > b)
-        strata.counts[s] = strata.counts.get(s, 0) + c
-        strata.min_label[s] = min(strata.min_label.get(s, v), v)
-        strata.max_label[s] = max(strata.max_label.get(s, v), v)
+    for r in sizes.collect():
+        strata.counts[r.stratum], strata.min_label[r.stratum], strata.max_label[r.stratum] = r.n, r.low, r.high
     return strata
 
 
-def _prefix_length(largest: int) -> int:
-    if largest <= BOUNDARY_BUCKET_ROWS * 256:
-        return 2
-    return min(32, math.ceil(math.log(largest / BOUNDARY_BUCKET_ROWS, 16)))
+def _case(stratum: Column, values: dict[int, str]) -> Column:
+    """The value of the row's stratum, NULL if it has none."""
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[stratum]
+
 
+def _quota_ends(hashed: DataFrame, quota: dict[int, int]) -> dict[int, str]:
+    """For each stratum, the hash prefix up to which rows fill its quota.
 
-def _case(stratum: Column, values: dict[int, object], default=None) -> Column:
-    expr = None
-    for s, v in sorted(values.items()):
-        expr = F.when(stratum == s, F.lit(v)) if expr is None else expr.when(stratum == s, F.lit(v))
-    if expr is None:
-        return F.lit(default)
-    return expr.otherwise(F.lit(default))
+    Each step counts at most 16**DIGITS buckets per stratum, and the next one reads only rows
+    of the bucket where the quota ends.
+    """
+    ends: dict[int, str] = {}
+    within, need = {s: "" for s in quota}, dict(quota)
+    for known in range(0, HASH_DIGITS, DIGITS):
+        open_ = {s: prefix for s, prefix in within.items() if s not in ends}
+        if not open_:
+            break
+        rows = hashed.where(F.substring("_h", 1, known) == _case(F.col("stratum"), open_))
+        buckets = rows.groupBy("stratum", F.substring("_h", 1, known + DIGITS).alias("prefix")).agg(F.count(F.lit(1)).alias("n"))
+        for r in sorted(buckets.collect()):
+            if r.stratum in ends or within[r.stratum] != open_[r.stratum]:
+                continue
+            if r.n < need[r.stratum]:
+                need[r.stratum] -= r.n
+            elif r.n == need[r.stratum] or known + DIGITS >= HASH_DIGITS:
+                ends[r.stratum] = r.prefix
+            else:
+                within[r.stratum] = r.prefix
+    return ends
 
 
 def stratified_holdout(
@@ -146,52 +123,22 @@ def stratified_holdout(
     label: str = "rating",
     strata: Strata | None = None,
 ) -> tuple[DataFrame, Strata]:
-    """Add `stratum` and `held`: the first ceil(n*p) rows per stratum in seeded hash order."""
+    """Add `stratum` and `held`: the first ceil(n*p) rows per stratum in seeded hash order.
+
+    `key` is unique; rows that share one are held together.
+    """
     if not 0 < p <= 1:
         raise ValueError("p must be in (0, 1]")
     strata = strata or rating_strata(df, label)
     stratum = stratum_column(label, strata.interior)
     if not strata.counts:
         return df.withColumn("stratum", stratum).withColumn("held", F.lit(False)), strata
-    width = _prefix_length(max(strata.counts.values()))
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
-    hashed = (
-        df.withColumn("stratum", stratum)
-        .withColumn("_h", digest)
-        .withColumn("_pre", F.substring("_h", 1, width))
-    )
-    quota = {s: strata.quota(s, p) for s in strata.counts}
-    running = Window.partitionBy("stratum").orderBy("_pre").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    buckets = (
-        hashed.groupBy("stratum", "_pre")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_cum", F.sum("_c").over(running))
-        .withColumn("_k", _case(F.col("stratum"), quota, 0))
-    )
-    edges = (
-        buckets.where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_cum") >= F.col("_k")))
-        .select("stratum", "_pre", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_need"))
-        .collect()
-    )
-    edge_prefix = {int(r["stratum"]): r["_pre"] for r in edges}
-    edge_need = {int(r["stratum"]): int(r["_need"]) for r in edges}
-    s_col = F.col("stratum")
-    # The last held row of each stratum: rank only the rows of its boundary bucket.
-    order = Window.partitionBy("stratum").orderBy("_h", key)
-    cut_rows = (
-        hashed.where(F.col("_pre") == _case(s_col, edge_prefix, ""))
-        .withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") == _case(s_col, edge_need, 0))
-        .select("stratum", "_h", key)
-        .collect()
-    )
-    cut_hash = {int(r["stratum"]): r["_h"] for r in cut_rows}
-    cut_key = {int(r["stratum"]): r[key] for r in cut_rows}
-    h_cut, k_cut = _case(s_col, cut_hash, ""), _case(s_col, cut_key, "")
-    held = (F.col("_h") < h_cut) | ((F.col("_h") == h_cut) & (F.col(key) <= k_cut))
-    return hashed.withColumn("held", held).drop("_h", "_pre"), strata
+    hashed = df.withColumn("stratum", stratum).withColumn("_h", digest)
+    ends = _quota_ends(hashed.select("stratum", "_h"), {s: strata.quota(s, p) for s in strata.counts})
+    # "~" sorts after every digit, so all hashes that begin with the last prefix are held.
+    held = F.col("_h") < _case(F.col("stratum"), {s: prefix + "~" for s, prefix in ends.items()})
+    return hashed.withColumn("held", held).drop("_h"), strata
 
 
 def cold_start_repair(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_from_ntz, magnitude_bucket, ntz_from_epoch, std_error, utc_year
-from .joins import checked_broadcast
 from .quantiles import column_stats, exact_quantiles
 from .ranking import global_rank
 
@@ -135,7 +134,7 @@ def items_never_rated(movies: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def unknown_item_ratings(valid: DataFrame, movies: DataFrame) -> DataFrame:
-    catalog = checked_broadcast(movies.select("item_id").distinct())
+    catalog = movies.select("item_id").distinct()
     unknown = valid.join(catalog, "item_id", "left_anti")
     return unknown.groupBy("item_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),

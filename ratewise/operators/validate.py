@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import on_star_grid
-from .joins import checked_broadcast
 
 RATING_COLS = ["user_id", "item_id", "rating", "epoch_s"]
 
@@ -69,7 +68,7 @@ def outcome_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     copies = usable_copies(ratings)
-    catalog = checked_broadcast(movies.select("item_id").distinct().withColumn("known", F.lit(True)))
+    catalog = movies.select("item_id").distinct().withColumn("known", F.lit(True))
     firsts = (
         copies.join(catalog, "item_id", "left")
         .groupBy(F.when(F.col("known"), F.lit("ok")).otherwise(F.lit("unknown_item")).alias("outcome"))

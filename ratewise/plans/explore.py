@@ -34,12 +34,11 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------- splits
 def outer_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stratified, repaired 10% validation holdout: (rating_id, split)."""
-    study = Study(spark, data_dir)
-    table = study.outer.table
-    study.store.write(table.where(F.col("split") == "dev").select(*ENRICHED_COLS), "dev")
-    study.store.write(table.where(F.col("split") == "validation").select(*ENRICHED_COLS), "validation")
-    return table.select("rating_id", "split")
+    """Stratified, repaired 10% validation holdout: (rating_id, split).
+
+    The stored table has one partition for dev and one for validation.
+    """
+    return Study(spark, data_dir).outer.table.select("rating_id", "split")
 
 
 def nested_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.effects import ALL_EFFECTS, EffectModel, EffectTable, fit_effects
-from ..operators.enrich import ENRICHED_COLS, enrich
+from ..operators.enrich import ENRICHED_COLS, RATING_COLS, add_titles, enrich
 from ..operators.splits import (
     INNER_P,
     INNER_SEED,
@@ -92,9 +92,11 @@ class Study:
 
     @cached_property
     def outer(self) -> SplitLevelInfo:
+        """Every rating labelled dev or validation, stored without titles, one partition per label."""
+
         def build() -> DataFrame:
             labeled, _ = split_level(
-                self.enriched,
+                self.enriched.select(*RATING_COLS),
                 OUTER_P,
                 OUTER_SEED,
                 "validation",
@@ -104,13 +106,13 @@ class Study:
             )
             return labeled
 
-        stored = self.store.reuse_or_write("split_outer", self.inputs_digest, build)
+        stored = self.store.reuse_or_write("split_outer", self.inputs_digest, build, ["split"])
         self._unpersist()
         return SplitLevelInfo("outer", OUTER_P, self.outer_strata, stored)
 
     @cached_property
     def _outer_dev(self) -> DataFrame:
-        return self.outer.table.where(F.col("split") == "dev").select(*ENRICHED_COLS)
+        return self.outer.table.where(F.col("split") == "dev").select(*RATING_COLS)
 
     @cached_property
     def inner_strata(self) -> Strata:
@@ -123,10 +125,11 @@ class Study:
         The stored table also keeps `stratum`, `held` and `moved` of the level that decided
         each row's split (the outer level for validation rows, the inner level otherwise).
         """
-        cols = [*ENRICHED_COLS, "stratum", "held", "moved", "split"]
+        labels = ["stratum", "held", "moved", "split"]
+        cols = [*ENRICHED_COLS, *labels]
 
         def build() -> DataFrame:
-            validation = self.outer.table.where(F.col("split") == "validation").select(*cols)
+            validation = self.outer.table.where(F.col("split") == "validation").select(*RATING_COLS, *labels)
             inner, _ = split_level(
                 self._outer_dev,
                 INNER_P,
@@ -136,7 +139,8 @@ class Study:
                 strata=self.inner_strata,
                 persisted=self._persisted,
             )
-            return validation.unionByName(inner.select(*cols))
+            both = validation.unionByName(inner.select(*RATING_COLS, *labels))
+            return add_titles(both, self.movies).select(*cols)
 
         stored = self.store.reuse_or_write("nested_split", self.inputs_digest, build, ["split"])
         self._unpersist()
@@ -206,13 +210,11 @@ class Study:
             effects = [e for e in str(mean["effects"]).split(",") if e]
             model = EffectModel(mu=float(mean["value"]), lam=float(mean["lam"]), n=int(mean["n"]), effects=effects)
             for eff in effects:
-                table = store.read(f"{name}_{eff}")
-                model.tables[eff] = EffectTable(eff, table, table.count())
+                model.tables[eff] = EffectTable(eff, store.read(f"{name}_{eff}"))
             return model
         model = fit()
         for eff in model.effects:
-            table = store.write(model.tables[eff].df, f"{name}_{eff}")
-            model.tables[eff] = EffectTable(eff, table, model.tables[eff].rows)
+            model.tables[eff] = EffectTable(eff, store.write(model.tables[eff].df, f"{name}_{eff}"))
         mean = self.spark.createDataFrame(
             [(model.mu, model.lam, model.n, ",".join(model.effects))],
             "value double, lam double, n bigint, effects string",

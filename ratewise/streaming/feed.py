@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from ..functions.columns import clamp
 from ..operators import ingest as parse
 from ..operators.effects import EffectModel, attach, attach_same
-from ..operators.joins import checked_broadcast
 from ..sources.tables import DELIVERY_LINES, RATING_EVENTS
 
 
@@ -146,7 +145,7 @@ def run_event_time_windows(
 # ------------------------------------------------------------------------ scoring
 def score_events(events: DataFrame, model: EffectModel, genres: DataFrame, year: int | None) -> DataFrame:
     """Predict the rating of distinct events with a fitted model; withdrawals have no error."""
-    rows = events.join(checked_broadcast(genres), "item_id", "left").withColumn(
+    rows = events.join(genres, "item_id", "left").withColumn(
         "rating_year", F.lit(year).cast("int")
     )
     for name in model.effects:

@@ -154,13 +154,29 @@ def test_unrated_pairs_of_tiny_catalog(spark, train):
     assert not rated & {(r["user_id"], r["item_id"]) for r in pairs}
 
 
-def test_large_table_path_gives_same_values(spark, train, test):
-    """With broadcasts disabled, effects go through shuffle joins and stored residuals."""
-    spark.conf.set("spark.ratewise.broadcastRows", "0")
+def test_tables_too_large_to_broadcast_give_same_values(spark, train, test):
+    """With broadcasts disabled, effects go through shuffle joins."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in names:
+        spark.conf.set(name, "-1")
     try:
         model = fit_effects(train, lam=1.0, materialize=keep)
         assert math.isclose(rmse(rmse_summary(score(test, model, clamped=True))), 0.400193, abs_tol=1e-6)
         plan = score(test, model)._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" not in plan
     finally:
-        spark.conf.unset("spark.ratewise.broadcastRows")
+        for name in names:
+            spark.conf.unset(name)
+
+
+def test_effect_fitted_on_other_rows(train):
+    """The genre effect of two users' ratings only, on what item and user effects leave."""
+    some = train.where("user_id <= 2")
+    model = fit_effects(train, lam=1.0, materialize=keep, fit_rows={"genre": some})
+    item, user, genre = (effect_values(model, n) for n in ("item", "user", "genre"))
+    want = {}
+    for r in some.collect():
+        want.setdefault(r.genres, []).append(r.rating - model.mu - item[r.item_id] - user[r.user_id])
+    assert genre.keys() == want.keys()
+    for k, left in want.items():
+        assert math.isclose(genre[k], sum(left) / (len(left) + 1), abs_tol=1e-12)
