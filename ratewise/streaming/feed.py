@@ -5,10 +5,9 @@ in a checkpoint folder and writes to a sink folder.  Jobs run with an `available
 they consume everything that has landed, then stop, so they can be scheduled like batch
 jobs; running one again resumes from its checkpoint and processes only new files.
 
-Sinks are exactly-once.  File sinks keep a commit log, and `foreachBatch` sinks write each
-micro-batch to its own `batch_id=<n>` partition with overwrite, so a micro-batch replayed
-after a failure replaces its own output instead of adding to it.  Tables kept by key
-("upsert") are logs of changed rows; `current_rows` reads the newest row of every key.
+Sinks are logs of changed rows, one `batch_id=<n>` partition per micro-batch, and `current_rows`
+reads the newest row of every key.  So results are exactly-once: a micro-batch replayed after a
+failure adds rows that equal its first ones, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -40,7 +39,7 @@ def _run(writer, checkpoint: str) -> None:
 
 def _batch_log_writer(sink: str, change=lambda batch: batch):
     def write(batch: DataFrame, batch_id: int) -> None:
-        change(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        change(batch).write.mode("append").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
 
