@@ -16,7 +16,8 @@ task: places are first compared inside salted groups, and only the earliest plac
 group goes on to the comparison across groups.
 
 Whole texts that an earlier document also has are found by one hash each, so large groups of
-copies send no windows.  Hashes have 64 bits; equal hashes count as equal runs.
+copies send no windows.  A long line says enough to be a repeat by itself, whatever stands
+around it, so it is compared on its own as well.  Hashes have 64 bits; equal hashes count as equal runs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ from ratewise.llm.tables import pack, schema_of, unpack
 from ratewise.llm.words import LINE, SPACED, Words, find_words, pieces, run_hashes, window_minima
 
 SALTS = 32
+#: Rows about a whole text have this start.
+WHOLE = -1
+#: Starts of lines that are compared on their own count from here, in the same order.
+ALONE = -(1 << 31)
 
 
 def compare_places(rows: DataFrame) -> DataFrame:
@@ -61,11 +66,24 @@ def _whole_hashes(words: Words, hashes: np.ndarray) -> np.ndarray:
     return sums[words.first[1:]] - sums[words.first[:-1]]
 
 
-def _rows(unit: np.ndarray, window: int, before: int | None, length: int, every: bool):
+def _word_counts(lines: Words) -> np.ndarray:
+    """Number of words of each line; Chinese characters and kana, written without spaces, are words."""
+    inside = SPACED[lines.data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[lines.starts] = inside[lines.starts]
+    begins |= (lines.data >= 0xE3) & (lines.data <= 0xE9)
+    sums = np.zeros(len(begins) + 1, dtype=np.int64)
+    np.cumsum(begins, out=sums[1:])
+    return sums[lines.ends] - sums[lines.starts]
+
+
+def _rows(unit: np.ndarray, window: int, before: int | None, length: int, every: bool, alone: int | None = None):
     """Function from batches of texts to the runs of `length` that stand for their windows.
 
     `before` is the previous length, whose surviving run hashes come in column `runs`.
     With `every`, each window gives a row; else windows in a row that share a run give one.
+    At the first length, lines of at least `alone` words give one more row each.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +113,12 @@ def _rows(unit: np.ndarray, window: int, before: int | None, length: int, every:
                     long = np.flatnonzero(words.counts >= window)
                     of = np.concatenate([of, long])
                     runs = np.concatenate([runs, _whole_hashes(words, hashes)[long]])
-                    start = np.concatenate([start, np.full(len(long), -1)])
+                    start = np.concatenate([start, np.full(len(long), WHOLE)])
+                    if alone is not None:
+                        long = np.flatnonzero(_word_counts(words) >= alone)
+                        of = np.concatenate([of, text[long]])
+                        runs = np.concatenate([runs, ~hashes[long]])  # not to meet the runs of windows
+                        start = np.concatenate([start, long - words.first[text[long]] + ALONE])
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc").take(pa.array(of)), pa.array(runs.view(np.int64)), pa.array(start, pa.int32())],
                     ["doc", "hash", "start"],
@@ -105,7 +128,7 @@ def _rows(unit: np.ndarray, window: int, before: int | None, length: int, every:
 
 
 def _cut(unit: np.ndarray, window: int, joiner: int, keep_whole: bool):
-    """Function from texts and their repeated windows to the texts without them.
+    """Function from texts, their repeated windows and lines to the texts without them.
 
     With `keep_whole`, texts that lose nothing stay as they are.
     """
@@ -114,12 +137,13 @@ def _cut(unit: np.ndarray, window: int, joiner: int, keep_whole: bool):
         for batch in batches:
             for piece in pieces(batch, "text"):
                 words = find_words(piece.column("text"), unit)
-                starts = piece.column("starts")
-                per_text = pa.compute.fill_null(pa.compute.list_value_length(starts), 0).to_numpy(zero_copy_only=False)
-                at = starts.flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], per_text)
-                at = at[at + window <= np.repeat(words.first[1:], per_text)]
                 size = len(words.starts) + 1
-                edges = np.bincount(at, minlength=size) - np.bincount(at + window, minlength=size)
+                edges = np.zeros(size, dtype=np.int64)
+                for starts, length in ((piece.column("starts"), window), (piece.column("alone"), 1)):
+                    per_text = pa.compute.fill_null(pa.compute.list_value_length(starts), 0).to_numpy(zero_copy_only=False)
+                    at = starts.flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], per_text)
+                    at = at[at + length <= np.repeat(words.first[1:], per_text)]
+                    edges += np.bincount(at, minlength=size) - np.bincount(at + length, minlength=size)
                 copy = pa.compute.fill_null(piece.column("copy"), False).to_numpy(zero_copy_only=False)
                 removed = (np.cumsum(edges)[: len(words.starts)] > 0) | (copy & (words.counts >= window))[words.text_of()]
                 lost = np.zeros(len(removed) + 1, dtype=np.int64)
@@ -164,30 +188,36 @@ def cut_repeats(
     lines: bool,
     key: str = "doc_id",
     text: str = "text",
+    alone: int | None = None,
 ) -> DataFrame:
     """`row`, the `text` that is left, `n_units` and `n_removed` of every row of `docs`.
 
     `shorter` lists the run lengths below `window` that windows are judged on first.  Places
     are ordered by key.  With `lines`, units are lines: places are ordered by position too, so
-    that repeats inside one text count, and texts that lose nothing stay as they are.  Rows
-    without a key take no part.
+    that repeats inside one text count, and texts that lose nothing stay as they are.  Lines of
+    at least `alone` words are also cut if just they are repeated.  Rows without a key take no
+    part.
     """
     packed = pack(docs, key, text)
     doc_type = dict(packed.dtypes)["doc"]
     place = F.struct("doc", "start") if lines else F.col("doc")
     found, before = packed.where("doc is not null"), None
     for length in shorter:
-        rows = found.mapInArrow(_rows(unit, window, before, length, lines), f"doc {doc_type}, hash bigint, start int")
-        whole = F.col("start") < 0
+        rows = found.mapInArrow(_rows(unit, window, before, length, lines, alone), f"doc {doc_type}, hash bigint, start int")
+        window_run, line = F.col("start") >= 0, F.col("start") < WHOLE
         runs = (
             compare_places(rows.withColumn("place", place))
-            .where((whole & F.col("later")) | (~whole & F.col("shared")))
+            .where(F.when(window_run, F.col("shared")).otherwise(F.col("later")))
             .groupBy("doc")
-            .agg(F.collect_set(F.when(~whole, F.col("hash"))).alias("runs"), F.max(whole).alias("copy"))
+            .agg(
+                F.collect_set(F.when(window_run, F.col("hash"))).alias("runs"),
+                F.max(F.col("start") == WHOLE).alias("copy"),
+                F.collect_list(F.when(line, F.col("start") - F.lit(ALONE))).alias("alone"),
+            )
         )
         if before is not None:
-            runs = runs.drop("copy").join(copies, "doc", "full")
-        copies = runs.select("doc", "copy")
+            runs = runs.drop("copy", "alone").join(decided, "doc", "full")
+        decided = runs.select("doc", "copy", "alone")
         found, before = packed.join(runs, "doc", "left"), length
     rows = found.mapInArrow(_rows(unit, window, before, window, True), f"doc {doc_type}, hash bigint, start int")
     repeated = compare_places(rows.withColumn("place", place)).where("later")
@@ -213,9 +243,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
     return unpack(cut, docs, {text: F.col("text"), "n_words": F.col("n_units"), "n_removed": F.col("n_removed")})
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, key: str = "doc_id", text: str = "text", min_words: int = 10
+) -> DataFrame:
     """`docs` without runs of at least `min_lines` lines that already occur at an earlier place.
 
+    A line of at least `min_words` words is a run by itself.  Shorter lines, such as greetings or
+    closing brackets, repeat by chance and need company.
+
     The smallest line hash of every `min_lines` lines is their fingerprint, so each repeated
     run of that many lines shares one.  Where fingerprints meet, the runs around them are
     compared in both directions, and every line of a repeated run is removed but for its
@@ -225,5 +260,5 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, key: str = "doc_i
     lose nothing stay as they are; null stays null.  A text may end up empty.  Rows that
     share a key are versions of one document; rows without a key stay as they are.
     """
-    cut = cut_repeats(docs, LINE, min_lines, [1], True, key, text)
+    cut = cut_repeats(docs, LINE, min_lines, [1], True, key, text, min_words)
     return unpack(cut, docs, {text: F.col("text"), "n_lines": F.col("n_units"), "n_removed": F.col("n_removed")})

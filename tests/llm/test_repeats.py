@@ -73,6 +73,18 @@ def test_lines_equal_a_plain_loop(spark):
         assert got == lines_left(docs, window)
 
 
+def test_long_lines_repeat_between_unique_neighbours(spark):
+    long, kana = " ".join(f"word{i}" for i in range(10)), "同じ文がここにもあります"
+    short = long.rpartition(" ")[0]
+    docs = [(i, f"a{i}\n{long}\nb{i}\n{short}\nc{i}\n{kana}\nd{i}") for i in range(1, 4)]
+    docs += [(4, f"{long}\ne\n{long}"), (5, long), (0, f"f\n{long}\ng\n{long}"), (6, docs[0][1])]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got[0] == (f"f\n{long}\ng", 1)
+    assert got[1] == (f"a1\nb1\n{short}\nc1\n{kana}\nd1", 1)
+    assert got[2] == (f"a2\nb2\n{short}\nc2\nd2", 2)
+    assert (got[4], got[5], got[6]) == (("e", 2), ("", 1), ("", 7))
+
+
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     names = "doc_id long, text string, doc string, hash int, Row double, n_removed string, runs int"
     rows = [(1, "a b c d", "x", None, 1.0, "y", 3), (1, "a b c d", "x", None, 1.0, "y", 3)]
