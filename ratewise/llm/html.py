@@ -4,6 +4,11 @@ One page alone may mislead: a long comment thread or a list of links can hold mo
 the article.  Pages of a host share a template, so each page scores its containers, and the
 host's pages vote on the container's path of tags and classes.  Every page is then read again
 and gives the text inside the winning path.  A page without that path uses its own best one.
+
+The winner may be only the largest part of an article, with the title or other sections beside
+it.  So it grows to the article element around it, and takes in text of the outermost container
+that adds some on at least half of the host's pages.  Links, and text that stays the same while
+the article changes, do not count as added.
 """
 
 from __future__ import annotations
@@ -12,9 +17,10 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.tables import schema_of, unpack, write_and_reread
@@ -147,13 +153,59 @@ def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
     return {path: score / total for path, score in scores.items()}
 
 
-def main_text(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """Text inside `path`, or inside the page's own best container if it has no such path."""
-    inside = lambda p: [text for at, text, _ in blocks if at == p or at.startswith(p + STEP)]
-    chosen = inside(path) if path else []
-    if not chosen and (scores := container_scores(blocks)):
-        chosen = inside(min(scores, key=lambda p: (-scores[p], p)))
-    return "\n".join(chosen or [text for at, text, _ in blocks if not at])
+def is_prose(text: str, linked: int) -> bool:
+    """Whether at most half of a block is link text."""
+    return 2 * linked <= len(text)
+
+
+def text_around(blocks: list[tuple[str, str, int]]) -> tuple[dict[str, int], dict[str, int]]:
+    """Digests of the prose inside each container, and of what the next one above adds to it.
+
+    Containers to which nothing is added are not in the second result.
+    """
+    inside: dict[str, tuple[int, int]] = {}  # blocks, and the sum of their digests
+    for path, text, linked in blocks:
+        at = path
+        while at and at not in inside:
+            inside[at] = (0, 0)
+            at = at.rpartition(STEP)[0]
+        if path and is_prose(text, linked):
+            n, digest = inside[path]
+            inside[path] = (n + 1, digest + crc32(text.encode("utf-8", "replace")))
+    for path in sorted(inside, key=len, reverse=True):
+        if above := path.rpartition(STEP)[0]:
+            inside[above] = (inside[above][0] + inside[path][0], inside[above][1] + inside[path][1])
+    added = {}
+    for path, (n, digest) in inside.items():
+        above = path.rpartition(STEP)[0]
+        if above and inside[above][0] > n:
+            added[path] = inside[above][1] - digest
+    return {path: digest for path, (_, digest) in inside.items()}, added
+
+
+def article_around(path: str) -> str:
+    """The outermost article element on a path, or the path itself."""
+    steps = path.split(STEP)
+    n = next((i for i, step in enumerate(steps, 1) if step.partition(".")[0] == "article"), len(steps))
+    return STEP.join(steps[:n])
+
+
+def main_text(blocks: list[tuple[str, str, int]], path: str | None, around: str | None = None) -> str:
+    """Text inside `path` or the article around it, and prose inside the container `around`.
+
+    A page without such a path uses its own best container and all prose around it.
+    """
+    within = lambda at, p: at == p or at.startswith(p + STEP)
+    if not path or not any(within(at, path) for at, _, _ in blocks):
+        scores = container_scores(blocks)
+        if not scores:
+            return "\n".join(text for at, text, _ in blocks if not at)
+        path = min(scores, key=lambda p: (-scores[p], p))
+        around = path.partition(STEP)[0]
+    path = article_around(path)
+    return "\n".join(
+        text for at, text, linked in blocks if within(at, path) or around and within(at, around) and is_prose(text, linked)
+    )
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,19 +213,21 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batch, "text"):
             votes = []
             for host, html in zip(piece.column("host").to_pylist(), piece.column("text").to_pylist()):
-                votes += [(host, path, score) for path, score in container_scores(blocks_of(html or "")).items()]
-            hosts, paths, scores = zip(*votes) if votes else ((), (), ())
+                blocks = blocks_of(html or "")
+                scores, (inside, added) = container_scores(blocks), text_around(blocks)
+                votes += [(host, path, scores.get(path, 0.0), inside[path], added.get(path)) for path in scores.keys() | added.keys()]
+            columns = zip(*votes) if votes else [()] * 5
+            types = [pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(scores, pa.float64())],
-                ["host", "path", "score"],
+                [pa.array(values, kind) for values, kind in zip(columns, types)], ["host", "path", "score", "inside", "added"]
             )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
-            pages = zip(piece.column("text").to_pylist(), piece.column("path").to_pylist())
-            texts = pa.array([main_text(blocks_of(html or ""), path) for html, path in pages], pa.string())
+            pages = zip(*[piece.column(c).to_pylist() for c in ("text", "path", "around")])
+            texts = pa.array([main_text(blocks_of(html or ""), path, around) for html, path, around in pages], pa.string())
             yield pa.RecordBatch.from_arrays([piece.column("row"), texts], ["row", "text"])
 
 
@@ -188,10 +242,22 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     """
     host = F.coalesce(F.lower(F.regexp_extract(pages[url], r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     packed = pages.select(F.struct(*[pages[c] for c in pages.columns if c != html]).alias("row"), host.alias("host"), pages[html].alias("text"))
-    votes = packed.select("host", "text").mapInArrow(_votes, "host string, path string, score double")
-    summed = votes.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("score"))
-    best = F.max(F.struct("score", F.length("path").alias("depth"), "path"))
+    votes = packed.select("host", "text").mapInArrow(_votes, "host string, path string, score double, inside bigint, added bigint")
+    summed = votes.groupBy("host", "path").agg(
+        F.round(F.sum("score"), 6).alias("score"),
+        F.count("*").alias("n"),
+        F.count("added").alias("n_added"),
+        # Text that is the same on all pages belongs to the template, unless the pages do not differ at all.
+        ((F.min("added") < F.max("added")) | (F.min("inside") == F.max("inside"))).alias("changes"),
+    )
+    best = F.max(F.struct("score", F.length("path").alias("depth"), "path", "n")).over(Window.partitionBy("host"))
+    above = F.startswith(F.concat(F.col("best.path"), F.lit(STEP)), F.concat("path", F.lit(STEP)))
+    grows = above & F.col("changes") & (2 * F.col("n_added") >= F.col("best.n"))
+    # Of the containers above each other, the outermost has the shortest path, which sorts first.
+    grown = summed.withColumn("best", best).groupBy("host").agg(
+        F.max("best.path").alias("path"), F.regexp_replace(F.min(F.when(grows, F.col("path"))), f"{STEP}[^{STEP}]*$", "").alias("around")
+    )
     # As a table its size is known, so pages are shuffled by host only if there are very many hosts.
-    winners = write_and_reread(summed.groupBy("host").agg(best["path"].alias("path")), "host-paths")
+    winners = write_and_reread(grown, "host-paths")
     texts = packed.join(winners, "host", "left").mapInArrow(_extract, f"{schema_of(packed, 'row')}, text string")
     return unpack(texts, pages.drop(html), {"text": F.col("text")})

@@ -23,6 +23,25 @@ def test_host_votes_find_the_article(spark):
     assert extract_main_text(df.limit(0)).count() == 0
 
 
+def test_whole_article_around_its_largest_part(spark):
+    long = "Body text. " * 40
+    forms = {
+        "nested": "<article><h1>Title {n}</h1><p>Lead {n}</p><div class=entry-content><p>{long}{n}</p></div></article>",
+        "split": "<div class=page><div class=first>{long}{n}</div><div class=second>{half}{n}</div></div>",
+        "plain": "<h1>Title {n}</h1><div class=links><a href=/>Other page {n}</a></div><div class=text>{long}{n}</div>",
+        "template": "<div>All rights kept.</div><div class=text>{long}{n}</div>",
+    }
+    pages = [(f"{k}{n}", f"https://{k}.example.com/{n}", f"<body>{v.format(n=n, long=long, half=long[:220])}</body>") for k, v in forms.items() for n in range(3)]
+    pages.append(("alone", "https://alone.example.com", pages[0][2]))
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
+    for n in range(3):
+        assert got[f"nested{n}"] == f"Title {n}\nLead {n}\n{long}{n}"
+        assert got[f"split{n}"] == f"{long}{n}\n{long[:220]}{n}"
+        assert got[f"plain{n}"] == f"Title {n}\n{long}{n}"
+        assert got[f"template{n}"] == f"{long}{n}"
+    assert got["alone"] == got["nested0"]
+
+
 def test_broken_markup():
     texts = lambda html: [t for _, t, _ in blocks_of(html)]
     assert texts("<div><p>a<div>b</p>c") == ["a", "b", "c"]
