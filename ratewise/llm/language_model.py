@@ -5,8 +5,13 @@ frequent words, and classes of all other words by their last letters.  A unit ha
 and so has each place among the few words before: the weighted sum of the vectors before a
 word, times the vector of each unit, gives the unit's score.  Training compares each word with
 noise words, so it needs no sum over all units.  Scoring normalises over all units with one
-matrix product per batch.  Inside a class, words are predicted by their share in the corpus,
-so every text has a proper probability, unknown words included.
+matrix product per batch.
+
+Inside a class, the more frequent words have vectors of their own too, before and after, and
+are predicted from the same words before.  Their number grows with the square root of the
+vocabulary, so that neither the model nor a class outgrows a task.  The other words of a class
+share one entry, and are predicted by their share in it, so every text has a proper
+probability, unknown words included.
 
 Word counts cover the whole training corpus.  Frequent words are looked up in a table that is
 sent to every task: no more than `TABLE` words can each make up 1/TABLE of the corpus.  All other
@@ -31,10 +36,13 @@ from ratewise.store import ensure_checkpoint_dir
 TABLE = 1 << 20
 FREQUENT_UNITS = 95
 CLASSES = 96
+#: Words with vectors inside the classes, for each root of the number of distinct words.
+WORDS_PER_ROOT = 4
 BEFORE = 4
 DIMS = 16
 NOISE = 32
 BATCH = 1024
+CLASS_BATCH = 1 << 15
 STREAMS = 64
 #: Hash and class of the token that ends every text.
 END = 0x656E64
@@ -72,38 +80,83 @@ def tokens_of(column: pa.Array) -> Tokens:
 
 @dataclass
 class Vocabulary:
-    """Counts of frequent words, in order of their hashes, and the unit of each (-1: its class)."""
+    """Counts of frequent words, in order of their hashes, and the entry of each (-1: the rest of its class).
+
+    Entries are the words of the first units, then for each class the rest of it and its words
+    with vectors.  `counts_of`, `sizes_of` and `units_of` give their tokens, distinct words and units.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
-    units: np.ndarray
-    unit_counts: np.ndarray
-    class_sizes: np.ndarray
+    entries: np.ndarray
+    rests: np.ndarray
+    counts_of: np.ndarray
+    sizes_of: np.ndarray
+    units_of: np.ndarray
     total: int
     distinct: int
 
     def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1 for words that are not in the table) and output unit of every token."""
+        """Count (-1 for words that are not in the table) and entry of every token."""
         spot = np.minimum(np.searchsorted(self.hashes, tokens.hashes), len(self.hashes) - 1)
         found = self.hashes[spot] == tokens.hashes
-        unit = np.where(found, self.units[spot], -1)
-        return np.where(found, self.counts[spot], -1), np.where(unit >= 0, unit, FREQUENT_UNITS + tokens.classes.astype(np.int64))
+        entry = np.where(found, self.entries[spot], -1)
+        return np.where(found, self.counts[spot], -1), np.where(entry >= 0, entry, self.rests[tokens.classes])
 
 
 class LogBilinear:
-    """Vectors of units before and after, weights of the places before, and biases."""
+    """Vectors of entries before, of units and entries after, weights of the places before, and biases.
+
+    `units_of` gives the unit of every entry and never falls; by default each entry is a unit.
+    """
 
-    def __init__(self, unit_counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, units_of: np.ndarray | None = None, sizes: np.ndarray | int = 1):
         rng = np.random.default_rng(3)
-        units = len(unit_counts)
+        self.units_of = np.arange(len(counts)) if units_of is None else units_of
+        units = int(self.units_of[-1]) + 1
+        self.first = np.searchsorted(self.units_of, np.arange(units + 1))
+        unit_counts = np.bincount(self.units_of, counts, units)
         self.noise = (unit_counts + 1) / (unit_counts + 1).sum()
-        self.context = (rng.standard_normal((units, DIMS)) * 0.1).astype(np.float32)
+        self.context = (rng.standard_normal((len(counts), DIMS)) * 0.1).astype(np.float32)
         self.places = np.full((BEFORE, DIMS), 0.5, dtype=np.float32)
         self.output = (rng.standard_normal((units, DIMS)) * 0.1).astype(np.float32)
         self.bias = np.log(self.noise).astype(np.float32)
+        self.inner_output = np.zeros((len(counts), DIMS), dtype=np.float32)
+        self.inner_bias = np.log(np.maximum(counts + sizes, 1)).astype(np.float32)
 
     def parameters(self) -> list[np.ndarray]:
-        return [self.context, self.places, self.output, self.bias]
+        return [self.context, self.places, self.output, self.bias, self.inner_output, self.inner_bias]
+
+    def inner(self, entries: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
+        """For each unit of several entries: its tokens, its entries, and their logs of P(entry | unit, words before).
+
+        The last value is the place of each token's own entry among them.
+        """
+        units = self.units_of[entries]
+        at = np.flatnonzero(np.diff(self.first)[units] > 1)
+        at = at[np.argsort(units[at].astype(np.uint8), kind="stable")]
+        edges = np.searchsorted(units[at], np.arange(len(self.first)))
+        for unit in np.flatnonzero(np.diff(edges)):
+            tokens, span = at[edges[unit] : edges[unit + 1]], slice(self.first[unit], self.first[unit + 1])
+            logs = hidden[tokens] @ self.inner_output[span].T + self.inner_bias[span]
+            logs -= logs.max(axis=1, keepdims=True)
+            logs -= np.log(np.exp(logs).sum(axis=1, keepdims=True))
+            yield tokens, span, logs, entries[tokens] - span.start
+
+    def train_inner(self, entries: np.ndarray, place: np.ndarray, sums: list[np.ndarray], rate: float) -> None:
+        """One pass of steps on the entries inside units, with the vectors before as they are."""
+        padded = np.concatenate([np.zeros(BEFORE, np.int64), entries])
+        for at in range(0, len(entries), CLASS_BATCH):
+            hidden = self.hidden(self.context[padded[at : at + CLASS_BATCH + BEFORE]], place[at : at + CLASS_BATCH])
+            for tokens, span, logs, own in self.inner(entries[at : at + CLASS_BATCH], hidden):
+                miss = -np.exp(logs)
+                miss[np.arange(len(own)), own] += 1
+                for value, gradient, total in (
+                    (self.inner_output, miss.T @ hidden[tokens], sums[4]),
+                    (self.inner_bias, miss.sum(axis=0), sums[5]),
+                ):
+                    total[span] += gradient**2
+                    value[span] += (rate * gradient / np.sqrt(total[span])).astype(np.float32)
 
     def hidden(self, vectors: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Weighted sum of the vectors before each token of the last axis but one.
@@ -118,20 +171,22 @@ class LogBilinear:
             out = near if out is None else out + near
         return out
 
-    def train(self, units: np.ndarray, place: np.ndarray, rng: np.random.Generator, sums: list[np.ndarray], rate: float) -> None:
+    def train(self, entries: np.ndarray, place: np.ndarray, rng: np.random.Generator, sums: list[np.ndarray], rate: float) -> None:
         """One pass of noise-contrastive steps over tokens.
 
         The tokens are read as several streams side by side, so that a step sees many texts.
         """
         lift = np.log(NOISE * self.noise).astype(np.float32)
-        units, place = np.concatenate([np.zeros(BEFORE, np.int64), units]), np.concatenate([np.zeros(BEFORE, np.int64), place])
-        run = -(-(len(units) - BEFORE) // STREAMS)
+        tokens, tokens_place = entries, place
+        entries, place = np.concatenate([np.zeros(BEFORE, np.int64), entries]), np.concatenate([np.zeros(BEFORE, np.int64), place])
+        run = -(-(len(entries) - BEFORE) // STREAMS)
         for at in range(0, run, BATCH // STREAMS):
             size = min(BATCH // STREAMS, run - at)
             index = np.arange(STREAMS)[:, None] * run + at + np.arange(size + BEFORE)
-            real_token = (index[:, BEFORE:] < len(units)).ravel()
-            index = np.minimum(index, len(units) - 1)
-            near, target, far = units[index], units[index[:, BEFORE:]].ravel(), place[index[:, BEFORE:]]
+            real_token = (index[:, BEFORE:] < len(entries)).ravel()
+            index = np.minimum(index, len(entries) - 1)
+            near, far = entries[index], place[index[:, BEFORE:]]
+            target = self.units_of[near[:, BEFORE:]].ravel()
             vectors = self.context[near]
             hidden = self.hidden(vectors, far).reshape(-1, DIMS)
             noise = rng.choice(len(self.noise), NOISE, p=self.noise)
@@ -150,24 +205,33 @@ class LogBilinear:
                 reached = to_hidden * (far >= back)[..., None]
                 to_places[back - 1] = np.einsum("ijk,ijk->k", reached, vectors[:, span])
                 to_vectors[:, span] += reached * self.places[back - 1]
-            to_context = _scatter(near.ravel(), to_vectors.reshape(-1, DIMS), len(self.context))
-            for value, gradient, total in zip(self.parameters(), (to_context, to_places, to_output, to_bias), sums):
+            # Only the vectors that were read change, so a step costs the same for any vocabulary.
+            read, slot = np.unique(near.ravel(), return_inverse=True)
+            to_context = _scatter(slot, to_vectors.reshape(-1, DIMS), len(read))
+            sums[0][read] += to_context**2
+            self.context[read] += (rate * to_context / np.sqrt(sums[0][read] + 1e-6)).astype(np.float32)
+            for value, gradient, total in zip(self.parameters()[1:4], (to_places, to_output, to_bias), sums[1:4]):
                 total += gradient**2
                 value += (rate * gradient / np.sqrt(total + 1e-6)).astype(np.float32)
-
-    def log_probabilities(self, units: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Natural logarithm of P(unit | words before), normalised over all units."""
-        out = np.empty(len(units), dtype=np.float64)
-        padded = np.concatenate([np.zeros(BEFORE, np.int64), units])
-        for at in range(0, len(units), BATCH):
-            target = units[at : at + BATCH]
-            hidden = self.hidden(self.context[padded[at : at + BATCH + BEFORE]], place[at : at + BATCH])
+        self.train_inner(tokens, tokens_place, sums, rate)
+
+    def log_probabilities(self, entries: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Natural logarithm of P(entry | words before), normalised over all units and inside each."""
+        out = np.empty(len(entries), dtype=np.float64)
+        every = np.empty((len(entries), DIMS), dtype=np.float32)
+        padded = np.concatenate([np.zeros(BEFORE, np.int64), entries])
+        for at in range(0, len(entries), BATCH):
+            target = self.units_of[entries[at : at + BATCH]]
+            every[at : at + BATCH] = hidden = self.hidden(self.context[padded[at : at + BATCH + BEFORE]], place[at : at + BATCH])
             scores = hidden @ self.output.T
             scores += self.bias
             own = scores[np.arange(len(target)), target]
             top = scores.max(axis=1)
             scores -= top[:, None]
             out[at : at + BATCH] = own - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+        for at in range(0, len(entries), CLASS_BATCH):
+            for tokens, _, logs, own in self.inner(entries[at : at + CLASS_BATCH], every[at : at + CLASS_BATCH]):
+                out[at + tokens] += logs[np.arange(len(own)), own]
         return out
 
 
@@ -226,9 +290,9 @@ def _train(shared, rate: float):
         for batch in batches:
             for piece in pieces(batch, "text"):
                 tokens = tokens_of(piece.column("text"))
-                units = vocabulary.look_up(tokens)[1]
-                network.train(units, tokens.place, rng, sums, rate)
-                seen += len(units)
+                entries = vocabulary.look_up(tokens)[1]
+                network.train(entries, tokens.place, rng, sums, rate)
+                seen += len(entries)
         if seen:
             yield _weighted(seen, np.concatenate([x.ravel() for x in network.parameters()]).astype(np.float64))
 
@@ -269,18 +333,27 @@ def fit_language_model(docs: DataFrame, text: str = "text", rates: tuple[float,
     order = np.argsort(hashes)
     n, classes = frequent.column("n").to_numpy()[order], frequent.column("class").to_numpy()[order]
     hashes = hashes[order]
-    units = np.array([top.get(h, -1) for h in hashes.view(np.int64).tolist()], dtype=np.int64)
-    unit_counts, class_sizes = np.zeros(FREQUENT_UNITS + CLASSES, dtype=np.int64), np.zeros(CLASSES, dtype=np.int64)
+    entries = np.array([top.get(h, -1) for h in hashes.view(np.int64).tolist()], dtype=np.int64)
+    # The most frequent words after those get entries inside their classes, each class after its rest.
+    chosen = np.flatnonzero(entries < 0)
+    chosen = chosen[np.argsort(-n[chosen], kind="stable")][: int(WORDS_PER_ROOT * distinct**0.5)]
+    chosen = chosen[np.argsort(classes[chosen], kind="stable")]
+    entries[chosen] = FREQUENT_UNITS + np.arange(len(chosen)) + classes[chosen] + 1
+    rests = FREQUENT_UNITS + np.arange(CLASSES) + np.searchsorted(classes[chosen], np.arange(CLASSES))
+    size = FREQUENT_UNITS + CLASSES + len(chosen)
+    counts_of, sizes_of, units_of = (np.zeros(size, dtype=np.int64) for _ in range(3))
+    units_of[:FREQUENT_UNITS], units_of[rests] = np.arange(FREQUENT_UNITS), FREQUENT_UNITS + np.arange(CLASSES)
+    units_of[entries[chosen]] = FREQUENT_UNITS + classes[chosen]
     for c, r in by_class.items():
-        unit_counts[FREQUENT_UNITS + c], class_sizes[c] = r.n, r["size"]
-    own = units >= 0
-    unit_counts[units[own]] = n[own]
-    np.subtract.at(unit_counts, FREQUENT_UNITS + classes[own], n[own])
-    np.subtract.at(class_sizes, classes[own], 1)
+        counts_of[rests[c]], sizes_of[rests[c]] = r.n, r["size"]
+    own = entries >= 0
+    counts_of[entries[own]], sizes_of[entries[own]] = n[own], 1
+    np.subtract.at(counts_of, rests[classes[own]], n[own])
+    np.subtract.at(sizes_of, rests[classes[own]], 1)
     if not len(hashes):  # an empty corpus knows no word
-        hashes, n, units = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.full(1, -1)
-    vocabulary = Vocabulary(hashes, n, units, unit_counts, class_sizes, total, distinct)
-    network = LogBilinear(unit_counts)
+        hashes, n, entries = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.full(1, -1)
+    vocabulary = Vocabulary(hashes, n, entries, rests, counts_of, sizes_of, units_of, total, distinct)
+    network = LogBilinear(counts_of, units_of, sizes_of)
     for rate in rates:
         shared = spark.sparkContext.broadcast(pickle.dumps((vocabulary, network)))
         trained = texts.mapInArrow(_train(shared, rate), "seen bigint, parameters binary")
@@ -302,17 +375,19 @@ def _score(shared):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, network = pickle.loads(shared.value)
-        inside = np.zeros(len(vocabulary.unit_counts))
-        inside[FREQUENT_UNITS:] = np.log10(vocabulary.unit_counts[FREQUENT_UNITS:] + vocabulary.class_sizes + 1)
+        rests, shared_entry = vocabulary.rests, np.zeros(len(vocabulary.counts_of), dtype=bool)
+        inside = np.zeros(len(shared_entry))
+        inside[rests] = np.log10(vocabulary.counts_of[rests] + vocabulary.sizes_of[rests] + 1)
+        shared_entry[rests] = True
         names = ["doc", "held_out", "id", "hash", "n_tokens", "n_known", "counts", "score"]
         for batch in batches:
             for piece in pieces(batch, "text"):
                 tokens, size = tokens_of(piece.column("text")), piece.num_rows
-                counts, units = vocabulary.look_up(tokens)
-                gained = network.log_probabilities(units, tokens.place) / np.log(10) - inside[units]
+                counts, entries = vocabulary.look_up(tokens)
+                gained = network.log_probabilities(entries, tokens.place) / np.log(10) - inside[entries]
                 logs = np.log10(np.maximum(counts, 0) + 1)
-                gained += np.where(units >= FREQUENT_UNITS, logs, 0)
-                sums = [np.bincount(tokens.text, w, size) for w in (np.ones(len(units)), counts > 0, logs, gained)]
+                gained += np.where(shared_entry[entries], logs, 0)
+                sums = [np.bincount(tokens.text, w, size) for w in (np.ones(len(entries)), counts > 0, logs, gained)]
                 ids = piece.column("id")
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc"), piece.column("held_out"), ids, ids, *[pa.array(x) for x in sums]], names

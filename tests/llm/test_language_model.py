@@ -55,6 +55,24 @@ def test_probabilities_sum_to_one():
     assert tokens.text.tolist() == [0, 0, 0, 1, 2, 2] and tokens.place.tolist() == [0, 1, 2, 0, 0, 1]
 
 
+def test_words_of_one_class_depend_on_the_words_before():
+    """Two words of the same class, each after a word of its own that is also in a class."""
+    counts, units_of = np.full(lm.FREQUENT_UNITS + lm.CLASSES + 4, 500), np.arange(lm.FREQUENT_UNITS + lm.CLASSES)
+    units_of = np.concatenate([units_of, [units_of[-1]] * 2, [units_of[-1] + 1] * 2])
+    a, b, after_a, after_b = range(len(counts) - 4, len(counts))
+    network = lm.LogBilinear(counts, units_of)
+    rng = np.random.default_rng(1)
+    entries = np.array([[a, after_a], [b, after_b]])[rng.integers(0, 2, 100_000)].ravel()
+    place = np.tile([0, 1], 100_000)
+    sums = [np.ones(x.shape) for x in network.parameters()]
+    for _ in range(5):
+        network.train(entries, place, rng, sums, 0.1)
+    chance = lambda *pair: np.exp(network.log_probabilities(np.array(pair), np.arange(2))[1])
+    assert chance(a, after_a) > 2 * chance(a, after_b) and chance(b, after_b) > 2 * chance(b, after_a)
+    every = [network.log_probabilities(np.array([a, u]), np.arange(2))[1] for u in range(len(counts))]
+    assert np.exp(every).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_corpus_and_odd_rows(spark):
     df = spark.createDataFrame([(1, "a b", 1), (None, "a", 2), (1, "a b", 1)], "doc_id long, text string, hash int")
     model = lm.fit_language_model(df.limit(0))
