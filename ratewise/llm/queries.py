@@ -11,18 +11,30 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.benchmarks import benchmark_hits, is_contaminated
 from ratewise.llm.html import extract_main_text
+from ratewise.llm.importance import importance_sample
 from ratewise.llm.language_model import fit_language_model, score_texts
 from ratewise.llm.mixing import mix_sources
 from ratewise.llm.neighbours import nearest_neighbours
+from ratewise.llm.periods import collapse_runs
 from ratewise.llm.repeats import remove_repeated_lines, remove_repeated_passages
 from ratewise.llm.secrets import KINDS, STRONG, find_credentials, listed
 from ratewise.llm.simhash import near_duplicates
 from ratewise.llm.tables import read_table
 from ratewise.llm.toxicity import add_severity, grades_of, train_severity
+from ratewise.llm.urls import Rule, judge_urls, learn_names
 
 #: Weights of the sources in order of their names, repeated as needed.
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 
+#: Decisions about hosts and sections that no model should overrule.
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length."""
@@ -112,3 +124,40 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts, with all weights."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    drawn = importance_sample(docs, read_table(spark, data_dir, "benchmark"))
+    return drawn.select(F.col("doc").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Runs of words per document: their number, the one with most periods, and digests of all and of the rest.
+
+    `docs` has the columns `doc_id` and `text`.
+    """
+    rows = collapse_runs(docs)
+    # Most periods first, then the earliest start, then the shortest period.
+    most = F.expr(
+        "array_max(transform(runs, r -> struct(r.length / r.period AS periods, -r.start AS start, -r.period AS period, r.length AS length)))"
+    )
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return rows.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("most.start")).alias("start"),
+        "most.length",
+        (-F.col("most.period")).alias("period"),
+        F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by its address alone."""
+    model = learn_names(read_table(spark, data_dir, "documents"))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, model, URL_RULES).drop("url")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.tables import pack, schema_of, unpack
-from ratewise.llm.words import LINE, SPACED, Words, find_words, pieces, run_hashes, window_minima
+from ratewise.llm.words import LINE, SPACED, Words, find_words, join_words, pieces, run_hashes, window_minima
 
 SALTS = 32
 #: Rows about a whole text have this start.
@@ -149,7 +149,7 @@ def _cut(unit: np.ndarray, window: int, joiner: int, keep_whole: bool):
                 lost = np.zeros(len(removed) + 1, dtype=np.int64)
                 np.cumsum(removed, out=lost[1:])
                 n_removed = lost[words.first[1:]] - lost[words.first[:-1]]
-                text = _joined(words, ~removed, joiner)
+                text = join_words(words, ~removed, joiner)
                 if keep_whole:
                     text = pa.compute.if_else(pa.array(n_removed > 0), text, piece.column("text"))
                 yield pa.RecordBatch.from_arrays(
@@ -160,26 +160,6 @@ def _cut(unit: np.ndarray, window: int, joiner: int, keep_whole: bool):
     return cut
 
 
-def _joined(words: Words, kept: np.ndarray, joiner: int) -> pa.Array:
-    """Kept units of each text, with the byte `joiner` between them."""
-    at = np.flatnonzero(kept)
-    text = words.text_of()[at]
-    more = np.zeros(len(at), dtype=bool)
-    more[:-1] = text[1:] == text[:-1]
-    edges = np.zeros(len(words.data) + 1, dtype=np.int8)
-    edges[words.starts[at]] += 1
-    edges[words.ends[at]] -= 1
-    chosen = np.cumsum(edges[:-1], dtype=np.int8).view(bool)
-    gaps = words.ends[at[more]]
-    data = words.data.copy()
-    data[gaps] = joiner
-    chosen[gaps] = True
-    sizes = np.zeros(len(words.data) + 1, dtype=np.int64)
-    np.cumsum(chosen, out=sizes[1:])
-    offsets = sizes[words.offsets].astype(np.int32)
-    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[chosen]))
-
-
 def cut_repeats(
     docs: DataFrame,
     unit: np.ndarray,

@@ -144,6 +144,26 @@ def find_words(column: pa.Array, word_bytes: np.ndarray) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
+def join_words(words: Words, kept: np.ndarray, joiner: int) -> pa.Array:
+    """Kept units of each text, with the byte `joiner` between them."""
+    at = np.flatnonzero(kept)
+    text = words.text_of()[at]
+    more = np.zeros(len(at), dtype=bool)
+    more[:-1] = text[1:] == text[:-1]
+    edges = np.zeros(len(words.data) + 1, dtype=np.int8)
+    edges[words.starts[at]] += 1
+    edges[words.ends[at]] -= 1
+    chosen = np.cumsum(edges[:-1], dtype=np.int8).view(bool)
+    gaps = words.ends[at[more]]
+    data = words.data.copy()
+    data[gaps] = joiner
+    chosen[gaps] = True
+    sizes = np.zeros(len(words.data) + 1, dtype=np.int64)
+    np.cumsum(chosen, out=sizes[1:])
+    offsets = sizes[words.offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[chosen]))
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of the `length` words from each word on; the last length - 1 entries are 0.
 
