@@ -27,11 +27,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.tables import pack, schema_of, unpack
-from ratewise.llm.words import LINE, SPACED, Words, find_words, join_words, pieces, run_hashes, window_minima
+from ratewise.llm.words import LINE, SPACED, Words, find_words, join_words, pieces, run_hashes, text_hashes, window_minima
 
 SALTS = 32
 #: Rows about a whole text have this start.
@@ -40,32 +40,24 @@ WHOLE = -1
 ALONE = -(1 << 31)
 
 
-def compare_places(rows: DataFrame) -> DataFrame:
-    """Rows (hash, place, doc, ...) with two flags about other rows of the same hash.
+def compare_places(rows: DataFrame, place: Column) -> DataFrame:
+    """Rows (hash, row_id, ...) with two flags about other rows of the same hash.
 
     `shared`: the hash has another place as well.  `later`: it has a smaller place.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
+    salted = rows.withColumn("salt", F.pmod("row_id", F.lit(SALTS)).cast("int"))
     group = Window.partitionBy("hash", "salt")
-    near = salted.withColumns({"low": F.min("place").over(group), "high": F.max("place").over(group)})
+    near = salted.withColumns({"low": F.min(place).over(group), "high": F.max(place).over(group)})
     # The earliest place of every group meets those of the other groups; the rest are decided.
-    near = near.withColumn("salt", F.when(F.col("place") == F.col("low"), -1).otherwise(F.col("salt")))
+    near = near.withColumn("salt", F.when(place == F.col("low"), -1).otherwise(F.col("salt")))
     low, high = F.min("low").over(group), F.max("high").over(group)
     return near.withColumns({"least": low, "most": high}).select(
         *rows.columns,
         (F.col("least") < F.col("most")).alias("shared"),
-        (F.col("least") < F.col("place")).alias("later"),
+        (F.col("least") < place).alias("later"),
     )
 
 
-def _whole_hashes(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """One hash of all units of each text."""
-    spread = np.arange(1, len(hashes) + 1, dtype=np.uint64) - np.repeat(words.first[:-1], words.counts).astype(np.uint64)
-    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
-    np.cumsum((hashes ^ np.uint64(0xA0761D6478BD642F)) * (2 * spread + np.uint64(1)), out=sums[1:])
-    return sums[words.first[1:]] - sums[words.first[:-1]]
-
-
 def _word_counts(lines: Words) -> np.ndarray:
     """Number of words of each line; Chinese characters and kana, written without spaces, are words."""
     inside = SPACED[lines.data]
@@ -112,7 +104,7 @@ def _rows(unit: np.ndarray, window: int, before: int | None, length: int, every:
                 if before is None:  # one more row for each text that has a window: its hash as a whole
                     long = np.flatnonzero(words.counts >= window)
                     of = np.concatenate([of, long])
-                    runs = np.concatenate([runs, _whole_hashes(words, hashes)[long]])
+                    runs = np.concatenate([runs, text_hashes(words, hashes)[long]])
                     start = np.concatenate([start, np.full(len(long), WHOLE)])
                     if alone is not None:
                         long = np.flatnonzero(_word_counts(words) >= alone)
@@ -120,8 +112,13 @@ def _rows(unit: np.ndarray, window: int, before: int | None, length: int, every:
                         runs = np.concatenate([runs, ~hashes[long]])  # not to meet the runs of windows
                         start = np.concatenate([start, long - words.first[text[long]] + ALONE])
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc").take(pa.array(of)), pa.array(runs.view(np.int64)), pa.array(start, pa.int32())],
-                    ["doc", "hash", "start"],
+                    [
+                        piece.column("doc").take(pa.array(of)),
+                        piece.column("row_id").take(pa.array(of)),
+                        pa.array(runs.view(np.int64)),
+                        pa.array(start, pa.int32()),
+                    ],
+                    ["doc", "row_id", "hash", "start"],
                 )
 
     return rows
@@ -178,17 +175,17 @@ def cut_repeats(
     at least `alone` words are also cut if just they are repeated.  Rows without a key take no
     part.
     """
-    packed = pack(docs, key, text)
-    doc_type = dict(packed.dtypes)["doc"]
-    place = F.struct("doc", "start") if lines else F.col("doc")
+    packed = pack(docs, key, text).withColumn("row_id", F.xxhash64("doc", "text"))
+    found_type = f"doc {dict(packed.dtypes)['doc']}, row_id bigint, hash bigint, start int"
+    place = F.struct("doc", "row_id", "start") if lines else F.col("doc")
     found, before = packed.where("doc is not null"), None
     for length in shorter:
-        rows = found.mapInArrow(_rows(unit, window, before, length, lines, alone), f"doc {doc_type}, hash bigint, start int")
+        rows = found.mapInArrow(_rows(unit, window, before, length, lines, alone), found_type)
         window_run, line = F.col("start") >= 0, F.col("start") < WHOLE
         runs = (
-            compare_places(rows.withColumn("place", place))
+            compare_places(rows, place)
             .where(F.when(window_run, F.col("shared")).otherwise(F.col("later")))
-            .groupBy("doc")
+            .groupBy("row_id")
             .agg(
                 F.collect_set(F.when(window_run, F.col("hash"))).alias("runs"),
                 F.max(F.col("start") == WHOLE).alias("copy"),
@@ -196,13 +193,13 @@ def cut_repeats(
             )
         )
         if before is not None:
-            runs = runs.drop("copy", "alone").join(decided, "doc", "full")
-        decided = runs.select("doc", "copy", "alone")
-        found, before = packed.join(runs, "doc", "left"), length
-    rows = found.mapInArrow(_rows(unit, window, before, window, True), f"doc {doc_type}, hash bigint, start int")
-    repeated = compare_places(rows.withColumn("place", place)).where("later")
-    cuts = repeated.groupBy("doc").agg(F.collect_list("start").alias("starts"))
-    return found.join(cuts, "doc", "left").mapInArrow(
+            runs = runs.drop("copy", "alone").join(decided, "row_id", "full")
+        decided = runs.select("row_id", "copy", "alone")
+        found, before = packed.join(runs, "row_id", "left"), length
+    rows = found.mapInArrow(_rows(unit, window, before, window, True), found_type)
+    repeated = compare_places(rows, place).where("later")
+    cuts = repeated.groupBy("row_id").agg(F.collect_list("start").alias("starts"))
+    return found.join(cuts, "row_id", "left").mapInArrow(
         _cut(unit, window, ord("\n" if lines else " "), lines), f"{schema_of(packed, 'row')}, text string, n_units bigint, n_removed bigint"
     )
 
@@ -215,9 +212,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
     half that length are judged first, and only those that repeat are doubled.
 
     `text` becomes the words that are left, joined by one space; `n_words` and `n_removed`
-    count all words and the removed ones.  A null text has no words.  Rows that share a key
-    are versions of one document: they do not repeat each other, and lose the same positions.
-    Rows without a key keep all their words.
+    count all words and the removed ones.  A null text has no words.  Rows that share a key do not
+    repeat each other.  Rows without a key keep all their words.
     """
     cut = cut_repeats(docs, SPACED, window, [max(1, window // 2)], False, key, text)
     return unpack(cut, docs, {text: F.col("text"), "n_words": F.col("n_units"), "n_removed": F.col("n_removed")})
@@ -237,8 +233,9 @@ def remove_repeated_lines(
     first place in order of key and line.  Empty lines are skipped, in runs and in the result.
 
     `n_lines` and `n_removed` count the non-empty lines and the removed ones.  Texts that
-    lose nothing stay as they are; null stays null.  A text may end up empty.  Rows that
-    share a key are versions of one document; rows without a key stay as they are.
+    lose nothing stay as they are; null stays null.  A text may end up empty.  Different texts
+    that share a key come in the order of a hash; equal rows do not repeat each other.  Rows without a
+    key stay as they are.
     """
     cut = cut_repeats(docs, LINE, min_lines, [1], True, key, text, min_words)
     return unpack(cut, docs, {text: F.col("text"), "n_lines": F.col("n_units"), "n_removed": F.col("n_removed")})

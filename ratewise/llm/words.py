@@ -164,6 +164,11 @@ def join_words(words: Words, kept: np.ndarray, joiner: int) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[chosen]))
 
 
+def text_hashes(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """One hash of all words of each text."""
+    return _run_hash(hashes, words.first[:-1], words.first[1:], _WORD_BASE)
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of the `length` words from each word on; the last length - 1 entries are 0.
 

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from ratewise.llm.repeats import remove_repeated_lines, remove_repeated_passages
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,6 +50,30 @@ def test_passages_equal_a_plain_loop(spark):
         assert sum(n for _, _, n in want.values()) > 500
 
 
+def test_rearranged_texts_are_no_copies(spark):
+    rng = random.Random(8)
+    docs = [(i, " ".join(rng.choices("01", k=60))) for i in range(300)]
+    base = [f"w{i}" for i in range(70)]
+    for i, (a, b) in enumerate([(5, 40), (20, 50), (30, 31)]):  # two words change places here, and back there
+        swapped = base.copy()
+        swapped[a], swapped[a + 7], swapped[b], swapped[b + 7] = swapped[b], swapped[b + 7], swapped[a], swapped[a + 7]
+        docs.append((400 + i, " ".join(swapped)))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in remove_repeated_passages(df, 50).collect()}
+    assert got == passages_left(docs, 50)
+    letters = [(i, "\n".join(rng.choices("abc", k=6))) for i in range(200)] + [(300, "b\na\nc\na\nb\nd"), (299, "a\nb\nc\nb\na\nd")]
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(letters, "doc_id long, text string"), 4).collect()}
+    assert got == lines_left(letters, 4)
+
+
+def test_texts_that_share_a_key_keep_what_only_they_have(spark):
+    first, own = " ".join(f"a{i}" for i in range(9)), " ".join(f"b{i}" for i in range(9))
+    df = spark.createDataFrame([(1, first), (2, first), (2, own)], "doc_id long, text string")
+    assert sorted(r.text for r in remove_repeated_passages(df, 5).collect()) == ["", first, own]
+    df = df.withColumn("text", F.translate("text", " ", "\n"))
+    assert sorted(r.n_removed for r in remove_repeated_lines(df).collect()) == [0, 0, 9]
+
+
 def lines_left(docs, window):
     units = {d: [x for x in (t or "").split("\n") if x] for d, t in docs}
     first, out = {}, {}
