@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
@@ -27,7 +28,7 @@ from ratewise.llm.tables import schema_of, unpack, write_and_reread
 from ratewise.llm.words import pieces
 
 #: Elements whose content is no text, and is skipped up to their end tag.
-RAW = "script|style|textarea|title|noscript|template|iframe|object|svg|math|select|xmp"
+RAW = "script|style|textarea|title|noscript|template|iframe|object|svg|annotation-xml|annotation|select|xmp"
 #: Elements that hold no part of an article.
 APART = frozenset("nav header footer aside form button dialog menu label fieldset datalist".split())
 #: Elements that can hold an article.
@@ -45,30 +46,49 @@ ENDS = {k: frozenset([k]) for k in ("li", "option")} | {
     "th": frozenset(["td", "th"]),
     "tr": frozenset(["td", "th", "tr"]),
 }
-#: Words in class and id names of page parts that are no article text.
+#: Words in class and id names of page parts that are no article text ...
 NOISE = re.compile(
-    r"(?:^|\s)(?!(?:has|with|without|no)[-_])(?:[a-z0-9]+[-_]+)*"
-    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|"
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|"
     r"share|sharing|social|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|disqus|respond|"
-    r"replies|related|widget|skip-link)(?:[-_]+[a-z0-9]+)*(?=\s|$)"
+    r"replies|related|recommended|teasers?|trending|widgets?|skip"
 )
-ATTRIBUTES = r"""[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*"""
+#: ... unless the name has other words than these: `related-posts` is noise, `text-widget-editor` is not.
+COMPANIONS = frozenset(
+    "area bar block body bottom box button buttons container content entry form header icons inner item items js left link "
+    "links list main media meta page post posts right row section site slot stories thread title top user wrap wrapper".split()
+)
+#: Such words that also tell an article element from the article.
+ASIDE = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies|related|recommended|teasers?|trending")
+#: Open elements that are kept apart; deeper ones count as text of the last.
+MAX_DEPTH = 512
+# Quotes count only after an equals sign, and a tag without an end runs to the end of the page.
+ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
-    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>{ATTRIBUTES})>",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>]){ATTRIBUTES}(?:>.*?(?:</(?P=raw)\s*+>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>{ATTRIBUTES})(?:>|\Z)",
     re.I | re.S,
 )
-NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*+(?:=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 STEP = ">"
 
 
+@lru_cache(1 << 14)
+def is_noise(names: str, noise: re.Pattern = NOISE) -> bool:
+    """Whether one of several class or id names says that an element is no part of the article."""
+    for name in names.split():
+        words = [word for word in re.split(r"[-_\d]+", name) if word and word not in COMPANIONS]
+        if words and all(noise.fullmatch(word) for word in words):
+            return True
+    return False
+
+
 def _open(tag: str, rest: str) -> tuple[str, bool]:
     """The step that an element adds to a path, and whether it stands apart from the article."""
     names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMED.finditer(rest)} if rest.strip() else {}
     classes = ".".join(sorted(re.sub(r"\d+", "#", names.get("class", "")).split()))
+    noise = ASIDE if tag == "article" else NOISE
     apart = tag in APART or (
-        tag not in ("html", "body", "article", "main")
-        and bool(NOISE.search(names.get("class", "")) or NOISE.search(names.get("id", "")))
+        tag not in ("html", "body", "main") and (is_noise(names.get("class", ""), noise) or is_noise(names.get("id", ""), noise))
     )
     return (f"{tag}.{classes}" if classes else tag), apart or names.get("hidden") is not None or names.get("aria-hidden") == "true"
 
@@ -81,6 +101,8 @@ def blocks_of(html: str) -> list[tuple[str, str, int]]:
     """
     out: list[tuple[str, str, int]] = []
     open_: list[tuple[str, str, bool]] = []  # tag, path of the container, apart
+    too_deep: dict[str, int] = defaultdict(int)
+    inline = 0  # open elements inside a block that stands apart as a whole
     path, apart, in_link, parts, linked = "", False, False, [], 0
 
     def flush() -> None:
@@ -92,11 +114,15 @@ def blocks_of(html: str) -> list[tuple[str, str, int]]:
         parts, linked = [], 0
 
     def close(upto: int) -> None:
-        nonlocal path, apart
+        nonlocal path, apart, inline
         if upto < len(open_):
+            inline -= sum(tag not in BLOCKS for tag, _, _ in open_[upto:]) if inline else 0
             del open_[upto:]
             path, apart = (open_[-1][1], open_[-1][2]) if open_ else ("", False)
 
+    def last(tags: frozenset[str] | set[str]) -> int | None:
+        return next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] in tags), None)
+
     at = 0
     for m in MARKUP.finditer(html):
         if m.start() > at and not apart:
@@ -112,11 +138,18 @@ def blocks_of(html: str) -> list[tuple[str, str, int]]:
         if tag not in BLOCKS:
             if tag == "br":
                 parts.append(" ")
+            elif m["end"]:
+                if inline and (match := last({tag})) is not None and not any(t in BLOCKS for t, _, _ in open_[match:]):
+                    close(match)
+            elif tag not in VOID and len(open_) < MAX_DEPTH and (inline or len(m["rest"]) > 3 and _open(tag, m["rest"])[1]):
+                open_.append((tag, path, True))
+                apart, inline = True, inline + 1
             continue
         flush()
         if m["end"]:
-            match = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
-            if match is not None:
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+            elif (match := last({tag})) is not None:
                 close(match)
             continue
         ends = ENDS.get(tag, frozenset()) | {"p"}
@@ -127,6 +160,9 @@ def blocks_of(html: str) -> list[tuple[str, str, int]]:
                 break
         if tag in VOID or m["rest"].endswith("/") and tag not in CONTAINERS:
             continue
+        if len(open_) >= MAX_DEPTH:
+            too_deep[tag] += 1
+            continue
         step, noise = _open(tag, m["rest"])
         if tag in CONTAINERS:
             path = path + STEP + step if path else step
@@ -203,8 +239,13 @@ def main_text(blocks: list[tuple[str, str, int]], path: str | None, around: str
         path = min(scores, key=lambda p: (-scores[p], p))
         around = path.partition(STEP)[0]
     path = article_around(path)
+    end = max((i for i, (at, _, _) in enumerate(blocks) if within(at, path)), default=0)
+    # After the article, containers with links of their own announce other pages.
+    announcing = {at for at, text, linked in blocks[end:] if not is_prose(text, linked)}
     return "\n".join(
-        text for at, text, linked in blocks if within(at, path) or around and within(at, around) and is_prose(text, linked)
+        text
+        for i, (at, text, linked) in enumerate(blocks)
+        if within(at, path) or around and within(at, around) and is_prose(text, linked) and (i < end or at not in announcing)
     )
 
 

@@ -1,5 +1,9 @@
 """Main-text extraction on pages made up for the tests."""
 
+import time
+
+import pytest
+
 from ratewise.llm.html import blocks_of, extract_main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; t</title><style>p{{}}</style><script>var t="</p>";</script></head>
@@ -48,3 +52,35 @@ def test_broken_markup():
     assert texts("a < b <i>c</i> <script>x") == ["a < b c"]
     assert texts('<p title="a > b">t</p><!-- open') == ["t"]
     assert texts("<p>" * 3000 + "deep") == ["deep"]
+
+
+def test_names_of_layouts_do_not_hide_the_article(spark):
+    text = "Some text of the article. " * 9
+    names = ["elementor-widget-text-editor", "category-social-media", "has-sidebar", "post-12 comments-open", "theme-banner-off"]
+    pages = [(f"{i}{n}", f"https://h{i}.example.com/{n}", f"<body><div class='{c}'><p>{text}{n}</p></div></body>") for i, c in enumerate(names) for n in range(4)]
+    df = spark.createDataFrame(pages, "page_id string, url string, html string")
+    assert all(r.text == text + r.page_id[1:] for r in extract_main_text(df).collect())
+
+
+def test_adverts_comments_and_formulas():
+    texts = lambda html: [t for _, t, _ in blocks_of(html)]
+    assert texts("<p>If <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> then") == ["If x=1 then"]
+    assert texts("<p>a <span class=advert>buy <span>this</span> now</span>b <b class='x'>c</b></p>d") == ["a b c", "d"]
+    assert texts("<p>a <span class=ad>buy<p>b</span>c") == ["a", "bc"]
+    assert texts("<article class='post promoted-story'>a</article><article class='comment depth-1'>b</article>") == ["a"]
+    assert texts("<div class=related-posts>a</div><div id=cookie-notice>b</div><div class='ad ad-slot-3'>c</div>d") == ["d"]
+
+
+def test_an_announcement_after_the_article_stays_out(spark):
+    text = "Some text of the article. " * 9
+    html = "<body><h1>T{n}</h1><div class=x>{text}{n}</div><div class=next><h3><a href=/>Next {n}</a></h3><p>Another story {n}</p></div></body>"
+    pages = [(n, f"https://a.example.com/{n}", html.format(n=n, text=text)) for n in range(4)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert {r.text for r in got} == {f"T{n}\n{text}{n}" for n in range(4)}
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a b=\"", "<!", "<div>", "<div></p>", "<script ", "<span class=ad>", "<", "<a b='<i c=\"", "&", "<li>"])
+def test_broken_pages_take_linear_time(part):
+    started = time.process_time()
+    blocks_of(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 5
