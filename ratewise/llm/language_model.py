@@ -13,9 +13,8 @@ vocabulary, so that neither the model nor a class outgrows a task.  The other wo
 share one entry, and are predicted by their share in it, so every text has a proper
 probability, unknown words included.
 
-Word counts cover the whole training corpus.  Frequent words are looked up in a table that is
-sent to every task: no more than `TABLE` words can each make up 1/TABLE of the corpus.  All other
-words are joined with the counts.  Training also covers the whole corpus: in each round, every
+Word counts cover the whole training corpus.  The `TABLE` most frequent words are looked up in a
+table that is sent to every task.  All other words are joined with the counts.  Training also covers the whole corpus: in each round, every
 task goes on from the same model over its own texts, and the results are averaged.
 """
 
@@ -33,6 +32,7 @@ from pyspark.sql import functions as F
 from ratewise.llm.words import SPACED, find_words, mix, pieces
 from ratewise.store import ensure_checkpoint_dir
 
+#: Words that every task has at hand.
 TABLE = 1 << 20
 FREQUENT_UNITS = 95
 CLASSES = 96
@@ -41,14 +41,16 @@ WORDS_PER_ROOT = 4
 BEFORE = 4
 DIMS = 16
 NOISE = 32
+#: Noise words for the tokens of one class.
+INNER_NOISE = 64
+#: Models that one task averages.
+WIDTH = 16
 BATCH = 1024
 CLASS_BATCH = 1 << 15
 STREAMS = 64
 #: Hash and class of the token that ends every text.
 END = 0x656E64
 
-
-
 @dataclass
 class Tokens:
     """Tokens of several texts: hash, class, and the text that each belongs to."""
@@ -107,7 +109,8 @@ class Vocabulary:
 class LogBilinear:
     """Vectors of entries before, of units and entries after, weights of the places before, and biases.
 
-    `units_of` gives the unit of every entry and never falls; by default each entry is a unit.
+    `units_of` gives the unit of every entry and never falls; by default each entry is a unit.  The
+    last vector before is that of no entry, is always zero, and stands before the first token of a text.
     """
 
     def __init__(self, counts: np.ndarray, units_of: np.ndarray | None = None, sizes: np.ndarray | int = 1):
@@ -117,59 +120,68 @@ class LogBilinear:
         self.first = np.searchsorted(self.units_of, np.arange(units + 1))
         unit_counts = np.bincount(self.units_of, counts, units)
         self.noise = (unit_counts + 1) / (unit_counts + 1).sum()
-        self.context = (rng.standard_normal((len(counts), DIMS)) * 0.1).astype(np.float32)
+        self.context = (rng.standard_normal((len(counts) + 1, DIMS)) * 0.1).astype(np.float32)
+        self.context[-1] = 0
         self.places = np.full((BEFORE, DIMS), 0.5, dtype=np.float32)
         self.output = (rng.standard_normal((units, DIMS)) * 0.1).astype(np.float32)
         self.bias = np.log(self.noise).astype(np.float32)
         self.inner_output = np.zeros((len(counts), DIMS), dtype=np.float32)
-        self.inner_bias = np.log(np.maximum(counts + sizes, 1)).astype(np.float32)
+        inside = np.maximum(counts + sizes, 1)
+        self.inner_noise = inside / np.bincount(self.units_of, inside, units)[self.units_of]
+        self.inner_bias = np.log(self.inner_noise).astype(np.float32)
 
     def parameters(self) -> list[np.ndarray]:
         return [self.context, self.places, self.output, self.bias, self.inner_output, self.inner_bias]
 
-    def inner(self, entries: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
-        """For each unit of several entries: its tokens, its entries, and their logs of P(entry | unit, words before).
+    def spaced(self, entries: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`entries` with BEFORE times no entry before each text, and where the tokens are now."""
+        begins = place == 0
+        begins[:1] = True
+        at = np.arange(len(entries)) + BEFORE * np.cumsum(begins)
+        out = np.full(len(entries) + BEFORE * int(begins.sum()), len(self.context) - 1)
+        out[at] = entries
+        return out, at
+
+    def hidden(self, near: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Weighted sum of the vectors before the tokens that are `at` some places of `near`."""
+        out = np.zeros((len(at), DIMS), dtype=np.float32)
+        for back in range(1, BEFORE + 1):
+            out += (self.context * self.places[back - 1]).take(near[at - back], axis=0)
+        return out
 
-        The last value is the place of each token's own entry among them.
-        """
+    def inside(self, entries: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """For each unit with several entries: its tokens, its entries, and the place of each token's entry among them."""
         units = self.units_of[entries]
         at = np.flatnonzero(np.diff(self.first)[units] > 1)
         at = at[np.argsort(units[at].astype(np.uint8), kind="stable")]
         edges = np.searchsorted(units[at], np.arange(len(self.first)))
         for unit in np.flatnonzero(np.diff(edges)):
             tokens, span = at[edges[unit] : edges[unit + 1]], slice(self.first[unit], self.first[unit + 1])
-            logs = hidden[tokens] @ self.inner_output[span].T + self.inner_bias[span]
-            logs -= logs.max(axis=1, keepdims=True)
-            logs -= np.log(np.exp(logs).sum(axis=1, keepdims=True))
-            yield tokens, span, logs, entries[tokens] - span.start
-
-    def train_inner(self, entries: np.ndarray, place: np.ndarray, sums: list[np.ndarray], rate: float) -> None:
-        """One pass of steps on the entries inside units, with the vectors before as they are."""
-        padded = np.concatenate([np.zeros(BEFORE, np.int64), entries])
-        for at in range(0, len(entries), CLASS_BATCH):
-            hidden = self.hidden(self.context[padded[at : at + CLASS_BATCH + BEFORE]], place[at : at + CLASS_BATCH])
-            for tokens, span, logs, own in self.inner(entries[at : at + CLASS_BATCH], hidden):
-                miss = -np.exp(logs)
-                miss[np.arange(len(own)), own] += 1
-                for value, gradient, total in (
-                    (self.inner_output, miss.T @ hidden[tokens], sums[4]),
-                    (self.inner_bias, miss.sum(axis=0), sums[5]),
-                ):
-                    total[span] += gradient**2
-                    value[span] += (rate * gradient / np.sqrt(total[span])).astype(np.float32)
-
-    def hidden(self, vectors: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Weighted sum of the vectors before each token of the last axis but one.
-
-        `vectors` has BEFORE more entries than `place`, from BEFORE tokens earlier on.  Tokens
-        of other texts do not count.
-        """
-        size, out = place.shape[-1], None
-        for back in range(1, BEFORE + 1):
-            near = vectors[..., BEFORE - back : BEFORE - back + size, :] * self.places[back - 1]
-            near *= (place >= back)[..., None]
-            out = near if out is None else out + near
-        return out
+            yield tokens, span, entries[tokens] - span.start
+
+    def train_inner(self, entries: np.ndarray, place: np.ndarray, rng: np.random.Generator, sums: list[np.ndarray], rate: float) -> None:
+        """One pass of noise-contrastive steps on the entries inside units, with the vectors before as they are."""
+        near, spots = self.spaced(entries, place)
+        # Noise for a unit's tokens: entries at random points of the unit's share of a line of all units.
+        line, units = np.cumsum(self.inner_noise), np.arange(len(self.first) - 1)
+        lifted = self.inner_bias - np.log(INNER_NOISE * self.inner_noise).astype(np.float32)
+        for begin in range(0, len(entries), CLASS_BATCH):
+            hidden = self.hidden(near, spots[begin : begin + CLASS_BATCH])
+            noise_of = np.searchsorted(line, units + rng.random((INNER_NOISE, len(units)))).clip(self.first[:-1], self.first[1:] - 1)
+            for tokens, span, own in self.inside(entries[begin : begin + CLASS_BATCH]):
+                size, before, output = span.stop - span.start, hidden.take(tokens, axis=0), self.inner_output[span]
+                noise = noise_of[:, self.units_of[span.start]] - span.start
+                shift = lifted[span]
+                real = np.einsum("ij,ij->i", before, output.take(own, axis=0)) + shift[own]
+                fake = before @ output[noise].T + shift[noise]
+                pull, push = _sigmoid(-real), _sigmoid(fake)
+                to_output = _scatter(own, pull[:, None] * before, size) - _scatter(noise, push.T @ before, size)
+                to_bias = np.bincount(own, pull, size) - np.bincount(noise, push.sum(axis=0), size)
+                for value, gradient, total in ((output, to_output, sums[4][span]), (self.inner_bias[span], to_bias, sums[5][span])):
+                    total += gradient**2
+                    step = (rate * gradient / np.sqrt(total)).astype(np.float32)
+                    value += step
+                shift += step
 
     def train(self, entries: np.ndarray, place: np.ndarray, rng: np.random.Generator, sums: list[np.ndarray], rate: float) -> None:
         """One pass of noise-contrastive steps over tokens.
@@ -177,64 +189,79 @@ class LogBilinear:
         The tokens are read as several streams side by side, so that a step sees many texts.
         """
         lift = np.log(NOISE * self.noise).astype(np.float32)
-        tokens, tokens_place = entries, place
-        entries, place = np.concatenate([np.zeros(BEFORE, np.int64), entries]), np.concatenate([np.zeros(BEFORE, np.int64), place])
-        run = -(-(len(entries) - BEFORE) // STREAMS)
-        for at in range(0, run, BATCH // STREAMS):
+        none = len(self.context) - 1
+        units_of = np.append(self.units_of, 0)
+        spaced, _ = self.spaced(entries, place)
+        run = -(-len(spaced) // STREAMS)
+        spaced = np.concatenate([np.full(BEFORE, none), spaced, np.full(STREAMS * run - len(spaced), none)])
+        steps = range(0, run, BATCH // STREAMS)
+        all_noise = rng.choice(len(self.noise), (len(steps), NOISE), p=self.noise)
+        for at, noise in zip(steps, all_noise):
             size = min(BATCH // STREAMS, run - at)
-            index = np.arange(STREAMS)[:, None] * run + at + np.arange(size + BEFORE)
-            real_token = (index[:, BEFORE:] < len(entries)).ravel()
-            index = np.minimum(index, len(entries) - 1)
-            near, far = entries[index], place[index[:, BEFORE:]]
-            target = self.units_of[near[:, BEFORE:]].ravel()
-            vectors = self.context[near]
-            hidden = self.hidden(vectors, far).reshape(-1, DIMS)
-            noise = rng.choice(len(self.noise), NOISE, p=self.noise)
-            output = self.output[target]
-            real = (hidden * output).sum(axis=1) + self.bias[target] - lift[target]
-            fake = hidden @ self.output[noise].T + (self.bias[noise] - lift[noise])
-            pull = (0.5 - 0.5 * np.tanh(0.5 * real)) * real_token  # 1 - P(the word is real)
-            push = (0.5 + 0.5 * np.tanh(0.5 * fake)) * real_token[:, None]  # P(the noise is real)
-            to_hidden = (pull[:, None] * output - push @ self.output[noise]).reshape(STREAMS, size, DIMS)
-            to_output, to_bias = _scatter(target, pull[:, None] * hidden, len(self.bias)), np.bincount(target, pull, len(self.bias))
-            np.subtract.at(to_output, noise, push.T @ hidden)
-            np.subtract.at(to_bias, noise, push.sum(axis=0))
-            to_vectors, to_places = np.zeros_like(vectors), np.zeros_like(self.places)
+            near = spaced[np.arange(STREAMS)[:, None] * run + at + np.arange(size + BEFORE)]
+            tokens = near[:, BEFORE:].ravel()
+            is_token, target = tokens != none, units_of[tokens]
+            vectors = self.context.take(near, axis=0)
+            hidden = sum(vectors[:, BEFORE - back : BEFORE - back + size] * self.places[back - 1] for back in range(1, BEFORE + 1))
+            hidden = hidden.reshape(-1, DIMS)
+            output, fake_output = self.output.take(target, axis=0), self.output[noise]
+            lifted = self.bias - lift
+            pull = _sigmoid(-np.einsum("ij,ij->i", hidden, output) - lifted[target]) * is_token  # 1 - P(the word is real)
+            push = _sigmoid(hidden @ fake_output.T + lifted[noise]) * is_token[:, None]  # P(the noise is real)
+            to_hidden = (pull[:, None] * output - push @ fake_output).reshape(STREAMS, size, DIMS)
+            units = len(self.bias)
+            to_output = _scatter(target, pull[:, None] * hidden, units) - _scatter(noise, push.T @ hidden, units)
+            to_bias = np.bincount(target, pull, units) - np.bincount(noise, push.sum(axis=0), units)
+            to_vectors, to_places = np.zeros_like(vectors), np.empty_like(self.places)
             for back in range(1, BEFORE + 1):
                 span = slice(BEFORE - back, BEFORE - back + size)
-                reached = to_hidden * (far >= back)[..., None]
-                to_places[back - 1] = np.einsum("ijk,ijk->k", reached, vectors[:, span])
-                to_vectors[:, span] += reached * self.places[back - 1]
+                to_places[back - 1] = np.einsum("ijk,ijk->k", to_hidden, vectors[:, span])
+                to_vectors[:, span] += to_hidden * self.places[back - 1]
             # Only the vectors that were read change, so a step costs the same for any vocabulary.
             read, slot = np.unique(near.ravel(), return_inverse=True)
             to_context = _scatter(slot, to_vectors.reshape(-1, DIMS), len(read))
-            sums[0][read] += to_context**2
-            self.context[read] += (rate * to_context / np.sqrt(sums[0][read] + 1e-6)).astype(np.float32)
+            squares = sums[0][read] + to_context**2
+            sums[0][read] = squares
+            self.context[read] += (rate * to_context / np.sqrt(squares)).astype(np.float32)
+            self.context[none] = 0
             for value, gradient, total in zip(self.parameters()[1:4], (to_places, to_output, to_bias), sums[1:4]):
                 total += gradient**2
-                value += (rate * gradient / np.sqrt(total + 1e-6)).astype(np.float32)
-        self.train_inner(tokens, tokens_place, sums, rate)
+                value += (rate * gradient / np.sqrt(total)).astype(np.float32)
+        self.train_inner(entries, place, rng, sums, rate)
 
     def log_probabilities(self, entries: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Natural logarithm of P(entry | words before), normalised over all units and inside each."""
-        out = np.empty(len(entries), dtype=np.float64)
-        every = np.empty((len(entries), DIMS), dtype=np.float32)
-        padded = np.concatenate([np.zeros(BEFORE, np.int64), entries])
+        near, spots = self.spaced(entries, place)
+        hidden = self.hidden(near, spots)
+        out, target = np.empty(len(entries), dtype=np.float64), self.units_of[entries]
         for at in range(0, len(entries), BATCH):
-            target = self.units_of[entries[at : at + BATCH]]
-            every[at : at + BATCH] = hidden = self.hidden(self.context[padded[at : at + BATCH + BEFORE]], place[at : at + BATCH])
-            scores = hidden @ self.output.T
-            scores += self.bias
-            own = scores[np.arange(len(target)), target]
-            top = scores.max(axis=1)
-            scores -= top[:, None]
-            out[at : at + BATCH] = own - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+            span = slice(at, at + BATCH)
+            out[span] = _log_shares(hidden[span], self.output, self.bias, target[span])
         for at in range(0, len(entries), CLASS_BATCH):
-            for tokens, _, logs, own in self.inner(entries[at : at + CLASS_BATCH], every[at : at + CLASS_BATCH]):
-                out[at + tokens] += logs[np.arange(len(own)), own]
+            for tokens, span, own in self.inside(entries[at : at + CLASS_BATCH]):
+                out[at + tokens] += _log_shares(hidden[at + tokens], self.inner_output[span], self.inner_bias[span], own)
         return out
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    x = np.tanh(0.5 * x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def _log_shares(hidden: np.ndarray, output: np.ndarray, bias: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log-probability of each row's own output among all outputs."""
+    scores = hidden @ output.T
+    scores += bias
+    # Exponentials of moderate scores need no shift; a product of vectors is at most that of their lengths.
+    longest = [np.einsum("ij,ij->i", x, x).max(initial=0) ** 0.5 for x in (hidden, output)]
+    if longest[0] * longest[1] + np.abs(bias).max() > 60:
+        scores -= scores.max(axis=1, keepdims=True)
+    chosen = scores[np.arange(len(own)), own]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
 def _scatter(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sum of the values of each row number."""
     slots = (rows[:, None] * DIMS + np.arange(DIMS)).ravel()
@@ -294,13 +321,13 @@ def _train(shared, rate: float):
                 network.train(entries, tokens.place, rng, sums, rate)
                 seen += len(entries)
         if seen:
-            yield _weighted(seen, np.concatenate([x.ravel() for x in network.parameters()]).astype(np.float64))
+            yield _weighted(seen, np.concatenate([x.ravel() for x in network.parameters()]))
 
     return train
 
 
 def _weighted(seen: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([values.tobytes()], pa.binary())], ["seen", "parameters"])
+    return pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([values.astype(np.float32).tobytes()], pa.binary())], ["seen", "parameters"])
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,7 +335,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, sums = 0, np.zeros(0)
     for batch in batches:
         for seen, values in zip(batch.column("seen").to_pylist(), batch.column("parameters")):
-            part = np.frombuffer(values.as_buffer(), np.float64) * seen
+            part = np.frombuffer(values.as_buffer(), np.float32).astype(np.float64) * seen
             total, sums = total + seen, part if not total else sums + part
     if total:
         yield _weighted(total, sums / total)
@@ -327,8 +354,15 @@ def fit_language_model(docs: DataFrame, text: str = "text", rates: tuple[float,
     by_class = {r["class"]: r for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("size")).collect()}
     total, distinct = sum(r.n for r in by_class.values()), sum(r["size"] for r in by_class.values())
     top = {r.hash: i for i, r in enumerate(counts.orderBy(F.desc("n"), "hash").limit(FREQUENT_UNITS).collect())}
-    # At most TABLE words pass, whatever the corpus.
-    frequent = counts.where((F.col("n") * TABLE >= total) | F.col("hash").isin(list(top))).toArrow()
+    # Words are ranked by bands of their counts, 16 for each doubling; at most TABLE words pass, and the first units.
+    band = F.floor(16 * F.log2("n"))
+    sizes, least, room = {r.band: r["count"] for r in counts.groupBy(band.alias("band")).count().collect()}, None, TABLE
+    for least_band in sorted(sizes, reverse=True):
+        room -= sizes[least_band]
+        if room < 0:
+            break
+        least = least_band
+    frequent = counts.where((band >= F.lit(least)) | F.col("hash").isin(list(top))).toArrow()
     hashes = frequent.column("hash").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     n, classes = frequent.column("n").to_numpy()[order], frequent.column("class").to_numpy()[order]
@@ -357,10 +391,14 @@ def fit_language_model(docs: DataFrame, text: str = "text", rates: tuple[float,
     for rate in rates:
         shared = spark.sparkContext.broadcast(pickle.dumps((vocabulary, network)))
         trained = texts.mapInArrow(_train(shared, rate), "seen bigint, parameters binary")
-        groups = max(1, int(trained.rdd.getNumPartitions() ** 0.5)) if total else 1
-        averaged = trained.repartition(groups).mapInArrow(_average, trained.schema).toArrow()
-        for batch in _average(iter(averaged.combine_chunks().to_batches())):
-            values, at = np.frombuffer(batch.column("parameters")[0].as_buffer(), np.float64), 0
+        models = trained.rdd.getNumPartitions() if total else 1
+        while True:  # the last round leaves one model
+            models = -(-models // WIDTH)
+            trained = trained.repartition(models).mapInArrow(_average, trained.schema)
+            if models == 1:
+                break
+        for row in trained.collect():
+            values, at = np.frombuffer(row.parameters, np.float32), 0
             for parameter in network.parameters():
                 parameter[...] = values[at : at + parameter.size].reshape(parameter.shape)
                 at += parameter.size
