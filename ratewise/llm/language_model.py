@@ -150,14 +150,19 @@ class LogBilinear:
         return out
 
     def inside(self, entries: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
-        """For each unit with several entries: its tokens, its entries, and the place of each token's entry among them."""
+        """For each unit with several entries: its tokens, its entries, and the place of each token's entry among them.
+
+        A unit with many tokens comes several times, with up to BATCH of them.
+        """
         units = self.units_of[entries]
         at = np.flatnonzero(np.diff(self.first)[units] > 1)
         at = at[np.argsort(units[at].astype(np.uint8), kind="stable")]
         edges = np.searchsorted(units[at], np.arange(len(self.first)))
         for unit in np.flatnonzero(np.diff(edges)):
-            tokens, span = at[edges[unit] : edges[unit + 1]], slice(self.first[unit], self.first[unit + 1])
-            yield tokens, span, entries[tokens] - span.start
+            span = slice(self.first[unit], self.first[unit + 1])
+            for begin in range(edges[unit], edges[unit + 1], BATCH):
+                tokens = at[begin : min(begin + BATCH, edges[unit + 1])]
+                yield tokens, span, entries[tokens] - span.start
 
     def train_inner(self, entries: np.ndarray, place: np.ndarray, rng: np.random.Generator, sums: list[np.ndarray], rate: float) -> None:
         """One pass of noise-contrastive steps on the entries inside units, with the vectors before as they are."""
