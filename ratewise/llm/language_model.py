@@ -42,7 +42,7 @@ BEFORE = 4
 DIMS = 16
 NOISE = 32
 #: Noise words for the tokens of one class.
-INNER_NOISE = 64
+INNER_NOISE = 128
 #: Models that one task averages.
 WIDTH = 16
 BATCH = 1024
