@@ -136,7 +136,7 @@ class Residuals:
         name, keys = table.name, [k for k in self.keys if k != table.name]
         left = [F.sum(F.col(f"s{x}") - F.col("n") * F.col(f"b_{name}{x}")).alias(f"s{x}") for x in self.lams]
         joined = self.df.join(table.df, _same_key(table))
-        return Residuals(joined.groupBy(*[EFFECT_KEYS[k] for k in keys]).agg(F.sum("n").alias("n"), *left), keys, self.lams)
+        return replace(self, df=joined.groupBy(*[EFFECT_KEYS[k] for k in keys]).agg(F.sum("n").alias("n"), *left), keys=keys)
 
 
 def _fit_in_order(

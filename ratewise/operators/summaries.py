@@ -227,3 +227,42 @@ def repeated_pair_ratings(valid: DataFrame) -> DataFrame:
         F.col("_first.rating").alias("first_rating"),
         F.col("_last.rating").alias("last_rating"),
     )
+
+
+def exploration_report(rows: DataFrame) -> DataFrame:
+    """Ratings per star value, item, user, genre combination and year, in one pass.
+
+    Items, users and genre combinations are listed from a share of all ratings on: one in 360, 3000
+    and 90.
+    """
+    sections = {"rating": "stars", "item": "item_id", "user": "user_id", "genre": "genres", "year": "rating_year"}
+    keys = list(sections.values())
+    least_share = {"item": 360, "user": 3000, "genre": 90}
+    # `grouping_id` has a bit for every key that is summed over.
+    ids = {name: (1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i)) for i, name in enumerate(sections)}
+    grouped = rows.withColumn("stars", F.col("rating")).groupingSets([[F.col(k)] for k in keys], *keys).agg(
+        F.grouping_id().alias("section_id"),
+        F.max("title").alias("item_title"),
+        F.count(F.lit(1)).alias("n"),
+        F.avg("rating").alias("avg_rating"),
+        F.stddev_samp("rating").alias("sd"),
+    )
+    total = rows.count()
+    section, key, kept = F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(True)
+    for name, column in sections.items():
+        here = F.col("section_id") == ids[name]
+        section = F.when(here, F.lit(name)).otherwise(section)
+        key = F.when(here, F.col(column).cast("string")).otherwise(key)
+        if name in least_share:
+            kept = F.when(here, F.col("n") * least_share[name] >= total).otherwise(kept)
+    se = F.when(F.col("n") > 1, std_error("sd", "n"))
+    return grouped.where(kept).select(
+        section.alias("section"),
+        key.alias("key"),
+        F.when(F.col("section_id") == ids["item"], F.col("item_title")).alias("title"),
+        "n",
+        "avg_rating",
+        se.alias("se"),
+        (F.col("avg_rating") - 2 * se).alias("lower"),
+        (F.col("avg_rating") + 2 * se).alias("upper"),
+    )
