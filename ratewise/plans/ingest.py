@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest as parse
+from ..operators.deliveries import ARCHIVE, PAIR, apply_files
 from ..operators.merge import apply_events, latest_per_pair, merge_item_catalog as merge_catalog
 from ..operators.merge import merge_rating_updates as merge_updates
+from ..parts import PartedTable
 from ..sources import tables
 from ..store import Store
 from .study import Study
@@ -93,3 +95,18 @@ def merge_events_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = latest_per_pair(study.valid)
     merged = apply_events(pairs, study.table("rating_events"))
     return study.store.write(merged, "ratings_with_events")
+
+
+def apply_rating_files(spark: SparkSession, data_dir: str, rows_per_part: int = 1_000_000) -> DataFrame:
+    """Per delivered rating file, the pairs that it adds to the archive, updates, and leaves alone.
+
+    The archive is stored in parts by pair, and only parts with changed pairs are written again.
+    """
+    study = Study(spark, data_dir)
+    lines = study.table("rating_lines")
+    good = ingest_rating_lines_into(study.store, lines)
+    ratings = study.store.write(latest_per_pair(study.valid), "archive_start")
+    n_parts = min(4096, max(16, ratings.count() // rows_per_part))
+    archive = PartedTable(study.store, "archive", ARCHIVE, PAIR, n_parts)
+    archive.replace(ratings)
+    return apply_files(archive, lines, good, study.store)
