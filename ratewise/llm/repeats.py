@@ -41,11 +41,11 @@ ALONE = -(1 << 31)
 
 
 def compare_places(rows: DataFrame, place: Column) -> DataFrame:
-    """Rows (hash, row_id, ...) with two flags about other rows of the same hash.
+    """Rows (hash, doc, row_id, ...) with two flags about other rows of the same hash.
 
     `shared`: the hash has another place as well.  `later`: it has a smaller place.
     """
-    salted = rows.withColumn("salt", F.pmod("row_id", F.lit(SALTS)).cast("int"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc", "row_id"), F.lit(SALTS)).cast("int"))
     group = Window.partitionBy("hash", "salt")
     near = salted.withColumns({"low": F.min(place).over(group), "high": F.max(place).over(group)})
     # The earliest place of every group meets those of the other groups; the rest are decided.
@@ -175,8 +175,8 @@ def cut_repeats(
     at least `alone` words are also cut if just they are repeated.  Rows without a key take no
     part.
     """
-    packed = pack(docs, key, text).withColumn("row_id", F.xxhash64("doc", "text"))
-    found_type = f"doc {dict(packed.dtypes)['doc']}, row_id bigint, hash bigint, start int"
+    packed = pack(docs, key, text).withColumn("row_id", F.hash("text"))  # tells apart rows that share a key
+    found_type = f"doc {dict(packed.dtypes)['doc']}, row_id int, hash bigint, start int"
     place = F.struct("doc", "row_id", "start") if lines else F.col("doc")
     found, before = packed.where("doc is not null"), None
     for length in shorter:
@@ -185,7 +185,7 @@ def cut_repeats(
         runs = (
             compare_places(rows, place)
             .where(F.when(window_run, F.col("shared")).otherwise(F.col("later")))
-            .groupBy("row_id")
+            .groupBy("doc", "row_id")
             .agg(
                 F.collect_set(F.when(window_run, F.col("hash"))).alias("runs"),
                 F.max(F.col("start") == WHOLE).alias("copy"),
@@ -193,13 +193,13 @@ def cut_repeats(
             )
         )
         if before is not None:
-            runs = runs.drop("copy", "alone").join(decided, "row_id", "full")
-        decided = runs.select("row_id", "copy", "alone")
-        found, before = packed.join(runs, "row_id", "left"), length
+            runs = runs.drop("copy", "alone").join(decided, ["doc", "row_id"], "full")
+        decided = runs.select("doc", "row_id", "copy", "alone")
+        found, before = packed.join(runs, ["doc", "row_id"], "left"), length
     rows = found.mapInArrow(_rows(unit, window, before, window, True), found_type)
     repeated = compare_places(rows, place).where("later")
-    cuts = repeated.groupBy("row_id").agg(F.collect_list("start").alias("starts"))
-    return found.join(cuts, "row_id", "left").mapInArrow(
+    cuts = repeated.groupBy("doc", "row_id").agg(F.collect_list("start").alias("starts"))
+    return found.join(cuts, ["doc", "row_id"], "left").mapInArrow(
         _cut(unit, window, ord("\n" if lines else " "), lines), f"{schema_of(packed, 'row')}, text string, n_units bigint, n_removed bigint"
     )
 
