@@ -253,25 +253,32 @@ def sweep(
     columns = {f"_{j}": float(lam) for j, lam in enumerate(lams)}
     tables = _fit_in_order(Residuals.of_ratings(train, mu, effects, columns), effects, materialize, tag, {}, {})
 
-    scored = test
-    for name in effects:
-        scored = attach(scored, tables[name])
+    found = errors_per_lam(test, tables, columns, F.lit(mu), clamped)
+    return found.select("lam", F.when(F.col("n_missing") == 0, F.col("rmse")).alias("rmse"), "n_missing")
+
+
+def errors_per_lam(
+    rows: DataFrame, tables: dict[str, EffectTable], columns: dict[str, float], mu: Column, clamped: bool
+) -> DataFrame:
+    """`lam`, `n`, `n_missing` and `rmse` of the predictions of `rows`, for tables with a column per lam.
+
+    `columns` maps column suffixes to lam.  The RMSE is that of rows with all effects.
+    """
+    scored = rows
     missing = F.lit(False)
-    for name in effects:
-        missing = missing | F.col(f"b_{name}_0").isNull()
-    aggs = [F.count_if(missing).cast("bigint").alias("n_missing")]
+    for name, table in tables.items():
+        scored = attach(scored, table)
+        missing = missing | F.col(f"b_{name}{next(iter(columns))}").isNull()
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(missing).cast("bigint").alias("n_missing")]
     for x in columns:
-        p: Column = F.lit(mu)
-        for name in effects:
+        p = mu
+        for name in tables:
             p = p + F.col(f"b_{name}{x}")
         if clamped:
             p = clamp(p)
         e = p - F.col("rating")
         aggs.append(F.sqrt(F.avg(e * e)).alias(f"_r{x}"))
     stack = ", ".join(f"CAST({lam!r} AS DOUBLE), _r{x}" for x, lam in columns.items())
-    long = scored.agg(*aggs).selectExpr("n_missing", f"stack({len(columns)}, {stack}) AS (lam, _rmse)")
-    return long.select(
-        "lam",
-        F.when(F.col("n_missing") > 0, F.lit(None).cast("double")).otherwise(F.col("_rmse")).alias("rmse"),
-        "n_missing",
+    return scored.agg(*aggs).selectExpr("n", "n_missing", f"stack({len(columns)}, {stack}) AS (lam, rmse)").select(
+        "lam", "n", "n_missing", "rmse"
     )

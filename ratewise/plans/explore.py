@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import summaries
 from ..operators.enrich import ENRICHED_COLS
+from ..operators.month_profiles import month_profiles, period_profiles, runs_of_years
 from ..operators.splits import OUTER_P, OUTER_SEED, cold_start_repair, stratified_holdout
 from ..operators.validate import outcome_counts, quarantine_rows
 from ..operators.validate import usable_rows
@@ -241,3 +242,11 @@ def user_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_pair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-item pairs rated more than once, with the first and last rating."""
     return summaries.repeated_pair_ratings(Study(spark, data_dir).valid)
+
+
+def period_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the ratings of every run of whole years, from one stored profile per month."""
+    study = Study(spark, data_dir)
+    digest = study.derived_digest("month_profiles")
+    months = study.store.reuse_or_write("month_profiles", digest, lambda: month_profiles(study.valid))
+    return period_profiles(months, runs_of_years(months)).drop("first", "last")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as parse
 from ..operators.deliveries import ARCHIVE, PAIR, apply_files
+from ..operators.history import rating_periods
 from ..operators.merge import apply_events, latest_per_pair, merge_item_catalog as merge_catalog
 from ..operators.merge import merge_rating_updates as merge_updates
 from ..parts import PartedTable
@@ -110,3 +111,12 @@ def apply_rating_files(spark: SparkSession, data_dir: str, rows_per_part: int =
     archive = PartedTable(study.store, "archive", ARCHIVE, PAIR, n_parts)
     archive.replace(ratings)
     return apply_files(archive, lines, good, study.store)
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating of archive, deliveries and feed, with the period in which it held."""
+    study = Study(spark, data_dir)
+    good = ingest_rating_lines_into(study.store, study.table("rating_lines"))
+    cols = ["user_id", "item_id", "rating", "epoch_s"]
+    given = study.valid.select(*cols).unionByName(good.select(*cols))
+    return study.store.write(rating_periods(given, study.table("rating_events")), "rating_history")

@@ -108,6 +108,12 @@ def out_of_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------- sweeps
+def mark_best(grid: DataFrame) -> DataFrame:
+    """Add `is_best` to a stored grid of lam values: the smallest RMSE, ties to the smaller lam."""
+    order = Window.orderBy(F.asc_nulls_last("rmse"), F.asc("lam"))
+    return grid.withColumn("is_best", (F.row_number().over(order) == 1) & F.col("rmse").isNotNull())
+
+
 def run_sweep(study: Study, name: str, lams=None) -> DataFrame:
     """RMSE on test for each lam, with is_best on the smallest RMSE (ties to smaller lam).
 
@@ -123,14 +129,7 @@ def run_sweep(study: Study, name: str, lams=None) -> DataFrame:
             materialize=lambda df, n: study.store.write(df, f"sweep_{name}_{n}"),
         )
         small = study.store.write(grid, f"sweep_{name}_grid")
-        order = Window.orderBy(F.asc_nulls_last("rmse"), F.asc("lam"))
-        ranked = small.withColumn("_r", F.row_number().over(order))
-        return ranked.select(
-            F.lit(name).alias("sweep"),
-            "lam",
-            "rmse",
-            ((F.col("_r") == 1) & F.col("rmse").isNotNull()).alias("is_best"),
-        )
+        return mark_best(small).select(F.lit(name).alias("sweep"), "lam", "rmse", "is_best")
 
     digest = study.derived_digest(f"sweep:{name}:{lams}")
     return study.store.reuse_or_write(f"sweep_{name}", digest, build)
@@ -170,11 +169,15 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# Leaderboard name of a regularised model -> the sweep that chooses its lam.
+REGULARISED = {"reg_item_user": "item_user", "reg_all_effects": "all_effects"}
+
+
 def leaderboard(study: Study) -> DataFrame:
     rows = [test_model(study, "mean").select("model", "lam", "rmse")]
     for name in TEST_MODELS:
         rows.append(test_model(study, name).select("model", "lam", "rmse"))
-    for sweep_name, model_name in (("item_user", "reg_item_user"), ("all_effects", "reg_all_effects")):
+    for model_name, sweep_name in REGULARISED.items():
         b = best_of(run_sweep(study, sweep_name), sweep_name)
         rows.append(b.select(F.lit(model_name).alias("model"), "lam", "rmse"))
     out = rows[0]

@@ -22,6 +22,8 @@ JOBS = {
     "yearly_backtest": evaluate.yearly_backtest,
     "ranking_quality": evaluate.ranking_quality,
     "apply_rating_files": ingest.apply_rating_files,
+    "cross_validate_lambda": evaluate.cross_validate_lambda,
+    "rating_history": ingest.rating_history,
 }
 
 
