@@ -784,7 +784,8 @@ SELECT file_name, line_no, line,
             ELSE 'bad_time' END AS reason
 FROM parsed WHERE NOT good"""
 
-REFRESH_SERVING_MODEL_SQL = f"""WITH {VALID_CTE}, {RATING_LINES_CTE}, {EVENTS_CTE}, {MOVIE_LINES_CTE},
+# The archive with all deliveries and events applied, as rows to fit on.
+REFRESHED_CTE = f"""{VALID_CTE}, {RATING_LINES_CTE}, {EVENTS_CTE}, {MOVIE_LINES_CTE},
 both_rows AS (
   SELECT user_id, item_id, rating, epoch_s FROM valid
   UNION ALL SELECT user_id, item_id, rating, epoch_s FROM good_lines
@@ -824,7 +825,9 @@ fit_rows AS (
   SELECT a.user_id, a.item_id, a.rating, c.genres,
          CAST(year(make_timestamp(a.epoch_s * 1000000)) AS INTEGER) AS rating_year
   FROM applied a LEFT JOIN catalog c ON a.item_id = c.item_id
-),
+)"""
+
+REFRESH_SERVING_MODEL_SQL = f"""WITH {REFRESHED_CTE},
 mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM fit_rows),
 {_fit_ctes_flat(["item", "user", "genre", "year"], "fit_rows", "CAST(4.5 AS DOUBLE)", False)}
 SELECT 'mean' AS effect, CAST(NULL AS VARCHAR) AS key, n, mu AS value FROM mu

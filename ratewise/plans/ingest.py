@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest as parse
+from ..operators import upkeep
 from ..operators.deliveries import ARCHIVE, PAIR, apply_files
 from ..operators.history import rating_periods
 from ..operators.merge import apply_events, latest_per_pair, merge_item_catalog as merge_catalog
@@ -120,3 +121,33 @@ def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["user_id", "item_id", "rating", "epoch_s"]
     given = study.valid.select(*cols).unionByName(good.select(*cols))
     return study.store.write(rating_periods(given, study.table("rating_events")), "rating_history")
+
+
+def refresh_rating_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and means per star value, item, user, genre combination and year, before and after all deliveries.
+
+    The archive is summarised once, while its files stay the same.  Deliveries, feed events and corrected
+    genres then change the stored summaries; only the pairs that they name are looked up in the archive.
+    """
+    study = Study(spark, data_dir)
+    store, pair = study.store, ["user_id", "item_id"]
+    before = study.movies.select("item_id", "genres")
+    archive = store.reuse_or_write("latest_ratings", study.derived_digest("latest_ratings"), lambda: latest_per_pair(study.valid))
+    summaries = store.reuse_or_write(
+        "archive_summaries",
+        study.derived_digest("archive_summaries"),
+        lambda: upkeep.summarise(archive.join(before, "item_id", "left")),
+    )
+
+    good = ingest_rating_lines_into(store, study.table("rating_lines"))
+    events = study.table("rating_events")
+    after = updated_catalog(store, study.movies, study.table("movie_lines")).select("item_id", "genres")
+    named = good.select(*pair).unionByName(events.select(*pair)).distinct()
+    old = store.write(archive.join(named, pair, "left_semi"), "changed_ratings_before")
+    new = apply_events(merge_updates(old, good), events)
+    changes = [
+        upkeep.moved_genres(summaries, before, after),
+        upkeep.summarise(old.join(after, "item_id", "left"), -1),
+        upkeep.summarise(new.join(after, "item_id", "left")),
+    ]
+    return upkeep.means(store.write(upkeep.refresh(summaries, changes), "rating_summaries"))

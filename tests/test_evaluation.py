@@ -24,6 +24,7 @@ JOBS = {
     "apply_rating_files": ingest.apply_rating_files,
     "cross_validate_lambda": evaluate.cross_validate_lambda,
     "rating_history": ingest.rating_history,
+    "refresh_rating_summaries": ingest.refresh_rating_summaries,
 }
 
 
