@@ -6,15 +6,18 @@ A fingerprint has 64 bits.  Two documents are linked if their fingerprints diffe
 Pairs are found with an inverted index over byte positions.  Two fingerprints that differ in
 at most 2 bits differ in at most 2 of their 8 bytes, so at least 6 positional bytes agree.
 Single bytes would make long posting lists, so the index is keyed by four positional bytes at
-a time: the bytes form four couples, at least two couples agree, and each choice of two is one
-key.  For pairs that meet under a key, the positional bytes that agree are counted, pairs with
-fewer than 6 are dropped, and the bits of the rest are compared.
+a time.  Its 14 choices of four positions are those whose numbers cancel out under exclusive or:
+any three positions lie together in exactly one of them.  So a pair that agrees in 6 bytes shares
+at least 3 keys, and one that agrees in 5 shares a single key.  The keys that each pair shares are
+counted, pairs below the guaranteed minimum are dropped, and the bits of the rest are compared.
 
 Posting lists can still get long where thousands of near copies have fingerprints close to
 each other.  Lists above a limit are not paired.  Their fingerprints meet at common
 neighbours instead: two fingerprints are at most 2 bits apart exactly if flipping at most one
 bit of each can make them equal.  All fingerprints that reach the same neighbour are linked to
 the smallest of them, which joins the same groups with a fixed number of rows per fingerprint.
+A pair that shares a long list is found there, and any other pair has all its keys in short lists,
+so no count falls short.
 """
 
 from __future__ import annotations
@@ -34,6 +37,10 @@ from ratewise.store import ensure_checkpoint_dir
 
 #: Longest posting list that is compared pair by pair.
 LONGEST_LIST = 64
+#: Choices of four byte positions that key the index.
+POSITIONS = [p for p in combinations(range(8), 4) if p[0] ^ p[1] ^ p[2] ^ p[3] == 0]
+#: Keys shared at least by fingerprints that differ in up to 0, 1 and 2 bytes.
+LEAST_SHARED = [14, 7, 3]
 SEED = 42
 
 
@@ -91,24 +98,20 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("the index finds fingerprints up to 2 bits apart")
-    couple = [f"(shiftrightunsigned(print, {16 * i}) & 65535)" for i in range(4)]
-    keys = [
-        F.expr(f"{couple[i]} + shiftleft({couple[j]}, 16) + {n} * 4294967296L")
-        for n, (i, j) in enumerate(combinations(range(4), 2))
-    ]
+    bytes_at = [F.shiftrightunsigned("print", 8 * i).bitwiseAND(F.lit(255)) for i in range(8)]
+    keys = [sum((bytes_at[i] * (1 << 8 * n) for n, i in enumerate(p)), F.lit(k << 32)) for k, p in enumerate(POSITIONS)]
     postings = prints.select("print", F.explode(F.array(*keys)).alias("key"))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     met = postings.join(lengths, "key").checkpoint()
 
     short = met.where(F.col("length") <= LONGEST_LIST)
     left, right = short.select("key", F.col("print").alias("a")), short.select("key", F.col("print").alias("b"))
-    differ = F.col("a").bitwiseXOR(F.col("b"))
-    agree = sum((F.shiftrightunsigned(differ, 8 * i).bitwiseAND(F.lit(255)) == 0).cast("int") for i in range(8))
     pairs = (
         left.join(right, "key")
         .where(F.col("a") < F.col("b"))
-        .withColumn("same_bytes", agree)
-        .where((F.col("same_bytes") >= 8 - max_bits) & (F.bit_count(differ) <= max_bits))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"))
+        .where((F.col("shared") >= LEAST_SHARED[max_bits]) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
         .select("a", "b")
     )
 

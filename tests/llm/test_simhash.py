@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -73,6 +74,14 @@ def test_links_join_all_close_fingerprints(spark, monkeypatch, longest, bits):
     assert [root.get(v, v) for v in signed] == [signed[i] for i in want]
 
 
+def test_shared_keys_tell_how_many_bytes_agree():
+    """Fingerprints that differ in one byte more than allowed share fewer keys than the minimum."""
+    for n_differ, least in enumerate(simhash.LEAST_SHARED):
+        shared = {sum(not set(p) & set(d) for p in simhash.POSITIONS) for d in combinations(range(8), n_differ)}
+        more = {sum(not set(p) & set(d) for p in simhash.POSITIONS) for d in combinations(range(8), n_differ + 1)}
+        assert shared == {least} and max(more) < least
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(30)] + [(7, 7), (500, 499), (499, 500)]
     df = spark.createDataFrame(links, "a long, b long")
