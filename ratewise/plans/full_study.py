@@ -23,7 +23,7 @@ def full_rating_study(spark: SparkSession, data_dir: str) -> DataFrame:
     dev = study.dev
     write = study.store.write
     write(summaries.rating_distribution(dev), "summary_rating_distribution")
-    write(summaries.item_rating_stats(dev), "summary_item_stats")
+    write(summaries.item_rating_stats(study.with_titles(dev)), "summary_item_stats")
     write(summaries.user_rating_stats(dev), "summary_user_stats")
     write(summaries.genre_rating_stats(dev), "summary_genre_stats")
     write(summaries.yearly_rating_stats(dev), "summary_yearly_stats")

@@ -4,8 +4,10 @@ import math
 
 from pyspark.sql import functions as F
 
+from ratewise.operators.enrich import valid_by_user
 from ratewise.operators.splits import rating_strata, stratified_holdout
 from ratewise.plans.study import Study
+from ratewise.store import Store
 
 from .oracle import data_dir
 
@@ -59,3 +61,30 @@ def test_nested_split_laws_on_odd_tables(spark):
     assert val.join(dev.select("item_id").distinct(), "item_id", "left_anti").count() == 0
     outer_val = {r["rating_id"] for r in study.outer.table.where("split = 'validation'").select("rating_id").collect()}
     assert outer_val == {r["rating_id"] for r in val.select("rating_id").collect()}
+
+
+def test_split_keeps_little_per_rating(spark, tmp_path):
+    study = Study(spark, data_dir("sf0.01"), Store(spark, data_dir("sf0.01"), str(tmp_path)))
+    n = study.nested.count()
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert stored < 60 * n
+
+
+def test_users_stay_together_and_a_heavy_one_is_dealt_out(spark):
+    # Made-up ratings: user 0 gives half of them, and every row is there twice.
+    rows = spark.range(40000).select(
+        F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 2000).cast("bigint").alias("user_id"),
+        (F.col("id") % 997).alias("item_id"),
+        F.lit(4.0).alias("rating"),
+        F.col("id").alias("epoch_s"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = valid_by_user(rows.unionByName(rows)).select("user_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = {}
+    for r in placed:
+        tasks.setdefault(r.user_id, set()).add(r.task)
+    assert len(placed) == 40000
+    assert len(tasks[0]) > 1 and all(len(t) == 1 for user, t in tasks.items() if user)
