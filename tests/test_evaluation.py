@@ -8,12 +8,14 @@ from ratewise.operators.deliveries import ARCHIVE, PAIR, apply_files
 from ratewise.operators.effects import fit_effects
 from ratewise.operators.factors import fit_factors, predict_with_factors
 from ratewise.parts import PartedTable
+from ratewise.operators.crossval import cross_validate
 from ratewise.plans import evaluate, ingest, models
 from ratewise.plans.delivered_study import study_from_text_files
 from ratewise.plans.evaluation_sql import QUERIES
 from ratewise.plans.expected_sql import QUERIES as STUDY
 from ratewise.sources import tables, text
 from ratewise.store import Store
+from ratewise.plans.study import Study
 
 from .oracle import assert_same
 
@@ -101,3 +103,14 @@ def test_study_of_text_files(spark, sf001, tmp_path):
     assert rows.keys() == want.keys() | {"final"} and rows["final"].n == final[2]
     for name, (lam, rmse) in (want | {"final": final[:2]}).items():
         assert (rows[name].lam, rows[name].rmse) == (lam, pytest.approx(rmse)), name
+
+
+def test_cross_validation_stores_one_row_per_key(spark, sf001):
+    rows, stored = Study(spark, sf001).dev, {}
+
+    def materialize(df, name):
+        stored[name] = df.localCheckpoint()
+        return stored[name]
+
+    cross_validate(rows, [0.0, 2.0], materialize=materialize).collect()
+    assert max(t.count() for t in stored.values()) <= max(rows.select(k).distinct().count() for k in ("user_id", "item_id", "genres"))
