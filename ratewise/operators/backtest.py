@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clamp
-from .effects import ALL_EFFECTS, EFFECT_KEYS, Materialize, Residuals, attach, checkpoint_materialize, _fit_in_order
+from .effects import ALL_EFFECTS, EFFECT_KEYS, EffectTable, Materialize, Residuals, attach, checkpoint_materialize, _fit_in_order
 
 RESULT = "rating_year int, n_train bigint, n_test bigint, n_missing bigint, rmse double, rmse_mean double"
 
@@ -25,15 +25,15 @@ class ResidualsBefore(Residuals):
 
     years: dict[str, int] = field(default_factory=dict)  # column suffix -> judged year
 
-    def fit(self, name: str) -> DataFrame:
-        def total(value: str, year: int) -> Column:
-            return F.sum(F.when(F.col("rating_year") < year, F.col(value)))
+    def fit(self, name: str) -> EffectTable:
+        def total(value: Column, year: int) -> Column:
+            return F.sum(F.when(F.col("rating_year") < year, value))
 
-        sums = self.df.groupBy(F.col(EFFECT_KEYS[name]).alias(f"k_{name}")).agg(
+        sums = self.joined().groupBy(F.col(EFFECT_KEYS[name]).alias(f"k_{name}")).agg(
             F.sum("n").cast("bigint").alias(f"n_{name}"),
-            *[(total(f"s{x}", year) / (total("n", year) + F.lit(self.lams[x]))).alias(f"b_{name}{x}") for x, year in self.years.items()],
+            *[(total(self.left(x), year) / (total(F.col("n"), year) + F.lit(self.lams[x]))).alias(f"b_{name}{x}") for x, year in self.years.items()],
         )
-        return sums
+        return EffectTable(name, sums)
 
 
 def yearly_backtest(
@@ -54,7 +54,7 @@ def yearly_backtest(
 
     left = [(F.col("rating") - F.lit(mu[y])).alias(f"s{x}") for x, y in years.items()]
     ratings = rows.select(*[EFFECT_KEYS[e] for e in effects], F.lit(1).alias("n"), *left)
-    residuals = ResidualsBefore(ratings, list(effects), dict.fromkeys(years, float(lam)), years)
+    residuals = ResidualsBefore(ratings, list(effects), dict.fromkeys(years, float(lam)), years=years)
     tables = _fit_in_order(residuals, effects, materialize, "backtest_", {}, {})
     latest = {r["k_year"]: r for r in tables["year"].df.collect()}  # one row per year
 

@@ -10,35 +10,39 @@ The model with every effect, lam >= 0:
     prediction = mu + b_item + b_user + b_genre + b_year, optionally clamped to [0.5, 5]
 
 Every model of the study is this one with fewer effects, lam = 0 or no clamp.  An effect
-table has one row per key.  An effect needs only sums over its key, so once an effect is
-fitted, the residuals are summed per combination of the keys still to come and stored: ratings
-are read for the first effect and joined with its table once, and each later step works on a
-smaller table.  Hot keys are summed up inside tasks first.  Effect tables are stored as well,
-so Spark knows their size in bytes and broadcasts small ones.  The genre key is the whole
+table has one row per key.  An effect needs only sums over its key, so ratings are read as they
+are, joined with the effects fitted before and summed up inside tasks; nothing is stored per
+rating.  Once items and users are fitted, the residuals are summed per combination of the few keys
+still to come, and later effects need the ratings no more.  Effect tables are stored, so Spark
+knows their size in bytes; all but that of users are sent to every executor unless they are large.  The genre key is the whole
 genres string, and a NULL genres string is a key of its own that matches itself.
 
 A prediction is NULL when any of its effects is missing (a key never seen while fitting); the
 RMSE of a set of predictions is NULL when any prediction is NULL, and `n_missing` says how
 many there were.
 
-`sweep` fits the model for a whole grid of lam values in the same passes: effect tables and
-residuals carry one column per lam.
+`sweep` fits the model for a whole grid of lam values in the same passes: effect tables carry one
+column per lam.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import RATING_MAX, RATING_MIN, clamp
+from .enrich import per_item
 
 # Effect name -> key column of the fitting rows.
 EFFECT_KEYS = {"item": "item_id", "user": "user_id", "genre": "genres", "year": "rating_year"}
 ALL_EFFECTS = ("item", "user", "genre", "year")
 NULL_SAFE = {"genre"}
+#: Effects with so many keys that residuals per combination with them are hardly fewer than ratings.
+MANY_KEYS = {"item", "user"}
 
 Materialize = Callable[[DataFrame, str], DataFrame]
 
@@ -57,6 +61,24 @@ def _check_lam(lam: float) -> None:
 class EffectTable:
     name: str
     df: DataFrame  # columns: k_<name>, n_<name>, b_<name> (or b_<name>_<j> in a sweep)
+    #: Set if `df` has the sum of residuals, s_<name>, which is the same for each lam, instead of b_<name>_<j>.
+    lams: dict[str, float] | None = None
+
+    @cached_property
+    def looked_up(self) -> DataFrame:
+        """The table as ratings should meet it."""
+        return self.df if self.name == "user" else per_item(self.df)
+
+    @property
+    def keys_only(self) -> list[str]:
+        """Columns that joined ratings do not need."""
+        return [f"k_{self.name}"] if self.lams else [f"k_{self.name}", f"n_{self.name}"]
+
+    def value(self, suffix: str) -> Column:
+        """The effect for one lam, on ratings joined with the table."""
+        if self.lams is None:
+            return F.col(f"b_{self.name}{suffix}")
+        return F.col(f"s_{self.name}") / (F.col(f"n_{self.name}") + F.lit(self.lams[suffix]))
 
 
 @dataclass
@@ -97,7 +119,7 @@ def _same_key(table: EffectTable) -> Column:
 
 def attach(rows: DataFrame, table: EffectTable) -> DataFrame:
     """Left-join one effect table to rows by its key (NULL-safe for genres)."""
-    return rows.join(table.df, _same_key(table), "left").drop(f"k_{table.name}", f"n_{table.name}")
+    return rows.join(table.looked_up, _same_key(table), "left").drop(*table.keys_only)
 
 
 def attach_same(rows: DataFrame, table: EffectTable, key: object) -> DataFrame:
@@ -108,41 +130,63 @@ def attach_same(rows: DataFrame, table: EffectTable, key: object) -> DataFrame:
 
 @dataclass
 class Residuals:
-    """What the effects fitted so far leave of the ratings, summed per combination of later keys.
+    """What the effects fitted so far leave of the ratings.
 
-    `df` has the key columns of the effects in `keys`, the number of ratings `n` and one sum of
-    residuals per lam, `s` plus its suffix.
+    `df` has the key columns of the effects in `keys`, the number of ratings `n` and sums of
+    residuals: one per lam, `s` plus its suffix, or a single `s` while they are all the same.
+    `tables` are effects that still have to be taken off.
     """
 
     df: DataFrame
     keys: list[str]
     lams: dict[str, float]  # column suffix -> lam
+    tables: list[EffectTable] = field(default_factory=list)
 
     @staticmethod
     def of_ratings(rows: DataFrame, mu: float, keys: Sequence[str], lams: dict[str, float]) -> Residuals:
-        left = [(F.col("rating") - F.lit(mu)).alias(f"s{x}") for x in lams]
-        return Residuals(rows.select(*[EFFECT_KEYS[k] for k in keys], F.lit(1).alias("n"), *left), list(keys), lams)
-
-    def fit(self, name: str) -> DataFrame:
+        left = (F.col("rating") - F.lit(mu)).alias("s")
+        return Residuals(rows.select(*[EFFECT_KEYS[k] for k in keys], F.lit(1).alias("n"), left), list(keys), lams)
+
+    def joined(self) -> DataFrame:
+        """`df` with the effects in `tables`; users come first, while rows are still narrow."""
+        rows = self.df
+        for table in sorted(self.tables, key=lambda t: t.name != "user"):
+            rows = rows.join(table.looked_up, _same_key(table)).drop(*table.keys_only)
+        return rows
+
+    def left(self, suffix: str) -> Column:
+        """The residual of a row of `joined` for one lam."""
+        value = F.col("s" if "s" in self.df.columns else f"s{suffix}")
+        for table in self.tables:
+            value = value - F.col("n") * table.value(suffix)
+        return value
+
+    def fit(self, name: str) -> EffectTable:
         """The effect table of `name`."""
-        sums = self.df.groupBy(F.col(EFFECT_KEYS[name]).alias(f"k_{name}")).agg(
-            F.sum("n").cast("bigint").alias(f"n_{name}"), *[F.sum(f"s{x}").alias(f"s{x}") for x in self.lams]
+        if len(self.lams) > 1 and "s" in self.df.columns and not self.tables:
+            sums = self.df.groupBy(F.col(EFFECT_KEYS[name]).alias(f"k_{name}"))
+            return EffectTable(name, sums.agg(F.sum("n").cast("bigint").alias(f"n_{name}"), F.sum("s").alias(f"s_{name}")), self.lams)
+        sums = self.joined().groupBy(F.col(EFFECT_KEYS[name]).alias(f"k_{name}")).agg(
+            F.sum("n").cast("bigint").alias(f"n_{name}"), *[F.sum(self.left(x)).alias(f"s{x}") for x in self.lams]
         )
         values = [(F.col(f"s{x}") / (F.col(f"n_{name}") + F.lit(lam))).alias(f"b_{name}{x}") for x, lam in self.lams.items()]
-        return sums.select(f"k_{name}", f"n_{name}", *values)
+        return EffectTable(name, sums.select(f"k_{name}", f"n_{name}", *values))
 
     def without(self, table: EffectTable) -> Residuals:
         """The residuals that `table` leaves; ratings that it has no effect for are not counted."""
-        name, keys = table.name, [k for k in self.keys if k != table.name]
-        left = [F.sum(F.col(f"s{x}") - F.col("n") * F.col(f"b_{name}{x}")).alias(f"s{x}") for x in self.lams]
-        joined = self.df.join(table.df, _same_key(table))
-        return replace(self, df=joined.groupBy(*[EFFECT_KEYS[k] for k in keys]).agg(F.sum("n").alias("n"), *left), keys=keys)
+        return replace(self, keys=[k for k in self.keys if k != table.name], tables=[*self.tables, table])
+
+    def summed(self) -> Residuals:
+        """The same residuals, summed per combination of `keys`."""
+        sums = [F.sum(self.left(x)).alias(f"s{x}") for x in self.lams]
+        df = self.joined().groupBy(*[EFFECT_KEYS[k] for k in self.keys]).agg(F.sum("n").alias("n"), *sums)
+        return replace(self, df=df, tables=[])
 
 
 def _fit_in_order(
     residuals: Residuals, effects: Sequence[str], materialize: Materialize, tag: str, known: dict, others: dict[str, Residuals]
 ) -> dict[str, EffectTable]:
-    """Fit each effect on what the ones before leave, and store that once per effect.
+    """Fit each effect on what the ones before leave, and store its table.
 
     `others` holds residuals of other rows for single effects.  `known` keeps tables and
     residuals by the effects up to them, for later fits on the same rows.
@@ -151,13 +195,16 @@ def _fit_in_order(
     for i, name in enumerate(effects):
         done = tuple(effects[: i + 1])
         if done not in known:
-            fitted = EffectTable(name, materialize(others.get(name, residuals).fit(name), f"{tag}effect_{name}"))
-            known[done] = [fitted, None]
+            fitted = others.get(name, residuals).fit(name)
+            known[done] = [replace(fitted, df=materialize(fitted.df, f"{tag}effect_{name}")), None]
         tables[name] = known[done][0]
         if i + 1 < len(effects):
             if known[done][1] is None:
                 left = residuals.without(tables[name])
-                known[done][1] = replace(left, df=materialize(left.df, f"{tag}residuals_{name}"))
+                if left.keys and not MANY_KEYS & set(left.keys):
+                    left = left.summed()
+                    left = replace(left, df=materialize(left.df, f"{tag}residuals_{name}"))
+                known[done][1] = left
             residuals = known[done][1]
             others = {k: r.without(tables[name]) for k, r in others.items() if k in effects[i + 1 :]}
     return tables
@@ -242,16 +289,24 @@ def sweep(
     clamped: bool = True,
     materialize: Materialize = checkpoint_materialize,
     tag: str = "sweep_",
+    shared: dict | None = None,
 ) -> DataFrame:
-    """Test RMSE for every lam of the grid, fitted on `train`: (lam, rmse, n_missing)."""
+    """Test RMSE for every lam of the grid, fitted on `train`: (lam, rmse, n_missing).
+
+    `shared` is a dict kept by the caller for sweeps of the same grid on the same rows, which then fit
+    common effects once.
+    """
     lams = list(default_grid() if lams is None else lams)
     for lam in lams:
         _check_lam(lam)
-    mu = train.agg(F.avg("rating")).first()[0]
+    keys, shared = (effects, {}) if shared is None else (ALL_EFFECTS, shared)
+    if "mu" not in shared:
+        shared["mu"] = train.agg(F.avg("rating")).first()[0]
+    mu = shared["mu"]
     if mu is None:
         raise ValueError("no rows to fit")
     columns = {f"_{j}": float(lam) for j, lam in enumerate(lams)}
-    tables = _fit_in_order(Residuals.of_ratings(train, mu, effects, columns), effects, materialize, tag, {}, {})
+    tables = _fit_in_order(Residuals.of_ratings(train, mu, keys, columns), effects, materialize, tag, shared, {})
 
     found = errors_per_lam(test, tables, columns, F.lit(mu), clamped)
     return found.select("lam", F.when(F.col("n_missing") == 0, F.col("rmse")).alias("rmse"), "n_missing")
@@ -266,14 +321,14 @@ def errors_per_lam(
     """
     scored = rows
     missing = F.lit(False)
-    for name, table in tables.items():
+    for table in sorted(tables.values(), key=lambda t: t.name != "user"):
         scored = attach(scored, table)
-        missing = missing | F.col(f"b_{name}{next(iter(columns))}").isNull()
+        missing = missing | table.value(next(iter(columns))).isNull()
     predictions = []
     for x, lam in columns.items():
         p = mu
-        for name in tables:
-            p = p + F.col(f"b_{name}{x}")
+        for table in tables.values():
+            p = p + table.value(x)
         predictions.append((lam, clamp(p) if clamped else p))
     return rmse_per_lam(scored, missing, predictions)
 

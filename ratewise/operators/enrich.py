@@ -25,8 +25,12 @@ HEAVY_TASKS = 64
 
 
 def per_item(table: DataFrame) -> DataFrame:
-    """A stored table with a row per item, to be joined with ratings."""
-    return F.broadcast(table) if table.count() <= ITEMS_SENT else table
+    """A stored table with a row per item, to be joined with ratings.
+
+    A session that turns broadcast joins off gets none.
+    """
+    off = str(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")).startswith("-")
+    return table if off or table.count() > ITEMS_SENT else F.broadcast(table)
 
 
 def add_catalog(ratings: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:

@@ -127,6 +127,7 @@ def run_sweep(study: Study, name: str, lams=None) -> DataFrame:
             SWEEPS[name],
             lams=lams,
             materialize=lambda df, n: study.store.write(df, f"sweep_{name}_{n}"),
+            shared=study._shared_fits.setdefault(f"sweep:{lams}", {}),
         )
         small = study.store.write(grid, f"sweep_{name}_grid")
         return mark_best(small).select(F.lit(name).alias("sweep"), "lam", "rmse", "is_best")

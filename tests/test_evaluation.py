@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators.deliveries import ARCHIVE, PAIR, apply_files
-from ratewise.operators.effects import fit_effects
+from ratewise.operators.effects import fit_effects, sweep
 from ratewise.operators.factors import fit_factors, predict_with_factors
 from ratewise.parts import PartedTable
 from ratewise.operators.crossval import cross_validate
@@ -114,3 +114,14 @@ def test_cross_validation_stores_one_row_per_key(spark, sf001):
 
     cross_validate(rows, [0.0, 2.0], materialize=materialize).collect()
     assert max(t.count() for t in stored.values()) <= max(rows.select(k).distinct().count() for k in ("user_id", "item_id", "genres"))
+
+
+def test_sweep_stores_no_residual_per_rating(spark, sf001):
+    study, stored = Study(spark, sf001), []
+
+    def materialize(df, name):
+        stored.append(df.localCheckpoint())
+        return stored[-1]
+
+    sweep(study.train, study.test, ("item", "user", "genre", "year"), [0.0, 2.0], materialize=materialize).collect()
+    assert max(t.count() for t in stored) * 10 < study.train.count()
