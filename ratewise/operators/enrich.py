@@ -19,18 +19,33 @@ RATING_COLS = ["rating_id", "user_id", "item_id", "rating", "rated_at", "rating_
 ENRICHED_COLS = [*RATING_COLS, "title", "genres"]
 #: A table with up to this many items is sent to every executor, so that ratings stay where they are.
 ITEMS_SENT = 1_000_000
+#: The same for tables with a row per user, which may have many columns: up to this many values, about 128 MB.
+USER_VALUES_SENT = 16_000_000
 #: A user with more than this share of all ratings is dealt to several tasks.
 HEAVY_SHARE = 0.002
 HEAVY_TASKS = 64
 
 
-def per_item(table: DataFrame) -> DataFrame:
-    """A stored table with a row per item, to be joined with ratings.
+def per_item(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """A stored table with a row per item, to be joined with ratings; `rows` is their number, if known.
 
     A session that turns broadcast joins off gets none.
     """
+    return _sent(table, ITEMS_SENT, rows)
+
+
+def per_user(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """The same for a table with a row per user.
+
+    Otherwise all ratings are shuffled to meet it once it has some 10 MB, and those of a very active user
+    land in one task.
+    """
+    return _sent(table, USER_VALUES_SENT // len(table.columns), rows)
+
+
+def _sent(table: DataFrame, most: int, rows: int | None) -> DataFrame:
     off = str(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")).startswith("-")
-    return table if off or table.count() > ITEMS_SENT else F.broadcast(table)
+    return table if off or (table.count() if rows is None else rows) > most else F.broadcast(table)
 
 
 def add_catalog(ratings: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:

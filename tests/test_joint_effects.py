@@ -59,3 +59,18 @@ def test_lam_must_be_positive(spark):
     for lam in (0, -1, None):
         with pytest.raises(ValueError):
             fit_joint_effects(df, lam)
+
+
+def test_few_steps_where_effects_can_stand_in_for_each_other(spark):
+    """An item has one genres string and each user here rates in one or two years."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for _ in range(3000):
+        item, user = int(rng.integers(60)), int(rng.integers(80))
+        stars = 3 + item % 5 * 0.3 - user % 3 * 0.4 + rng.normal() * 0.5
+        rows.append((item, user, f"genre {item % 7}", 2000 + user % 9 + int(rng.random() < 0.2), float(np.clip(np.round(2 * stars) / 2, 0.5, 5))))
+    df = spark.createDataFrame(rows, "item_id long, user_id long, genres string, rating_year int, rating double")
+    keys, best, loss = dense(rows, 4.5)
+    model = fit_joint_effects(df, 4.5, max_steps=5)
+    values = {(e, r[0]): r[1] for e in ALL_EFFECTS for r in model.tables[e].df.select(f"k_{e}", f"b_{e}").collect()}
+    assert loss(best) <= loss(np.array([values[k] for k in keys])) <= loss(best) * 1.0001
