@@ -13,8 +13,8 @@ Every model of the study is this one with fewer effects, lam = 0 or no clamp.  A
 table has one row per key.  An effect needs only sums over its key, so ratings are read as they
 are, joined with the effects fitted before and summed up inside tasks; nothing is stored per
 rating.  Once items and users are fitted, the residuals are summed per combination of the few keys
-still to come, and later effects need the ratings no more.  Effect tables are stored, so Spark
-knows their size in bytes; all but that of users are sent to every executor unless they are large.  The genre key is the whole
+still to come, and later effects need the ratings no more.  Effect tables are sent to every executor
+unless they are large, so ratings stay where they are.  The genre key is the whole
 genres string, and a NULL genres string is a key of its own that matches itself.
 
 A prediction is NULL when any of its effects is missing (a key never seen while fitting); the
@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import RATING_MAX, RATING_MIN, clamp
-from .enrich import per_item
+from .enrich import per_item, per_user
 
 # Effect name -> key column of the fitting rows.
 EFFECT_KEYS = {"item": "item_id", "user": "user_id", "genre": "genres", "year": "rating_year"}
@@ -67,7 +67,7 @@ class EffectTable:
     @cached_property
     def looked_up(self) -> DataFrame:
         """The table as ratings should meet it."""
-        return self.df if self.name == "user" else per_item(self.df)
+        return per_user(self.df) if self.name == "user" else per_item(self.df)
 
     @property
     def keys_only(self) -> list[str]:

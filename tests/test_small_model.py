@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import ntz_from_epoch
 from ratewise.operators.candidates import unrated_pairs
-from ratewise.operators.effects import fit_effects, rmse_summary, score, sweep
+from ratewise.operators.effects import EffectTable, attach, fit_effects, rmse_summary, score, sweep
 from ratewise.operators.splits import cold_start_repair
 
 ITEMS = [
@@ -180,3 +180,17 @@ def test_effect_fitted_on_other_rows(train):
     assert genre.keys() == want.keys()
     for k, left in want.items():
         assert math.isclose(genre[k], sum(left) / (len(left) + 1), abs_tol=1e-12)
+
+
+def test_ratings_stay_where_they_are_to_meet_user_effects(spark):
+    """Even if the table of users is larger than what Spark sends to every executor by itself."""
+    rows = spark.range(1000).selectExpr("id % 50 AS user_id", "id AS item_id", "3.0D AS rating")
+    table = EffectTable("user", spark.range(50).selectExpr("id AS k_user", "20L AS n_user", "0.5D AS b_user").localCheckpoint())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        met = attach(rows, table)
+        assert "Exchange hashpartitioning" not in met._jdf.queryExecution().toString()
+        assert met.where("b_user = 0.5").count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
