@@ -11,7 +11,7 @@ sets.  Ratings are read as they are, and hot keys are summed up inside tasks.
 
 An item has one genres string and a user rates in few years, so these effects can nearly stand in for
 each other, which makes plain gradients slow.  Each search direction therefore solves items with genres, and users
-with years, exactly: it needs only the number of ratings that two such keys share.  Two or three passes
+with years, exactly: it needs only the number of ratings that two such keys share.  A few passes
 over the ratings are then enough.
 
 The loss curves at least like lam * (sum of squares), so the gradient proves how far it can be
