@@ -46,6 +46,13 @@ def test_unrated_pairs_plan_is_an_equi_join(spark):
     assert "CartesianProduct" not in text
 
 
+def test_unrated_pairs_are_neither_shuffled_nor_looked_up(spark):
+    df = serving.unrated_pairs(spark, data_dir("sf0.001"))
+    df.collect()
+    after_pairs = plan_text(df).split("Generate")[0]
+    assert "Exchange" not in after_pairs and "Join" not in after_pairs
+
+
 def test_split_reads_prune_partitions_and_columns(spark):
     df = models.global_mean(spark, data_dir("sf0.001"))
     df.collect()
