@@ -229,11 +229,12 @@ def repeated_pair_ratings(valid: DataFrame) -> DataFrame:
     )
 
 
-def exploration_report(rows: DataFrame) -> DataFrame:
+def exploration_report(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ratings per star value, item, user, genre combination and year, in one pass.
 
     Items, users and genre combinations are listed from a share of all ratings on: one in 360, 3000
-    and 90.
+    and 90.  Titles are looked up in `catalog` for the listed items, since Spark has to sort all
+    ratings to aggregate a string with them.
     """
     sections = {"rating": "stars", "item": "item_id", "user": "user_id", "genre": "genres", "year": "rating_year"}
     keys = list(sections.values())
@@ -242,7 +243,6 @@ def exploration_report(rows: DataFrame) -> DataFrame:
     ids = {name: (1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i)) for i, name in enumerate(sections)}
     grouped = rows.withColumn("stars", F.col("rating")).groupingSets([[F.col(k)] for k in keys], *keys).agg(
         F.grouping_id().alias("section_id"),
-        F.max("title").alias("item_title"),
         F.count(F.lit(1)).alias("n"),
         F.avg("rating").alias("avg_rating"),
         F.stddev_samp("rating").alias("sd"),
@@ -256,10 +256,12 @@ def exploration_report(rows: DataFrame) -> DataFrame:
         if name in least_share:
             kept = F.when(here, F.col("n") * least_share[name] >= total).otherwise(kept)
     se = F.when(F.col("n") > 1, std_error("sd", "n"))
-    return grouped.where(kept).select(
+    titles = catalog.groupBy(F.col("item_id").alias("titled")).agg(F.max("title").alias("item_title"))
+    is_titled = (F.col("section_id") == ids["item"]) & (F.col("item_id") == F.col("titled"))
+    return grouped.where(kept).join(titles, is_titled, "left").select(
         section.alias("section"),
         key.alias("key"),
-        F.when(F.col("section_id") == ids["item"], F.col("item_title")).alias("title"),
+        F.col("item_title").alias("title"),
         "n",
         "avg_rating",
         se.alias("se"),

@@ -2,7 +2,9 @@
 
 import pytest
 
+from ratewise.operators import summaries
 from ratewise.plans import explore, ingest, models, serving
+from ratewise.plans.study import Study
 
 from .oracle import data_dir
 
@@ -53,6 +55,13 @@ def test_unrated_pairs_are_neither_shuffled_nor_looked_up(spark):
     assert "Exchange" not in after_pairs and "Join" not in after_pairs
 
 
+def test_report_sums_ratings_without_sorting_them(spark):
+    study = Study(spark, data_dir("sf0.001"))
+    report = plan_text(summaries.exploration_report(study.dev, study.movies))
+    sums = [line for line in report.splitlines() if "avg(rating" in line and "Aggregate" in line]
+    assert sums and all("HashAggregate" in line for line in sums)
+
+
 def test_split_reads_prune_partitions_and_columns(spark):
     df = models.global_mean(spark, data_dir("sf0.001"))
     df.collect()
