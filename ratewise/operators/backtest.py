@@ -21,9 +21,18 @@ RESULT = "rating_year int, n_train bigint, n_test bigint, n_missing bigint, rmse
 
 @dataclass
 class ResidualsBefore(Residuals):
-    """Residuals with a column for each judged year, to which only earlier ratings belong."""
+    """Residuals with a column for each judged year, to which only earlier ratings belong.
+
+    Until they are summed, rows carry the rating itself as `s`, and each year's mean is taken off on use, so
+    rows stay narrow where they are shuffled.
+    """
 
     years: dict[str, int] = field(default_factory=dict)  # column suffix -> judged year
+    means: dict[str, float] = field(default_factory=dict)  # column suffix -> mean of all earlier ratings
+
+    def left(self, suffix: str) -> Column:
+        value = super().left(suffix)
+        return value - F.lit(self.means[suffix]) if "s" in self.df.columns else value
 
     def fit(self, name: str) -> EffectTable:
         def total(value: Column, year: int) -> Column:
@@ -52,9 +61,9 @@ def yearly_backtest(
     n_train = {y: sum(found[x].n for x in every if x < y) for y in every[1:]}
     mu = {y: sum(found[x].s for x in every if x < y) / n_train[y] for y in every[1:]}
 
-    left = [(F.col("rating") - F.lit(mu[y])).alias(f"s{x}") for x, y in years.items()]
-    ratings = rows.select(*[EFFECT_KEYS[e] for e in effects], F.lit(1).alias("n"), *left)
-    residuals = ResidualsBefore(ratings, list(effects), dict.fromkeys(years, float(lam)), years=years)
+    ratings = rows.select(*[EFFECT_KEYS[e] for e in effects], F.lit(1).alias("n"), F.col("rating").alias("s"))
+    means = {x: mu[y] for x, y in years.items()}
+    residuals = ResidualsBefore(ratings, list(effects), dict.fromkeys(years, float(lam)), years=years, means=means)
     tables = _fit_in_order(residuals, effects, materialize, "backtest_", {}, {})
     latest = {r["k_year"]: r for r in tables["year"].df.collect()}  # one row per year
 

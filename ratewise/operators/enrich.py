@@ -18,7 +18,7 @@ from .validate import usable_rows, valid_ratings
 RATING_COLS = ["rating_id", "user_id", "item_id", "rating", "rated_at", "rating_year"]
 ENRICHED_COLS = [*RATING_COLS, "title", "genres"]
 #: A table with up to this many items is sent to every executor, so that ratings stay where they are.
-ITEMS_SENT = 1_000_000
+ITEMS_SENT = 2_000_000
 #: The same for tables with a row per user, which may have many columns: up to this many values, about 128 MB.
 USER_VALUES_SENT = 16_000_000
 #: A user with more than this share of all ratings is dealt to several tasks.

@@ -3,6 +3,7 @@
 import pytest
 
 from ratewise.operators import summaries
+from ratewise.operators.backtest import yearly_backtest
 from ratewise.plans import explore, ingest, models, serving
 from ratewise.plans.study import Study
 
@@ -62,6 +63,18 @@ def test_report_sums_ratings_without_sorting_them(spark):
     assert sums and all("HashAggregate" in line for line in sums)
 
 
+def test_backtest_carries_one_value_per_rating_to_the_users(spark):
+    study, plans = Study(spark, data_dir("sf0.001")), {}
+
+    def store(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return study.store.write(df, name)
+
+    yearly_backtest(study.enriched, materialize=store)
+    fitted = plans["backtest_effect_user"]
+    assert "AS s#" in fitted and "AS s_" not in fitted
+
+
 def test_split_reads_prune_partitions_and_columns(spark):
     df = models.global_mean(spark, data_dir("sf0.001"))
     df.collect()
