@@ -74,6 +74,19 @@ def test_taste_is_found_and_depends_on_the_pair_only(spark):
     assert scored.groupBy("user_id", "item_id").agg(F.countDistinct("prediction").alias("n")).where("n <> 1").count() == 0
 
 
+def test_taste_stores_pairs_once(spark):
+    rows = spark.range(2000).selectExpr("id % 40 AS user_id", "id % 37 AS item_id", "1.0 + id % 4 AS rating").withColumn("rating", F.col("rating").cast("double"))
+    store, sizes = Store(spark, "taste"), {}
+
+    def keep(df, name):
+        stored = store.write(df, name)
+        sizes[name] = stored.count()
+        return stored
+
+    fit_factors(rows, fit_effects(rows, ("item", "user")), k=2, rounds=1, materialize=keep)
+    assert [n for n in sizes.values() if n > 40] == [1480]
+
+
 def test_taste_predicts_about_as_well_as_the_final_model(spark, sf001):
     both = evaluate.factor_model(spark, sf001).join(
         models.score_validation(spark, sf001).select("rating_id", F.col("prediction").alias("final")), "rating_id"
