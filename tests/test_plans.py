@@ -6,6 +6,7 @@ from ratewise.operators import summaries
 from ratewise.operators.backtest import yearly_backtest
 from ratewise.plans import explore, ingest, models, serving
 from ratewise.plans.study import Study
+from ratewise.sources.text import read_rating_text
 
 from .oracle import data_dir
 
@@ -75,6 +76,15 @@ def test_backtest_carries_one_value_per_rating_to_the_users(spark):
     assert "AS s#" in fitted and "AS s_" not in fitted
 
 
+def test_text_lines_are_split_once(spark, tmp_path):
+    # Made-up lines, some of them malformed.
+    lines = ["1::2::4.5::60", " 3 ::4::\t5:: 70 \r", "1::2::3", "x::2::3::4", "  \t"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.option("lineSep", "\n").text(f"{tmp_path}/lines")
+    df = read_rating_text(spark, f"{tmp_path}/lines")
+    assert {tuple(r) for r in df.collect()} == {(1, 2, 4.5, 60), (3, 4, 5.0, 70), (None,) * 4, (None, 2, 3.0, 4)}
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_split_reads_prune_partitions_and_columns(spark):
     df = models.global_mean(spark, data_dir("sf0.001"))
     df.collect()
