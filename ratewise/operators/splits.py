@@ -11,7 +11,8 @@ Holdout
     task.  Instead the end of the quota is found digit by digit: rows are counted by the first
     hex digits of their hash, which gives the one bucket where the quota ends, and then only that
     bucket is counted by its next digits.  A row is held when its hash sorts below the end, a
-    plain column expression with no shuffle.  The result is exact and independent of
+    plain column expression with no shuffle.  Hashing a row costs more than reading it, so the first
+    digits of the hash are compared as a number, which can be stored with rows that are read often.  The result is exact and independent of
     partitioning and row order.
 
 Repair
@@ -36,6 +37,8 @@ QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 HASH_DIGITS = 32
 #: Hex digits of the hash that one counting step adds.
 DIGITS = 3
+#: Leading hex digits of the hash that fit into an int.
+START_DIGITS = 7
 
 
 @dataclass
@@ -71,21 +74,35 @@ def stratum_column(label: str, interior: list[float]) -> Column:
     return expr.cast("int")
 
 
-def rating_strata(df: DataFrame, label: str = "rating") -> Strata:
-    """Breaks of the label, and size and range of every stratum."""
-    quantiles = df.agg(F.percentile(label, F.array(*map(F.lit, QUANTILE_PROBS)))).first()[0]
+def rating_strata(df: DataFrame, label: str = "rating", materialize: Materialize | None = None) -> Strata:
+    """Breaks of the label, and size and range of every stratum.
+
+    `materialize` keeps the number of rows per value, so that rows are read once.
+    """
+    values = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    if materialize:
+        values = materialize(values, "values")
+    quantiles = values.agg(F.percentile(label, F.array(*map(F.lit, QUANTILE_PROBS)), F.col("n"))).first()[0]
     strata = Strata(breaks=sorted(set(quantiles or [])))
-    sizes = (
-        df.where(F.col(label).isNotNull())
-        .groupBy(stratum_column(label, strata.interior).alias("stratum"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min(label).alias("low"), F.max(label).alias("high"))
+    sizes = values.groupBy(stratum_column(label, strata.interior).alias("stratum")).agg(
+        F.sum("n").alias("n"), F.min(label).alias("low"), F.max(label).alias("high")
     )
     for r in sizes.collect():
         strata.counts[r.stratum], strata.min_label[r.stratum], strata.max_label[r.stratum] = r.n, r.low, r.high
     return strata
 
 
-def _case(stratum: Column, values: dict[int, str]) -> Column:
+def row_hash(seed: int, key: str = "rating_id") -> Column:
+    """The hash that orders the rows of a stratum."""
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
+
+
+def hash_start(seed: int, key: str = "rating_id") -> Column:
+    """The first digits of `row_hash` as a number."""
+    return F.conv(F.substring(row_hash(seed, key), 1, START_DIGITS), 16, 10).cast("int")
+
+
+def _case(stratum: Column, values: dict[int, str] | dict[int, int]) -> Column:
     """The value of the row's stratum, NULL if it has none."""
     return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[stratum]
 
@@ -93,20 +110,26 @@ def _case(stratum: Column, values: dict[int, str]) -> Column:
 def _quota_ends(hashed: DataFrame, quota: dict[int, int], materialize: Materialize | None = None) -> dict[int, str]:
     """For each stratum, the hash prefix up to which rows fill its quota.
 
-    Each step counts at most 16**DIGITS buckets per stratum, and the next one reads only rows
-    of the bucket where the quota ends.  `materialize` keeps these few rows, so that later steps
-    need not hash all rows again.
+    `hashed` has `stratum`, the hash `_h` and its `_start`.  Each step counts at most 16**DIGITS buckets
+    per stratum, and the next one reads only rows of the bucket where the quota ends, the only ones
+    whose whole hash is needed.  `materialize` keeps these few rows for later steps.
     """
     ends: dict[int, str] = {}
     within, need = {s: "" for s in quota}, dict(quota)
+    first = F.shiftright("_start", 4 * (START_DIGITS - DIGITS))
     for known in range(0, HASH_DIGITS, DIGITS):
         open_ = {s: prefix for s, prefix in within.items() if s not in ends}
         if not open_:
             break
-        rows = hashed.where(F.substring("_h", 1, known) == _case(F.col("stratum"), open_)) if known else hashed
-        if known == DIGITS and materialize:
-            rows = hashed = materialize(rows, "quota_end")
-        buckets = rows.groupBy("stratum", F.substring("_h", 1, known + DIGITS).alias("prefix")).agg(F.count(F.lit(1)).alias("n"))
+        if not known:
+            counts = hashed.groupBy("stratum", first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
+            buckets = counts.select("stratum", F.lower(F.lpad(F.hex("first"), DIGITS, "0")).alias("prefix"), "n")
+        else:
+            if known == DIGITS:
+                hashed = hashed.where(first == _case(F.col("stratum"), {s: int(x, 16) for s, x in open_.items()})).select("stratum", "_h")
+                hashed = materialize(hashed, "quota_end") if materialize else hashed
+            rows = hashed.where(F.substring("_h", 1, known) == _case(F.col("stratum"), open_))
+            buckets = rows.groupBy("stratum", F.substring("_h", 1, known + DIGITS).alias("prefix")).agg(F.count(F.lit(1)).alias("n"))
         for r in sorted(buckets.collect()):
             if r.stratum in ends or within[r.stratum] != open_[r.stratum]:
                 continue
@@ -127,10 +150,12 @@ def stratified_holdout(
     label: str = "rating",
     strata: Strata | None = None,
     materialize: Materialize | None = None,
+    start: str | None = None,
 ) -> tuple[DataFrame, Strata]:
     """Add `stratum` and `held`: the first ceil(n*p) rows per stratum in seeded hash order.
 
-    `key` is unique; rows that share one are held together.
+    `key` is unique; rows that share one are held together.  `start` names a column with the
+    `hash_start` of the rows, which are then not hashed again.
     """
     if not 0 < p <= 1:
         raise ValueError("p must be in (0, 1]")
@@ -138,12 +163,16 @@ def stratified_holdout(
     stratum = stratum_column(label, strata.interior)
     if not strata.counts:
         return df.withColumn("stratum", stratum).withColumn("held", F.lit(False)), strata
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
-    hashed = df.withColumn("stratum", stratum).withColumn("_h", digest)
-    ends = _quota_ends(hashed.select("stratum", "_h"), {s: strata.quota(s, p) for s in strata.counts}, materialize)
-    # "~" sorts after every digit, so all hashes that begin with the last prefix are held.
-    held = F.col("_h") < _case(F.col("stratum"), {s: prefix + "~" for s, prefix in ends.items()})
-    return hashed.withColumn("held", held).drop("_h"), strata
+    digest = row_hash(seed, key)
+    hashed = df.withColumn("stratum", stratum).withColumn("_start", F.col(start) if start else hash_start(seed, key))
+    quota = {s: strata.quota(s, p) for s in strata.counts}
+    ends = _quota_ends(hashed.select("stratum", "_start", digest.alias("_h")), quota, materialize)
+    # The whole hash decides only where the first digits are those of the end.  "~" sorts after every
+    # digit, so all hashes that begin with the last prefix are held.
+    last = _case(F.col("stratum"), {s: int(prefix.ljust(START_DIGITS, "f")[:START_DIGITS], 16) for s, prefix in ends.items()})
+    below_end = digest < _case(F.col("stratum"), {s: prefix + "~" for s, prefix in ends.items()})
+    held = (F.col("_start") < last) | ((F.col("_start") == last) & below_end)
+    return hashed.withColumn("held", held).drop("_start"), strata
 
 
 def cold_start_repair(
@@ -178,13 +207,14 @@ def split_level(
     keep_name: str,
     strata: Strata | None = None,
     materialize: Materialize | None = None,
+    start: str | None = None,
 ) -> tuple[DataFrame, Strata]:
     """One level of the split: stratified holdout, then repair; adds `split`, `held`, `moved`.
 
     Whether a row is held follows from the row itself, so nothing but the keys without training
     rows is kept between the passes.
     """
-    marked, strata = stratified_holdout(df, p=p, seed=seed, strata=strata, materialize=materialize)
+    marked, strata = stratified_holdout(df, p=p, seed=seed, strata=strata, materialize=materialize, start=start)
     repaired = cold_start_repair(marked, materialize=materialize)
     labeled = repaired.withColumn(
         "split",

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from ratewise.functions.columns import rating_id
 from ratewise.operators.enrich import valid_by_user
 from ratewise.operators.splits import rating_strata, stratified_holdout
 from ratewise.plans.study import Study
@@ -88,3 +89,18 @@ def test_users_stay_together_and_a_heavy_one_is_dealt_out(spark):
         tasks.setdefault(r.user_id, set()).add(r.task)
     assert len(placed) == 40000
     assert len(tasks[0]) > 1 and all(len(t) == 1 for user, t in tasks.items() if user)
+
+
+def test_split_hashes_ratings_once(spark, tmp_path):
+    """The split reads ratings many times; only storing them may hash them all."""
+    study = Study(spark, data_dir("sf0.001"), Store(spark, data_dir("sf0.001"), str(tmp_path)))
+    seeds = {"outer_start": 1, "inner_start": 2}
+    wrong = [F.col(c) != F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), rating_id())), 1, 7), 16, 10) for c, seed in seeds.items()]
+    assert study._usable.where(wrong[0] | wrong[1]).count() == 0
+    # With wrong digits stored, other rows are held: so the stored digits decide.
+    rows = study._usable.withColumn("rating_id", rating_id())
+    held, _ = stratified_holdout(rows.withColumn("outer_start", F.lit((1 << 28) - 1) - F.col("outer_start")), start="outer_start")
+    real, _ = stratified_holdout(rows, start="outer_start")
+    again, _ = stratified_holdout(rows)
+    assert _held(real) == _held(again)
+    assert not _held(held) & _held(real)
