@@ -194,3 +194,18 @@ def test_ratings_stay_where_they_are_to_meet_user_effects(spark):
         assert met.where("b_user = 0.5").count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_ratings_are_not_sorted_to_meet_many_users(spark, train, test, monkeypatch):
+    """The ratings of a very active user share a task, which must not hold them all to sort them."""
+    monkeypatch.setattr("ratewise.operators.enrich.USER_VALUES_SENT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        model = fit_effects(train, effects=("item", "user"), lam=1.0, materialize=keep)
+        scored = score(test, model)
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin [user_id" in plan and "SortMergeJoin [user_id" not in plan
+        got = rmse(rmse_summary(scored))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert math.isclose(got, LAM1[1][3], abs_tol=1e-6)
