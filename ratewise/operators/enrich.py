@@ -7,6 +7,8 @@ not in the catalog).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ USER_VALUES_SENT = 16_000_000
 #: A user with more than this share of all ratings is dealt to several tasks.
 HEAVY_SHARE = 0.002
 HEAVY_TASKS = 64
+#: About so many ratings are told apart and sorted by one task.
+RATINGS_PER_TASK = 500_000
 
 
 def per_item(table: DataFrame, rows: int | None = None) -> DataFrame:
@@ -63,11 +67,14 @@ def valid_by_user(ratings: DataFrame) -> DataFrame:
     """Distinct usable ratings, those of a user side by side.
 
     Sums per user then shrink the table before it is shuffled.  Ratings of very active accounts are
-    dealt to several tasks, where each row still meets its copies.
+    dealt to several tasks, where each row still meets its copies.  The number of tasks follows from that of
+    the ratings, as Spark, which goes by their compressed size, makes tasks that take much memory.
     """
     heavy = ratings.select("user_id").freqItems(["user_id"], HEAVY_SHARE).first()[0]
     spread = F.when(F.col("user_id").isin(list(heavy or [])), F.pmod(F.xxhash64("item_id", "epoch_s"), F.lit(HEAVY_TASKS)))
-    dealt = ratings.withColumn("deal", F.coalesce(spread, F.lit(0))).repartition("user_id", "deal")
+    tasks = math.ceil(ratings.count() / RATINGS_PER_TASK)
+    many = [tasks] if tasks > ratings.sparkSession.sparkContext.defaultParallelism else []
+    dealt = ratings.withColumn("deal", F.coalesce(spread, F.lit(0))).repartition(*many, "user_id", "deal")
     return usable_rows(dealt).dropDuplicates([*RAW_COLS, "deal"]).select(*RAW_COLS).sortWithinPartitions("user_id", "epoch_s")
 
 

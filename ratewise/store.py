@@ -41,6 +41,8 @@ def _code_version() -> str:
 TABLE_VERSION = _code_version()
 CURRENT = "_current"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+FILES_AT_ONCE = 4
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -104,11 +106,17 @@ class Store:
 
         Every version has a folder of its own, and a small file names the current one.  So a
         DataFrame read from an earlier version stays readable, and a write that breaks off
-        changes nothing.
+        changes nothing.  Tasks write up to `FILES_AT_ONCE` partitions side by side instead of sorting
+        their rows by partition first.
         """
         version = uuid4().hex
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-        writer.parquet(f"{self.root}/{name}/{version}")
+        before = self.spark.conf.get(WRITERS_CONF)
+        self.spark.conf.set(WRITERS_CONF, FILES_AT_ONCE)
+        try:
+            writer.parquet(f"{self.root}/{name}/{version}")
+        finally:
+            self.spark.conf.set(WRITERS_CONF, before)
         self._write_lines(f"{self.root}/{name}/{CURRENT}", [version, digest, df.schema.json()])
         return self.read(name)
 

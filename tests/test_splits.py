@@ -104,3 +104,22 @@ def test_split_hashes_ratings_once(spark, tmp_path):
     again, _ = stratified_holdout(rows)
     assert _held(real) == _held(again)
     assert not _held(held) & _held(real)
+
+
+def test_more_ratings_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("ratewise.operators.enrich.RATINGS_PER_TASK", 1000)
+    rows = spark.range(40000).select(
+        (F.col("id") % 4000).alias("user_id"), (F.col("id") % 997).alias("item_id"), F.lit(4.0).alias("rating"), F.col("id").alias("epoch_s")
+    )
+    sizes = valid_by_user(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 40000
+    assert max(r["count"] for r in sizes) < 2000
+
+
+def test_partitions_are_written_without_sorting(spark, tmp_path):
+    store = Store(spark, "made_up", str(tmp_path))
+    rows = spark.range(0, 1000, 1, 1).select("id", (F.col("id") % 3).alias("part"))
+    written = store.write(rows, "parts", ["part"])
+    assert written.count() == 1000
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
